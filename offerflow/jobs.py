@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerflow import schemas
-from offerflow.operators import az_offers, dimensions, ft_offers, indicators, places
+from offerflow.operators import approx, az_offers, dimensions, ft_offers, history, indicators, places, reports
 from offerflow.plans.context import AZDay, FTDay
 from offerflow.sources import tables
+from offerflow.sources.pages import az_flatten, ft_flatten
 
 Day = dt.date | str | None
 
@@ -160,7 +161,6 @@ def az_offer_clean(spark: SparkSession, data_dir: str, run_date: Day = None) ->
 
 def az_place_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place key of every distinct AZ location over all days."""
-    from offerflow.sources.pages import az_flatten
     return places.place_keys(az_flatten(tables.az_search_pages(spark, data_dir)))
 
 
@@ -212,3 +212,120 @@ def max_salary_per_sector(spark: SparkSession, data_dir: str, run_date: Day = No
 def salary_range_per_sector(spark: SparkSession, data_dir: str, run_date: Day = None) -> DataFrame:
     """Salary range and mean midpoint per sector of a day."""
     return indicators.salary_range_per_sector(AZDay(spark, data_dir, run_date).offres)
+
+
+# ------------------------------------------------------------ reports
+
+def _ft_pages(spark, data_dir):
+    return tables.ft_search_pages(spark, data_dir)
+
+
+def _az_pages(spark, data_dir):
+    return tables.az_search_pages(spark, data_dir)
+
+
+def ft_search_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed FT search classified as complete, empty, capped or failed."""
+    return reports.ft_search_outcome(_ft_pages(spark, data_dir))
+
+
+def az_search_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed AZ category search summarised and classified."""
+    return reports.az_search_outcome(_az_pages(spark, data_dir))
+
+
+def ft_refetch_plan(spark: SparkSession, data_dir: str, run_date: Day = None) -> DataFrame:
+    """FT searches of a day to fetch again (missing or failed)."""
+    pages = _ft_pages(spark, data_dir)
+    if run_date is None:
+        run_date = tables.latest_collection_day(pages, [200, 206])
+    day = pages.where(F.col("run_date") == F.lit(run_date).cast("date"))
+    return reports.ft_refetch_plan(ft_request_grid(spark, data_dir), reports.ft_search_outcome(day))
+
+
+def az_refetch_plan(spark: SparkSession, data_dir: str, run_date: Day = None) -> DataFrame:
+    """AZ category pages of a day to fetch again (missing or failed)."""
+    pages = _az_pages(spark, data_dir)
+    if run_date is None:
+        run_date = tables.latest_collection_day(pages, [200])
+    day = pages.where(F.col("run_date") == F.lit(run_date).cast("date"))
+    return reports.az_refetch_plan(tables.read_table(spark, data_dir, "az_category_list"), day)
+
+
+def ft_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily data-quality counts of the FT load, every day at once."""
+    pages = _ft_pages(spark, data_dir)
+    return reports.ft_quality_report(pages, ft_flatten(pages), commune_dimension(spark, data_dir))
+
+
+def az_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily counts along the AZ load, every day at once."""
+    pages = _az_pages(spark, data_dir)
+    return reports.az_quality_report(pages, az_flatten(pages), gazetteer_prepare(spark, data_dir))
+
+
+def unknown_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes used by FT offers but missing from the fetched code lists."""
+    return reports.unknown_code_report(ft_flatten(_ft_pages(spark, data_dir)),
+                                       *(tables.read_table(spark, data_dir, n) for n in
+                                         ("ft_rome_list", "ft_naf_list", "ft_contract_list")))
+
+
+def page_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """FT entries counted per set of non-null top-level keys."""
+    return reports.page_schema_audit(_ft_pages(spark, data_dir))
+
+
+def late_page_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and day, pages landed after their collection day."""
+    return reports.late_page_report(_ft_pages(spark, data_dir), _az_pages(spark, data_dir))
+
+
+def daily_offer_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and day, distinct offers seen and first seen."""
+    return reports.daily_offer_trend(ft_flatten(_ft_pages(spark, data_dir)), az_flatten(_az_pages(spark, data_dir)))
+
+
+# ------------------------------------------------------------ history
+
+FT_HISTORY_FIELDS = list(schemas.FT_OFFER_COLUMNS)
+AZ_HISTORY_FIELDS = ["title", "company", "location", "category", "description", "created", "contract_type"]
+
+
+def ft_offer_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """FT offer history keyed by offer id over all days."""
+    return history.offer_history(ft_flatten(_ft_pages(spark, data_dir)), FT_HISTORY_FIELDS)
+
+
+def az_offer_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AZ offer history keyed by offer id over all days."""
+    return history.offer_history(az_flatten(_az_pages(spark, data_dir)), AZ_HISTORY_FIELDS)
+
+
+def ft_offer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every FT offer with its validity period."""
+    return history.offer_versions(ft_flatten(_ft_pages(spark, data_dir)), FT_HISTORY_FIELDS)
+
+
+# ------------------------------------------------------------ approximate
+
+def approx_daily_distinct_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct FT offers per collection day (within 2%)."""
+    return approx.daily_distinct_offers(ft_flatten(_ft_pages(spark, data_dir)))
+
+
+def approx_distinct_companies_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct employers per AZ category label (within 5%)."""
+    return approx.distinct_companies_per_category(az_flatten(_az_pages(spark, data_dir)))
+
+
+def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of the maximum salary per sector, all days."""
+    flat = az_flatten(_az_pages(spark, data_dir))
+    cleaned = az_offers.clean(flat.select("run_date", *schemas.AZ_OFFER_COLUMNS), by=("run_date",))
+    return approx.salary_quartiles(cleaned)
+
+
+def approx_top_communes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communes carrying at least one percent of all FT entries."""
+    return approx.heavy_communes(ft_flatten(_ft_pages(spark, data_dir)))

@@ -35,7 +35,7 @@ def _num(expr: str) -> str:
 # Every FT entry of every day, landed copies counted once.
 FT_FLAT_ALL_CTE = f"""
 ft_parsed as (
-  select page_id, run_date, fetched_at::timestamp as fetched_at,
+  select page_id, run_date, timezone('UTC', fetched_at) as fetched_at,
          json_transform(body, '{_FT_STRUCT}') as j
   from ft_search_pages where status in (200, 206) and json_valid(body)
 ),
@@ -90,25 +90,27 @@ _CUT = ",\n    ".join(
     f"else {c} end as {c}"
     for c in schemas.OFFRE_TEXT_COLUMNS)
 
-# One FT day from landed pages to the published offer table.
-FT_DAY_CTE = FT_FLAT_ALL_CTE + "," + COMMUNE_CTE + f""",
-ft_flat as (select * from ft_flat_all where run_date = {_FT_DAY}),
+
+
+def _ft_chain(src: str) -> str:
+    """Silver, staging and checks over the flat rows of ``src``, per day."""
+    return f"""
 ft_distinct as (
-  select distinct nullif(romeCode, '') as romeCode, nullif(codeNaf, '') as codeNaf,
+  select distinct run_date, nullif(romeCode, '') as romeCode, nullif(codeNaf, '') as codeNaf,
     nullif(typeContrat, '') as typeContrat, nullif(lieuTravail, '') as lieuTravail,
     nullif(intitule, '') as intitule, nullif(entreprise, '') as entreprise,
     nullif(dateCreation, '') as dateCreation, nullif(salaire, '') as salaire,
     nullif(description, '') as description
-  from ft_flat
+  from {src}
 ),
 ft_silver as (
-  select romeCode, coalesce(codeNaf, '00.00X') as codeNaf, typeContrat,
+  select run_date, romeCode, coalesce(codeNaf, '00.00X') as codeNaf, typeContrat,
     coalesce(lieuTravail, '00000') as lieuTravail, intitule, coalesce(entreprise, 'NoName') as entreprise,
     dateCreation, coalesce(salaire, '39800') as salaire, description
   from ft_distinct
 ),
 ft_staged as (
-  select romeCode as code_rome, codeNaf as code_naf, typeContrat as code_contrat,
+  select run_date, romeCode as code_rome, codeNaf as code_naf, typeContrat as code_contrat,
     lieuTravail as code_commune, intitule, entreprise as nom_entreprise, dateCreation as date_creation,
     salaire, description as description_
   from ft_silver
@@ -118,8 +120,13 @@ ft_checked as (
       {_WIDTH_CHECKS}
     ], lambda x: x is not null) as violations
   from ft_staged
-),
-ft_valid as (select * exclude (violations) from ft_checked where len(violations) = 0),
+)"""
+
+
+# One FT day from landed pages to the published offer table.
+FT_DAY_CTE = FT_FLAT_ALL_CTE + "," + COMMUNE_CTE + f""",
+ft_flat as (select * from ft_flat_all where run_date = {_FT_DAY}),""" + _ft_chain("ft_flat") + f""",
+ft_valid as (select * exclude (violations, run_date) from ft_checked where len(violations) = 0),
 offre as (
   select row_number() over () as id_offre,
     {_CUT}
@@ -135,9 +142,9 @@ _OFFRE_COLS = "id_offre, " + ", ".join(schemas.OFFRE_TEXT_COLUMNS)
 
 FT_PAGE_FLATTEN_SQL = f"with {FT_FLAT_ALL_CTE} select * from ft_flat_all where run_date = {_FT_DAY}"
 
-FT_BRONZE_CLEAN_SQL = f"with {FT_DAY_CTE} select * from ft_silver"
+FT_BRONZE_CLEAN_SQL = f"with {FT_DAY_CTE} select * exclude (run_date) from ft_silver"
 
-FT_LOAD_REJECTS_SQL = f"with {FT_DAY_CTE} select * from ft_checked where len(violations) > 0"
+FT_LOAD_REJECTS_SQL = f"with {FT_DAY_CTE} select * exclude (run_date) from ft_checked where len(violations) > 0"
 
 FT_OFFER_PUBLISH_SQL = f"with {FT_DAY_CTE} select {_OFFRE_COLS} from offre"
 
@@ -228,7 +235,7 @@ TOP_COMPANIES_SQL = f"with {FT_DAY_CTE} " + _top(
 
 AZ_FLAT_ALL_CTE = f"""
 az_parsed as (
-  select page_id, run_date, fetched_at::timestamp as fetched_at,
+  select page_id, run_date, timezone('UTC', fetched_at) as fetched_at,
          json_transform(body, '{_AZ_STRUCT}') as j
   from az_search_pages where status = 200 and json_valid(body)
 ),
@@ -342,3 +349,221 @@ select secteur, min(salaire_min) as salaire_min_bas, max(salaire_max) as salaire
       then (salaire_min::double + salaire_max::double) / 2 end) as milieu_moyen,
   count(case when salaire_min is not null and salaire_max is not null then 1 end) as avec_salaire
 from adzuna_offres group by secteur"""
+
+
+# ------------------------------------------------------------------ reports
+
+_FT_FACTS_CTE = """
+ft_facts as (
+  select distinct on (page_id) page_id, run_date, rome_code, contract_code, range_start, status,
+    coalesce(status in (200, 206) and json_valid(body), false) as parses,
+    case when status in (200, 206) and json_valid(body)
+         then coalesce(json_array_length(body, '$.resultats'), 0) else 0 end as n_entries,
+    try_cast(string_split(content_range, '/')[-1] as bigint) as total
+  from ft_search_pages
+)"""
+
+_FT_OUTCOME_SELECT = f"""
+select run_date, rome_code, contract_code, count(*) as attempts,
+  count(*) filter (status in (200, 206) and parses) as pages_ok,
+  coalesce(sum(n_entries) filter (status in (200, 206) and parses), 0)::bigint as entries,
+  max(total) filter (status in (200, 206) and parses) as announced_total,
+  case when bool_or(status = 500 or (status = 400 and range_start < {schemas.FT_RESULT_CAP})
+                    or (status in (200, 206) and not parses)) then 'failed'
+       when coalesce(max(total) filter (status in (200, 206) and parses) > {schemas.FT_RESULT_CAP}, false)
+            or bool_or(status = 400 and range_start >= {schemas.FT_RESULT_CAP}) then 'capped'
+       when not bool_or(status in (200, 206)) then 'empty'
+       else 'complete' end as outcome
+from ft_facts {{where}} group by run_date, rome_code, contract_code"""
+
+FT_SEARCH_OUTCOME_SQL = f"with {_FT_FACTS_CTE} " + _FT_OUTCOME_SELECT.format(where="")
+
+_AZ_FACTS_CTE = """
+az_facts as (
+  select distinct on (page_id) page_id, run_date, category_tag, page, status,
+    coalesce(status = 200 and json_valid(body), false) as parses,
+    case when status = 200 and json_valid(body)
+         then coalesce(json_array_length(body, '$.results'), 0) else 0 end as n_entries,
+    case when json_valid(body) then trunc(try_cast(json_extract_string(body, '$.count') as double))::bigint
+         end as total
+  from az_search_pages
+)"""
+
+AZ_SEARCH_OUTCOME_SQL = f"""with {_AZ_FACTS_CTE},
+per_page as (
+  select run_date, category_tag, page, count(*) as attempts, count(*) filter (status <> 200) as failed_attempts,
+    count(*) filter (status = 200 and parses and n_entries > 0) as pages_ok,
+    count(*) filter (status = 200 and parses and n_entries = 0) as empty_pages,
+    coalesce(sum(n_entries) filter (status = 200 and parses), 0) as entries,
+    max(total) filter (status = 200 and parses) as announced_total,
+    bool_or(status = 200 and parses) as page_ok
+  from az_facts group by run_date, category_tag, page
+)
+select run_date, category_tag, sum(attempts)::bigint as attempts, sum(failed_attempts)::bigint as failed_attempts,
+  sum(pages_ok)::bigint as pages_ok, sum(empty_pages)::bigint as empty_pages, sum(entries)::bigint as entries,
+  max(announced_total) as announced_total,
+  case when bool_and(page_ok) then 'complete' else 'failed' end as outcome
+from per_page group by run_date, category_tag"""
+
+FT_REFETCH_PLAN_SQL = f"""with {_FT_FACTS_CTE},
+outcomes as ({_FT_OUTCOME_SELECT.format(where="where run_date = " + _FT_DAY)}),
+grid as ({FT_REQUEST_GRID_SQL})
+select g.rome_code, g.contract_code, case when o.outcome is null then 'missing' else 'failed' end as reason
+from grid g left join outcomes o on g.rome_code = o.rome_code and g.contract_code = o.contract_code
+where o.outcome is null or o.outcome = 'failed'"""
+
+AZ_REFETCH_PLAN_SQL = f"""with {_AZ_FACTS_CTE},
+day as (select * from az_facts where run_date = {_AZ_DAY}),
+tags as (select distinct tag as category_tag from az_category_list where tag is not null),
+per_page as (select category_tag, page, bool_or(status = 200 and parses) as ok from day group by all)
+select p.category_tag, p.page, 'failed' as reason from per_page p
+where not p.ok and p.category_tag in (select category_tag from tags)
+union all
+select t.category_tag, 1, 'missing' from tags t
+where t.category_tag not in (select category_tag from day where category_tag is not null)"""
+
+LATE_PAGE_REPORT_SQL = """
+with p as (
+  select 'ft' as source, * from (select distinct on (page_id) page_id, run_date, fetched_at from ft_search_pages)
+  union all
+  select 'az', * from (select distinct on (page_id) page_id, run_date, fetched_at from az_search_pages)
+),
+d as (select source, run_date, date_diff('day', run_date, cast(timezone('UTC', fetched_at) as date)) as delay from p)
+select source, run_date, count(*) as pages, count(*) filter (delay > 0) as late_pages,
+  coalesce(max(delay) filter (delay > 0), 0)::integer as max_delay_days
+from d group by source, run_date"""
+
+DAILY_OFFER_TREND_SQL = f"""with {FT_FLAT_ALL_CTE}, {AZ_FLAT_ALL_CTE},
+ids as (
+  select distinct 'ft' as source, offer_id, run_date from ft_flat_all where offer_id is not null
+  union
+  select distinct 'az', offer_id, run_date from az_flat_all where offer_id is not null
+),
+f as (select *, min(run_date) over (partition by source, offer_id) as first_day from ids)
+select source, run_date, count(*) as offers_seen, count(*) filter (run_date = first_day) as new_offers
+from f group by source, run_date"""
+
+UNKNOWN_CODE_REPORT_SQL = f"""with {FT_FLAT_ALL_CTE}
+select 'rome' as kind, romeCode as code, count(*) as occurrences, count(distinct run_date) as days
+from ft_flat_all where romeCode is not null
+  and romeCode not in (select code from ft_rome_list where code is not null) group by romeCode
+union all
+select 'naf', codeNaf, count(*), count(distinct run_date) from ft_flat_all where codeNaf is not null
+  and codeNaf not in (select code from ft_naf_list where code is not null) group by codeNaf
+union all
+select 'contrat', typeContrat, count(*), count(distinct run_date) from ft_flat_all where typeContrat is not null
+  and typeContrat not in (select code from ft_contract_list where code is not null) group by typeContrat"""
+
+PAGE_SCHEMA_AUDIT_SQL = """
+with p as (
+  select page_id, run_date, json_extract(body, '$.resultats[*]') as arr
+  from ft_search_pages where status in (200, 206) and json_valid(body)
+),
+e as (select page_id, run_date, unnest(arr) as o, generate_subscripts(arr, 1) - 1 as entry_pos from p),
+k as (
+  select distinct on (page_id, entry_pos) run_date,
+    list_sort(list_filter(json_keys(o), lambda x: json_type(o, '$."' || x || '"') <> 'NULL')) as keys
+  from e
+)
+select keys, count(*) as entries, min(run_date) as first_day, max(run_date) as last_day from k group by keys"""
+
+_FT_FIELDS = ", ".join(f"'{c}': {c}" for c in schemas.FT_OFFER_COLUMNS)
+_AZ_HIST = ["title", "company", "location", "category", "description", "created", "contract_type"]
+_AZ_FIELDS = ", ".join(f"'{c}': {c}" for c in _AZ_HIST)
+_KEY = "{'d': run_date, 't': fetched_at, 'p': page_id, 'e': entry_pos}"
+
+FT_OFFER_HISTORY_MERGE_SQL = f"""with {FT_FLAT_ALL_CTE},
+h as (
+  select offer_id, min(run_date) as first_seen, max(run_date) as last_seen,
+    count(distinct run_date)::integer as days_seen, arg_max({{{_FT_FIELDS}}}, {_KEY}) as v
+  from ft_flat_all where offer_id is not null group by offer_id
+)
+select offer_id, first_seen, last_seen, days_seen, {", ".join(f"v.{c} as {c}" for c in schemas.FT_OFFER_COLUMNS)}
+from h"""
+
+AZ_OFFER_HISTORY_MERGE_SQL = f"""with {AZ_FLAT_ALL_CTE},
+h as (
+  select offer_id, min(run_date) as first_seen, max(run_date) as last_seen,
+    count(distinct run_date)::integer as days_seen, arg_max({{{_AZ_FIELDS}}}, {_KEY}) as v
+  from az_flat_all where offer_id is not null group by offer_id
+)
+select offer_id, first_seen, last_seen, days_seen, {", ".join(f"v.{c} as {c}" for c in _AZ_HIST)}
+from h"""
+
+FT_OFFER_VERSIONS_SQL = f"""with {FT_FLAT_ALL_CTE},
+f as (
+  select offer_id, run_date, fetched_at, page_id, entry_pos, {{{_FT_FIELDS}}} as v
+  from ft_flat_all where offer_id is not null
+),
+g as (
+  select *, case when (lag(v) over w) is not distinct from v then 0 else 1 end as new_version
+  from f window w as (partition by offer_id order by run_date, fetched_at, page_id, entry_pos)
+),
+h as (
+  select *, sum(new_version) over (partition by offer_id order by run_date, fetched_at, page_id, entry_pos
+                                   rows between unbounded preceding and current row) as version
+  from g
+),
+v as (
+  select offer_id, version::integer as version, min(run_date) as valid_from, arg_min(v, {_KEY}) as v
+  from h group by offer_id, version
+)
+select offer_id, version, valid_from, lead(valid_from) over (partition by offer_id order by version) as valid_to,
+  {", ".join(f"v.{c} as {c}" for c in schemas.FT_OFFER_COLUMNS)}
+from v"""
+
+APPROX_TOP_COMMUNES_SQL = f"""with {FT_FLAT_ALL_CTE},
+c as (select lieuTravail, count(*) as n from ft_flat_all group by lieuTravail)
+select lieuTravail, n::double as entries from c where n >= 0.01 * (select count(*) from ft_flat_all)"""
+
+FT_QUALITY_REPORT_SQL = f"""with {FT_FLAT_ALL_CTE}, {COMMUNE_CTE}, {_ft_chain("ft_flat_all")},
+days as (select distinct run_date from ft_search_pages),
+b as (
+  select run_date, count(*) as entries,
+    count(*) filter (entreprise is null or entreprise = '') as no_company,
+    count(*) filter (lieuTravail is null or lieuTravail = '') as no_commune,
+    count(*) filter (codeNaf is null or codeNaf = '') as no_naf,
+    count(*) filter (salaire = 'None None None None') as no_salary_object
+  from ft_flat_all group by run_date
+),
+s as (
+  select run_date, count(*) as silver, count(*) filter (len(violations) > 0) as rejected,
+    count(*) filter (len(violations) = 0 and code_commune not in (select code_commune from commune)) as unknown_commune,
+    count(*) filter (len(violations) = 0 and code_commune in (select code_commune from commune)) as published
+  from ft_checked group by run_date
+)
+select d.run_date, {", ".join(f"coalesce({c}, 0)::bigint as {c}" for c in
+    ["entries", "silver", "no_company", "no_commune", "no_naf", "no_salary_object", "rejected",
+     "unknown_commune", "published"])}
+from days d left join b using (run_date) left join s using (run_date)"""
+
+AZ_QUALITY_REPORT_SQL = f"""with {AZ_FLAT_ALL_CTE},
+gaz_pairs as (
+  select * from (select distinct lower(nom_de_la_commune) as commune, cast(code_postal as varchar) as code_postal
+                 from postcode_gazetteer)
+  union all select * from (values {_CITY_VALUES}) t(commune, code_postal)
+),
+pair_counts as (select commune, count(*) as n_pairs from gaz_pairs group by commune),
+days as (select distinct run_date from az_search_pages),
+e as (select run_date, count(*) as entries from az_flat_all group by run_date),
+d as (
+  select distinct run_date, title, company, location, category, description, created, salary_max, salary_min,
+    contract_type, longitude, latitude from az_flat_all
+),
+k as (
+  select run_date, coalesce(starts_with(category, 'Emplois') or category = 'Unknown', false) as cat_ok,
+    coalesce(starts_with(category, 'Emplois') or category = 'Unknown', false)
+      and (contract_type is null or contract_type in ('contract', 'permanent')) as clean_ok,
+    try_cast(salary_max as float) as smax, {place_key_sql('location')} as commune
+  from d
+),
+s as (
+  select run_date, count(*) as distinct_rows, count(*) filter (cat_ok) as category_ok,
+    count(*) filter (clean_ok) as cleaned, count(*) filter (clean_ok and n_pairs is not null) as matched,
+    coalesce(sum(n_pairs) filter (clean_ok), 0) as published,
+    count(*) filter (clean_ok and smax is null) as no_salary
+  from k left join pair_counts using (commune) group by run_date
+)
+select days.run_date, {", ".join(f"coalesce({c}, 0)::bigint as {c}" for c in
+    ["entries", "distinct_rows", "category_ok", "cleaned", "matched", "published", "no_salary"])}
+from days left join e using (run_date) left join s using (run_date)"""

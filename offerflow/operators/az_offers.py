@@ -31,15 +31,18 @@ def contract_ok() -> F.Column:
     return c.isNull() | c.isin("contract", "permanent")
 
 
-def distinct_rows(bronze: DataFrame) -> DataFrame:
-    """One row per distinct eleven-field combination, null equal to null."""
-    return bronze.select(*schemas.AZ_OFFER_COLUMNS).dropDuplicates()
-
-
-def clean(bronze: DataFrame) -> DataFrame:
-    """Cleaned AZ offers from the eleven bronze text fields."""
-    d = distinct_rows(bronze).where(category_ok()).where(contract_ok())
-    return d.select(
+def distinct_rows(bronze: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per distinct eleven-field combination, null equal to null
+    (within each value of the ``by`` columns)."""
+    return bronze.select(*by, *schemas.AZ_OFFER_COLUMNS).dropDuplicates()
+
+
+def clean(bronze: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned AZ offers from the eleven bronze text fields. Columns in
+    ``by`` (such as ``run_date``) are kept, and deduplication happens within
+    each of their values."""
+    d = distinct_rows(bronze, by).where(category_ok()).where(contract_ok())
+    return d.select(*by,
         F.col("title").alias("titre"),
         F.col("description"),
         sector_label(F.col("category")).alias("secteur"),

@@ -17,23 +17,25 @@ from offerflow import schemas
 from offerflow.functions import empty_to_null, is_iso_date_text, leading_date
 
 
-def silver(bronze: DataFrame) -> DataFrame:
+def silver(bronze: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Silver snapshot of FT bronze rows.
 
     Empty strings count as null; one row is kept per distinct combination
     of the nine columns (null equal to null, case and spaces significant);
     then the four defaults fill missing salary, company, commune and
     industry. Defaults come after deduplication, so rows that only become
-    equal through a default stay separate."""
+    equal through a default stay separate. Columns in ``by`` (such as
+    ``run_date``) are kept and deduplication happens within each of their
+    values, so many days are cleaned in one pass."""
     cols = schemas.FT_OFFER_COLUMNS
-    cleaned = bronze.select(*[empty_to_null(F.col(c)).alias(c) for c in cols])
+    cleaned = bronze.select(*by, *[empty_to_null(F.col(c)).alias(c) for c in cols])
     return cleaned.dropDuplicates().fillna(schemas.FT_DEFAULTS)
 
 
-def as_offre_columns(silver_rows: DataFrame) -> DataFrame:
+def as_offre_columns(silver_rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Silver columns renamed, by position, to the offer table's names."""
-    return silver_rows.select(*[F.col(a).alias(b) for a, b in
-                                zip(schemas.FT_OFFER_COLUMNS, schemas.OFFRE_TEXT_COLUMNS)])
+    return silver_rows.select(*by, *[F.col(a).alias(b) for a, b in
+                                     zip(schemas.FT_OFFER_COLUMNS, schemas.OFFRE_TEXT_COLUMNS)])
 
 
 def _too_wide(c: str, width: int):
@@ -83,7 +85,7 @@ def known_commune_rows(valid: DataFrame, communes: DataFrame) -> DataFrame:
     return valid.join(communes.select("code_commune"), "code_commune", "left_semi")
 
 
-def to_offre(rows: DataFrame) -> DataFrame:
+def to_offre(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Typed offer table rows: values longer than their width only by
     trailing spaces are cut to the width, the creation date is the date of
     its first ten characters, and each row gets a unique ``id_offre``."""
@@ -94,14 +96,14 @@ def to_offre(rows: DataFrame) -> DataFrame:
         else:
             w = schemas.OFFRE_WIDTHS[c]
             out.append(F.when(F.length(c) > w, F.substring(c, 1, w)).otherwise(F.col(c)).alias(c))
-    typed = rows.select(*out)
-    return typed.select(F.monotonically_increasing_id().alias("id_offre"), *schemas.OFFRE_TEXT_COLUMNS)
+    typed = rows.select(*by, *out)
+    return typed.select(*by, F.monotonically_increasing_id().alias("id_offre"), *schemas.OFFRE_TEXT_COLUMNS)
 
 
-def publish_rows(staged: DataFrame, communes: DataFrame) -> DataFrame:
+def publish_rows(staged: DataFrame, communes: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """The offer table content for staged silver rows: valid rows with a
     known commune, typed and keyed."""
-    return to_offre(known_commune_rows(valid_rows(staged), communes))
+    return to_offre(known_commune_rows(valid_rows(staged), communes), by)
 
 
 def is_data_engineering(keywords: list[str] | None = None, rome_codes: list[str] | None = None):

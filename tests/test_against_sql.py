@@ -31,3 +31,18 @@ def test_job_matches_sql(spark, sf001, con, name):
     df = getattr(jobs, name)(spark, sf001)
     sql = getattr(jobs_sql, name.upper() + "_SQL")
     assert_same(df, con, sql, CASES[name])
+
+
+MORE = {
+    "ft_search_outcome": (), "az_search_outcome": (), "ft_refetch_plan": (), "az_refetch_plan": (),
+    "late_page_report": (), "daily_offer_trend": (), "unknown_code_report": (), "page_schema_audit": (),
+    "ft_offer_history_merge": (), "az_offer_history_merge": (), "ft_offer_versions": (),
+    "approx_top_communes": (), "ft_quality_report": (), "az_quality_report": (),
+}
+
+
+@pytest.mark.parametrize("name", sorted(MORE))
+def test_report_matches_sql(spark, sf001, con, name):
+    df = getattr(jobs, name)(spark, sf001)
+    sql = getattr(jobs_sql, name.upper() + "_SQL")
+    assert_same(df, con, sql, MORE[name])
