@@ -329,3 +329,89 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_communes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communes carrying at least one percent of all FT entries."""
     return approx.heavy_communes(ft_flatten(_ft_pages(spark, data_dir)))
+
+
+# ------------------------------------------------------------ end-to-end jobs with outputs
+
+def _span(pages: DataFrame) -> tuple:
+    row = pages.agg(F.min("run_date").alias("a"), F.max("run_date").alias("b")).first()
+    return row["a"], row["b"]
+
+
+def ft_daily_load(spark: SparkSession, data_dir: str, run_date: Day = None, out_root: str | None = None,
+                  strict: bool = False) -> DataFrame:
+    """The FT daily job end to end for one day; returns the offer table.
+    Outputs go under ``out_root`` (a new folder in the shared folder when
+    not given)."""
+    from offerflow.config import run_folder
+    from offerflow.plans import daily
+    return daily.ft_daily_load(spark, data_dir, out_root or run_folder(spark, "ft_daily_load"), run_date, strict)
+
+
+def az_daily_load(spark: SparkSession, data_dir: str, run_date: Day = None,
+                  out_root: str | None = None) -> DataFrame:
+    """The AZ daily job end to end for one day; returns the AZ offer table."""
+    from offerflow.config import run_folder
+    from offerflow.plans import daily
+    return daily.az_daily_load(spark, data_dir, out_root or run_folder(spark, "az_daily_load"), run_date)
+
+
+def ft_backfill(spark: SparkSession, data_dir: str, first: Day = None, last: Day = None,
+                out_root: str | None = None) -> DataFrame:
+    """FT bronze and silver for every day of a range (default: every landed
+    day), resumable; the offer table ends as the last day's."""
+    from offerflow.config import run_folder
+    from offerflow.plans import daily
+    pages = _ft_pages(spark, data_dir)
+    a, b = _span(pages)
+    return daily.ft_backfill(spark, data_dir, out_root or run_folder(spark, "ft_backfill"), first or a, last or b)
+
+
+def az_backfill(spark: SparkSession, data_dir: str, first: Day = None, last: Day = None,
+                out_root: str | None = None) -> DataFrame:
+    """AZ bronze for every day of a range (default: every landed day),
+    resumable; the AZ offer table ends as the last day's."""
+    from offerflow.config import run_folder
+    from offerflow.plans import daily
+    pages = _az_pages(spark, data_dir)
+    a, b = _span(pages)
+    return daily.az_backfill(spark, data_dir, out_root or run_folder(spark, "az_backfill"), first or a, last or b)
+
+
+def ft_bronze_scan(spark: SparkSession, data_dir: str, run_date: Day = None, out_root: str | None = None) -> DataFrame:
+    """A day's FT bronze written as header-less pipe-quoted CSV and read
+    back with the declared schema: every row, every value unchanged."""
+    from offerflow.config import run_folder
+    from offerflow.sources import files
+    d = FTDay(spark, data_dir, run_date)
+    root = (out_root or run_folder(spark, "ft_bronze_scan")) + "/ft_bronze"
+    files.write_ft_bronze(d.bronze, root, d.run_date)
+    return files.read_ft_bronze(spark, root, d.run_date).drop("run_date")
+
+
+def az_json_dump(spark: SparkSession, data_dir: str, run_date: Day = None, out_root: str | None = None) -> DataFrame:
+    """A day's flat AZ offers dumped as JSON Lines with nulls written out;
+    returns the dump read back with the eleven-field schema."""
+    from offerflow.config import run_folder
+    from offerflow.sources import files
+    d = AZDay(spark, data_dir, run_date)
+    root = (out_root or run_folder(spark, "az_json_dump")) + "/az_json"
+    files.write_az_json(d.bronze, root, d.run_date)
+    return files.read_az_json(spark, root, d.run_date)
+
+
+def indicator_snapshot(spark: SparkSession, data_dir: str, run_date: Day = None,
+                       out_root: str | None = None) -> DataFrame:
+    """The day's indicator set of both sources, kept as dated history."""
+    from offerflow.config import run_folder
+    from offerflow.plans import snapshot
+    return snapshot.indicator_snapshot(spark, data_dir, out_root or run_folder(spark, "indicator_snapshot"), run_date)
+
+
+def indicator_records(spark: SparkSession, data_dir: str, run_date: Day = None,
+                      code_rome: str = DEFAULT_ROME_CODE) -> DataFrame:
+    """Indicator rows shaped as the JSON records of the public endpoints."""
+    from offerflow.plans import snapshot
+    if run_date is None:
+        run_date = snapshot.common_day(spark, data_dir)
+    return snapshot.indicator_records(FTDay(spark, data_dir, run_date), AZDay(spark, data_dir, run_date), code_rome)

@@ -123,9 +123,10 @@ ft_checked as (
 )"""
 
 
-# One FT day from landed pages to the published offer table.
-FT_DAY_CTE = FT_FLAT_ALL_CTE + "," + COMMUNE_CTE + f""",
-ft_flat as (select * from ft_flat_all where run_date = {_FT_DAY}),""" + _ft_chain("ft_flat") + f""",
+def _ft_day_cte(day: str) -> str:
+    """One FT day from landed pages to the published offer table."""
+    return FT_FLAT_ALL_CTE + "," + COMMUNE_CTE + f""",
+ft_flat as (select * from ft_flat_all where run_date = {day}),""" + _ft_chain("ft_flat") + f""",
 ft_valid as (select * exclude (violations, run_date) from ft_checked where len(violations) = 0),
 offre as (
   select row_number() over () as id_offre,
@@ -138,6 +139,9 @@ secteur as (
 ),
 metier as (select code as code_rome, libelle from ft_rome_list)"""
 
+
+FT_DAY_CTE = _ft_day_cte(_FT_DAY)
+
 _OFFRE_COLS = "id_offre, " + ", ".join(schemas.OFFRE_TEXT_COLUMNS)
 
 FT_PAGE_FLATTEN_SQL = f"with {FT_FLAT_ALL_CTE} select * from ft_flat_all where run_date = {_FT_DAY}"
@@ -270,8 +274,10 @@ def place_key_sql(expr: str) -> str:
 
 _CITY_VALUES = ", ".join(f"('{a}', '{b}')" for a, b in schemas.CITY_POSTCODES)
 
-AZ_DAY_CTE = AZ_FLAT_ALL_CTE + f""",
-az_flat as (select * from az_flat_all where run_date = {_AZ_DAY}),
+def _az_day_cte(day: str) -> str:
+    """One AZ day from landed pages to the published AZ offer table."""
+    return AZ_FLAT_ALL_CTE + f""",
+az_flat as (select * from az_flat_all where run_date = {day}),
 az_distinct as (
   select distinct title, company, location, category, description, created, salary_max, salary_min,
     contract_type, longitude, latitude from az_flat
@@ -306,6 +312,9 @@ sectors as (
   from (select distinct secteur from adzuna_offres)
 )"""
 
+
+AZ_DAY_CTE = _az_day_cte(_AZ_DAY)
+
 AZ_PAGE_FLATTEN_SQL = f"with {AZ_FLAT_ALL_CTE} select * from az_flat_all where run_date = {_AZ_DAY}"
 
 AZ_OFFER_CLEAN_SQL = f"with {AZ_DAY_CTE} select * from az_clean"
@@ -567,3 +576,78 @@ s as (
 select days.run_date, {", ".join(f"coalesce({c}, 0)::bigint as {c}" for c in
     ["entries", "distinct_rows", "category_ok", "cleaned", "matched", "published", "no_salary"])}
 from days left join e using (run_date) left join s using (run_date)"""
+
+
+# ------------------------------------------------------------------ end-to-end jobs
+
+AZ_DAILY_LOAD_SQL = AZ_OFFER_PUBLISH_SQL
+
+FT_BACKFILL_SQL = f"""with {FT_FLAT_ALL_CTE}, {_ft_chain("ft_flat_all")}
+select * from ft_silver"""
+
+AZ_BACKFILL_SQL = f"""with {AZ_FLAT_ALL_CTE}
+select run_date, {", ".join(schemas.AZ_OFFER_COLUMNS)} from az_flat_all"""
+
+FT_BRONZE_SCAN_SQL = f"""with {FT_FLAT_ALL_CTE}
+select {", ".join(f"nullif({c}, '') as {c}" for c in schemas.FT_OFFER_COLUMNS)}
+from ft_flat_all where run_date = {_FT_DAY}"""
+
+AZ_JSON_DUMP_SQL = f"""with {AZ_FLAT_ALL_CTE}
+select {", ".join(schemas.AZ_OFFER_COLUMNS)} from az_flat_all where run_date = {_AZ_DAY}"""
+
+_COMMON_DAY = """coalesce(
+  (select max(f.run_date) from (select distinct run_date from ft_search_pages where status in (200, 206)) f
+   join (select distinct run_date from az_search_pages where status = 200) a on f.run_date = a.run_date),
+  (select max(run_date) from ft_search_pages where status in (200, 206)))"""
+
+_KW = _KEYWORD_WHERE
+
+
+def _snapshot_parts() -> str:
+    top = _top
+    parts = [
+        ("top_sectors", top("select o.code_naf, s.libelle as secteur, count(*) as nombre_offres from offre o "
+                            "join secteur s on o.code_naf = s.code_naf group by o.code_naf, s.libelle",
+                            "nombre_offres desc, code_naf, secteur", 5, "code_naf, secteur, nombre_offres"),
+         "code_naf", "secteur", "nombre_offres"),
+        ("top_jobs", top("select o.code_rome, m.libelle as metier, count(*) as nombre_offres from offre o "
+                         "join metier m on o.code_rome = m.code_rome group by o.code_rome, m.libelle",
+                         "nombre_offres desc, code_rome, metier", 10, "code_rome, metier, nombre_offres"),
+         "code_rome", "metier", "nombre_offres"),
+        ("top_cities", _cities(""), "code_commune", "ville", "nombre_offres"),
+        ("top_cities_for_keywords", _cities(f"where {_KW}"), "code_commune", "ville", "nombre_offres"),
+    ]
+    out = []
+    for name, q, code, label, value in parts:
+        out.append(f"select '{name}' as indicator, rank, {code} as code, {label} as label, "
+                   f"{value}::double as value from ({q})")
+    out.append("select 'offer_count', 1, null, null, count(*)::double from adzuna_offres")
+    out.append("select 'sector_list', secteur_id + 1, null, secteur, null from sectors")
+    out.append("select 'offers_per_sector', cast(row_number() over (order by count(*) desc, secteur) as integer), "
+               "null, secteur, count(*)::double from adzuna_offres group by secteur")
+    out.append("select 'max_salary_per_sector', cast(row_number() over (order by max(salaire_max) desc nulls first, "
+               "secteur) as integer), null, secteur, max(salaire_max)::double from adzuna_offres group by secteur")
+    return "\nunion all\n".join(f"({p})" for p in out)
+
+
+INDICATOR_SNAPSHOT_SQL = f"""with {_ft_day_cte(_COMMON_DAY)}, {_az_day_cte(_COMMON_DAY)}
+select {_COMMON_DAY} as run_date, indicator, cast(rank as integer) as rank, code, label, value
+from ({_snapshot_parts()})"""
+
+INDICATOR_RECORDS_SQL = f"""with {_ft_day_cte(_COMMON_DAY)}, {_az_day_cte(_COMMON_DAY)}
+select 'top_sectors' as indicator, rank, to_json({{'secteur': secteur, 'Code Naf': code_naf}})::varchar as record
+from ({_top("select o.code_naf, s.libelle as secteur, count(*) as nombre_offres from offre o "
+            "join secteur s on o.code_naf = s.code_naf group by o.code_naf, s.libelle",
+            "nombre_offres desc, code_naf, secteur", 5, "code_naf, secteur, nombre_offres")})
+union all
+select 'top_jobs', rank, to_json({{'Metier': metier, 'Code Rome': code_rome}})::varchar
+from ({_top("select o.code_rome, m.libelle as metier, count(*) as nombre_offres from offre o "
+            "join metier m on o.code_rome = m.code_rome group by o.code_rome, m.libelle",
+            "nombre_offres desc, code_rome, metier", 10, "code_rome, metier, nombre_offres")})
+union all
+select 'top_cities', rank, to_json({{'Ville': ville, 'Nombre_Offre': nombre_offres}})::varchar from ({_cities("")})
+union all
+select 'top_cities_for_job', rank, to_json({{'Ville': ville, 'Nombre_Offre': nombre_offres}})::varchar
+from ({_cities("where o.code_rome = 'K2204'")})
+union all
+select 'offer_count', 1, to_json({{'nombres d''offres': count(*)}})::varchar from adzuna_offres"""
