@@ -415,3 +415,46 @@ def indicator_records(spark: SparkSession, data_dir: str, run_date: Day = None,
     if run_date is None:
         run_date = snapshot.common_day(spark, data_dir)
     return snapshot.indicator_records(FTDay(spark, data_dir, run_date), AZDay(spark, data_dir, run_date), code_rome)
+
+
+# ------------------------------------------------------------ streaming
+
+def _stream_root(spark: SparkSession, name: str, out_root: str | None) -> str:
+    from offerflow.config import run_folder
+    return out_root or run_folder(spark, name)
+
+
+def ft_page_stream_ingest(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """FT pages ingested as a stream into bronze, each entry once."""
+    from offerflow.streaming import ingest
+    root = _stream_root(spark, "ft_page_stream_ingest", out_root)
+    s = ingest.page_stream(spark, data_dir, "ft", glob="ft_search_pages.parquet")
+    ingest.run_until_idle(ingest.ingest_pages(s, "ft", f"{root}/bronze", f"{root}/quarantine", f"{root}/_checkpoints"))
+    return ingest.read_bronze(spark, f"{root}/bronze", "ft")
+
+
+def az_page_stream_ingest(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """AZ pages ingested as a stream into bronze, each entry once."""
+    from offerflow.streaming import ingest
+    root = _stream_root(spark, "az_page_stream_ingest", out_root)
+    s = ingest.page_stream(spark, data_dir, "az", glob="az_search_pages.parquet")
+    ingest.run_until_idle(ingest.ingest_pages(s, "az", f"{root}/bronze", f"{root}/quarantine", f"{root}/_checkpoints"))
+    return ingest.read_bronze(spark, f"{root}/bronze", "az")
+
+
+def stream_offers_per_category(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Running distinct AZ offers per day and category label, from a stream."""
+    from offerflow.streaming import ingest
+    root = _stream_root(spark, "stream_offers_per_category", out_root)
+    s = ingest.page_stream(spark, data_dir, "az", glob="az_search_pages.parquet")
+    ingest.run_until_idle(ingest.offers_per_category(s, f"{root}/updates", f"{root}/_checkpoint"))
+    return ingest.read_offers_per_category(spark, f"{root}/updates")
+
+
+def stream_first_sightings(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Each AZ offer once, from its first sighting, from a stream."""
+    from offerflow.streaming import ingest
+    root = _stream_root(spark, "stream_first_sightings", out_root)
+    s = ingest.page_stream(spark, data_dir, "az", glob="az_search_pages.parquet")
+    ingest.run_until_idle(ingest.first_sightings(s, f"{root}/updates", f"{root}/_checkpoint"))
+    return ingest.read_first_sightings(spark, f"{root}/updates")

@@ -651,3 +651,24 @@ select 'top_cities_for_job', rank, to_json({{'Ville': ville, 'Nombre_Offre': nom
 from ({_cities("where o.code_rome = 'K2204'")})
 union all
 select 'offer_count', 1, to_json({{'nombres d''offres': count(*)}})::varchar from adzuna_offres"""
+
+
+# ------------------------------------------------------------------ streaming
+
+FT_PAGE_STREAM_INGEST_SQL = f"with {FT_FLAT_ALL_CTE} select * from ft_flat_all"
+
+AZ_PAGE_STREAM_INGEST_SQL = f"with {AZ_FLAT_ALL_CTE} select * from az_flat_all"
+
+STREAM_OFFERS_PER_CATEGORY_SQL = f"""with {AZ_FLAT_ALL_CTE}
+select run_date, category, count(distinct offer_id) as offers from az_flat_all
+where offer_id is not null group by run_date, category"""
+
+STREAM_FIRST_SIGHTINGS_SQL = f"""with {AZ_FLAT_ALL_CTE},
+f as (
+  select offer_id, arg_min({{'run_date': run_date, 'fetched_at': fetched_at, 'page_id': page_id,
+    'entry_pos': entry_pos, 'title': title, 'category': category}}, {{'t': fetched_at, 'p': page_id, 'e': entry_pos}}) as s
+  from az_flat_all where offer_id is not null group by offer_id
+)
+select offer_id, s.run_date as run_date, s.fetched_at as fetched_at, s.page_id as page_id, s.entry_pos as entry_pos,
+  s.title as title, s.category as category
+from f"""

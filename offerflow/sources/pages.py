@@ -72,7 +72,13 @@ def ft_flatten(pages: DataFrame, run_date: dt.date | str | None = None) -> DataF
     parse; landed copies of a page (same ``page_id``) count once. Absent keys
     and null objects give null; the salary object becomes one text with
     ``None`` for missing parts; the description loses its line feeds."""
-    e = _entries(for_day(pages, run_date), schemas.FT_PAGE_JSON, FT_OK_STATUSES, "resultats")
+    return ft_entries(for_day(pages, run_date)).dropDuplicates(["page_id", "entry_pos"])
+
+
+def ft_entries(pages: DataFrame) -> DataFrame:
+    """Flat FT entries of every landed row, copies included (narrow: no
+    shuffle, usable on streams)."""
+    e = _entries(pages, schemas.FT_PAGE_JSON, FT_OK_STATUSES, "resultats")
     o = F.col("o")
     flat = e.select(
         "run_date", "page_id", F.col("entry_pos").cast("int").alias("entry_pos"), "fetched_at",
@@ -87,7 +93,7 @@ def ft_flatten(pages: DataFrame, run_date: dt.date | str | None = None) -> DataF
         salary_text(o.getField("salaire")).alias("salaire"),
         description_clean(o.getField("description")).alias("description"),
     )
-    return flat.dropDuplicates(["page_id", "entry_pos"])
+    return flat
 
 
 def az_flatten(pages: DataFrame, run_date: dt.date | str | None = None) -> DataFrame:
@@ -96,7 +102,12 @@ def az_flatten(pages: DataFrame, run_date: dt.date | str | None = None) -> DataF
     Entries are the elements of ``results`` in bodies of 200 rows that
     parse; landed copies count once. Numbers become canonical text (equal
     numbers, equal text)."""
-    e = _entries(for_day(pages, run_date), schemas.AZ_PAGE_JSON, AZ_OK_STATUSES, "results")
+    return az_entries(for_day(pages, run_date)).dropDuplicates(["page_id", "entry_pos"])
+
+
+def az_entries(pages: DataFrame) -> DataFrame:
+    """Flat AZ entries of every landed row, copies included (narrow)."""
+    e = _entries(pages, schemas.AZ_PAGE_JSON, AZ_OK_STATUSES, "results")
     o = F.col("o")
     flat = e.select(
         "run_date", "page_id", F.col("entry_pos").cast("int").alias("entry_pos"), "fetched_at",
@@ -113,7 +124,7 @@ def az_flatten(pages: DataFrame, run_date: dt.date | str | None = None) -> DataF
         number_text(o.getField("longitude")).alias("longitude"),
         number_text(o.getField("latitude")).alias("latitude"),
     )
-    return flat.dropDuplicates(["page_id", "entry_pos"])
+    return flat
 
 
 def quarantine(pages: DataFrame, schema: T.StructType, ok_statuses: list[int],
