@@ -458,3 +458,21 @@ def stream_first_sightings(spark: SparkSession, data_dir: str, out_root: str | N
     s = ingest.page_stream(spark, data_dir, "az", glob="az_search_pages.parquet")
     ingest.run_until_idle(ingest.first_sightings(s, f"{root}/updates", f"{root}/_checkpoint"))
     return ingest.read_first_sightings(spark, f"{root}/updates")
+
+
+# ------------------------------------------------------------ linking
+
+def az_repost_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AZ offer ids grouped into clusters of the same job posted again."""
+    from offerflow.config import shared_dir
+    from offerflow.operators import linking
+    shared_dir(spark)
+    return linking.repost_clusters(az_flatten(_az_pages(spark, data_dir)))
+
+
+def cross_source_offer_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """FT and AZ offers that advertise the same job, grouped."""
+    from offerflow.config import shared_dir
+    from offerflow.operators import linking
+    shared_dir(spark)
+    return linking.cross_source_matches(ft_flatten(_ft_pages(spark, data_dir)), az_flatten(_az_pages(spark, data_dir)))

@@ -672,3 +672,64 @@ f as (
 select offer_id, s.run_date as run_date, s.fetched_at as fetched_at, s.page_id as page_id, s.entry_pos as entry_pos,
   s.title as title, s.category as category
 from f"""
+
+
+# ------------------------------------------------------------------ linking (pairwise reachability: test-sized data)
+
+AZ_REPOST_CLUSTERS_SQL = f"""with recursive {AZ_FLAT_ALL_CTE},
+nodes as (select distinct offer_id as node from az_flat_all where offer_id is not null),
+m as (
+  select distinct offer_id as node, 'd' || description as key from az_flat_all
+  where offer_id is not null and description is not null
+  union
+  select distinct offer_id, 't' || to_json([title, company, location]) from az_flat_all
+  where offer_id is not null and title is not null and company is not null and location is not null
+),
+edges as (select distinct a.node as a, b.node as b from m a join m b on a.key = b.key),
+reach(node, other) as (
+  select node, node from nodes
+  union
+  select r.node, e.b from reach r join edges e on r.other = e.a
+),
+comp as (
+  select node, arg_min(other, {{'n': try_cast(other as decimal(38, 0)), 't': other}}) as cluster_id,
+    count(*) as cluster_size
+  from reach group by node
+)
+select node as offer_id, cluster_id, cluster_size from comp"""
+
+
+def _norm_sql(expr: str) -> str:
+    from offerflow.functions.text import _MULTI_LETTER_FOLDS, _single_letter_folds
+    src, dst = _single_letter_folds()
+    k = f"lower({expr})"
+    k = f"translate({k}, '{src.replace(chr(39), chr(39) * 2)}', '{dst.replace(chr(39), chr(39) * 2)}')"
+    for a, b in _MULTI_LETTER_FOLDS.items():
+        k = f"replace({k}, '{a}', '{b}')"
+    return f"trim(regexp_replace({k}, '[^\\p{{L}}\\p{{N}}]+', ' ', 'g'))"
+
+
+CROSS_SOURCE_OFFER_MATCH_SQL = f"""with recursive {FT_FLAT_ALL_CTE}, {AZ_FLAT_ALL_CTE},
+rows as (
+  select 'ft' as source, offer_id, intitule as title, entreprise as company, dateCreation as created
+  from ft_flat_all where offer_id is not null
+  union all
+  select 'az', offer_id, title, company, created from az_flat_all where offer_id is not null
+),
+nodes as (select distinct source, offer_id, source || ':' || offer_id as node from rows),
+m as (
+  select distinct source || ':' || offer_id as node,
+    {_norm_sql('title')} || chr(1) || {_norm_sql('company')} || chr(1) || substr(created, 1, 10) as key
+  from rows
+  where {_norm_sql('title')} <> '' and {_norm_sql('company')} <> '' and substr(created, 1, 10) is not null
+),
+edges as (select distinct a.node as a, b.node as b from m a join m b on a.key = b.key),
+reach(node, other) as (
+  select node, node from nodes
+  union
+  select r.node, e.b from reach r join edges e on r.other = e.a
+),
+comp as (select node, min(other) as group_id from reach group by node),
+g as (select n.source, n.offer_id, c.group_id from nodes n join comp c using (node))
+select source, offer_id, group_id from g
+where group_id in (select group_id from g group by group_id having count(distinct source) = 2)"""
