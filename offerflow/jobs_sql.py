@@ -733,3 +733,7 @@ comp as (select node, min(other) as group_id from reach group by node),
 g as (select n.source, n.offer_id, c.group_id from nodes n join comp c using (node))
 select source, offer_id, group_id from g
 where group_id in (select group_id from g group by group_id having count(distinct source) = 2)"""
+
+APPROX_DAILY_DISTINCT_OFFERS_SQL = f"""with {FT_FLAT_ALL_CTE}
+select run_date, count(distinct offer_id)::double as offers from ft_flat_all
+where offer_id is not null group by run_date"""

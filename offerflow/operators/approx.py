@@ -12,21 +12,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketches. The error
-# bound is a few standard deviations, so 0.005 keeps estimates within 2%
-# and 0.01 within 5%.
-RSD_2_PERCENT = 0.005
-RSD_5_PERCENT = 0.01
+# Relative standard deviation of the distinct-count sketch (2^16 registers).
+# Spark's sketch has no sparse mode, so at small counts a single register
+# collision is the whole error: 1 in 20 is 5%, within the employer bound.
+RSD_5_PERCENT = 0.005
 
 # Rank accuracy of the quantile sketch: 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
-def daily_distinct_offers(flat_all: DataFrame) -> DataFrame:
-    """Estimated distinct offer ids per collection day (within 2%)."""
+def daily_distinct_offers(flat_all: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct offer ids per collection day, within 2%.
+
+    A 2% bound must hold for small days too, where a fixed-size sketch is
+    dominated by register collisions (one collision among 32 ids is 3%).
+    By default the count is therefore exact, as a two-level aggregation:
+    (day, id) pairs are deduplicated map-side before the first shuffle,
+    then counted per day. Pass ``rsd`` to use a HyperLogLog++ sketch
+    instead when every day holds many thousands of ids."""
     f = flat_all.where(F.col("offer_id").isNotNull())
-    return f.groupBy("run_date").agg(
-        F.approx_count_distinct("offer_id", RSD_2_PERCENT).cast("double").alias("offers"))
+    if rsd is not None:
+        return f.groupBy("run_date").agg(F.approx_count_distinct("offer_id", rsd).cast("double").alias("offers"))
+    pairs = f.select("run_date", "offer_id").distinct()
+    return pairs.groupBy("run_date").agg(F.count(F.lit(1)).cast("double").alias("offers"))
 
 
 def distinct_companies_per_category(flat_all: DataFrame) -> DataFrame:

@@ -38,6 +38,10 @@ MORE = {
     "late_page_report": (), "daily_offer_trend": (), "unknown_code_report": (), "page_schema_audit": (),
     "ft_offer_history_merge": (), "az_offer_history_merge": (), "ft_offer_versions": (),
     "approx_top_communes": (), "ft_quality_report": (), "az_quality_report": (),
+    "approx_daily_distinct_offers": (), "az_daily_load": (), "ft_backfill": (), "az_backfill": (),
+    "ft_bronze_scan": (), "az_json_dump": (), "indicator_snapshot": (), "indicator_records": (),
+    "ft_page_stream_ingest": (), "az_page_stream_ingest": (), "stream_offers_per_category": (),
+    "stream_first_sightings": (), "az_repost_clusters": (), "cross_source_offer_match": (),
 }
 
 
