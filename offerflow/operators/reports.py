@@ -2,8 +2,8 @@
 
 Bodies are reduced to a few numbers per landed row while the row is read
 (parse status, entry count, announced total), so the later shuffles that
-remove landed copies (keyed by ``page_id``) and group by search or day carry
-small rows, never the bodies.
+remove landed copies (equal rows, since copies share ``page_id`` and
+content) and group by search or day carry small rows, never the bodies.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def ft_page_facts(pages: DataFrame) -> DataFrame:
     )
     facts = facts.withColumn("n_entries", F.when(F.col("parses") & (F.col("n_entries") > 0),
                                                  F.col("n_entries")).otherwise(F.lit(0)))
-    return facts.dropDuplicates(["page_id"])
+    return facts.distinct()
 
 
 def ft_search_outcome(pages: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def az_page_facts(pages: DataFrame) -> DataFrame:
     )
     facts = facts.withColumn("n_entries", F.when(F.col("parses") & (F.col("n_entries") > 0),
                                                  F.col("n_entries")).otherwise(F.lit(0)))
-    return facts.dropDuplicates(["page_id"])
+    return facts.distinct()
 
 
 def az_search_outcome(pages: DataFrame) -> DataFrame:
@@ -226,7 +226,7 @@ def page_schema_audit(pages: DataFrame) -> DataFrame:
     e = p.select("page_id", "run_date", F.posexplode(F.col("j.resultats")).alias("entry_pos", "m"))
     e = e.select("page_id", "entry_pos", "run_date",
                  F.array_sort(F.map_keys(F.map_filter("m", lambda k, v: v.isNotNull()))).alias("keys"))
-    e = e.dropDuplicates(["page_id", "entry_pos"])
+    e = e.distinct()
     return e.groupBy("keys").agg(F.count(F.lit(1)).alias("entries"), F.min("run_date").alias("first_day"),
                                  F.max("run_date").alias("last_day"))
 
@@ -235,7 +235,7 @@ def late_page_report(ft_pages: DataFrame, az_pages: DataFrame) -> DataFrame:
     """Per source and day: landed pages, pages fetched after their day (UTC)
     and the longest delay in days."""
     def one(pages: DataFrame, source: str) -> DataFrame:
-        p = pages.select("page_id", "run_date", "fetched_at").dropDuplicates(["page_id"])
+        p = pages.select("page_id", "run_date", "fetched_at").distinct()
         delay = F.datediff(utc_date(F.col("fetched_at")), F.col("run_date"))
         return p.groupBy("run_date").agg(
             F.count(F.lit(1)).alias("pages"),

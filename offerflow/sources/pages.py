@@ -3,8 +3,10 @@
 A landed page is one HTTP response kept verbatim. Bodies are parsed once,
 against a declared schema holding only the fields that are used, and the
 result arrays are exploded with their positions. Everything here is narrow
-(per row) except the removal of landed copies, which is one shuffle of the
-already projected entries keyed by ``(page_id, entry_pos)``.
+(per row) except the removal of landed copies. Rows sharing a ``page_id``
+are verbatim copies, so their entries are equal rows and a hash
+``distinct`` over the already projected entries removes them (combined
+map-side before the shuffle), with no sort-based aggregation.
 """
 
 from __future__ import annotations
@@ -60,9 +62,17 @@ def parsed_pages(pages: DataFrame, schema: T.StructType, ok_statuses: list[int],
 
 def _entries(pages: DataFrame, schema: T.StructType, ok_statuses: list[int],
              array_field: str) -> DataFrame:
-    p = parsed_pages(pages, schema, ok_statuses, array_field).where("parses")
-    return p.select("run_date", "page_id", "fetched_at",
-                    F.posexplode(F.col("j").getField(array_field)).alias("entry_pos", "o"))
+    """Exploded entries of OK pages, each body parsed exactly once.
+
+    A body that is not valid JSON parses to all-null fields, so its result
+    array is null and it yields no entry; no separate parse check is
+    needed. The outer explode keeps the optimizer from inferring a filter
+    on the array below the projection (which would parse the body a second
+    time); the empty rows it adds are dropped right after."""
+    arr = F.from_json(F.col("body"), schema).getField(array_field)
+    p = pages.where(F.col("status").isin(ok_statuses)).select("run_date", "page_id", "fetched_at", arr.alias("arr"))
+    e = p.select("run_date", "page_id", "fetched_at", F.posexplode_outer("arr").alias("entry_pos", "o"))
+    return e.where(F.col("entry_pos").isNotNull())
 
 
 def ft_flatten(pages: DataFrame, run_date: dt.date | str | None = None) -> DataFrame:
@@ -72,7 +82,7 @@ def ft_flatten(pages: DataFrame, run_date: dt.date | str | None = None) -> DataF
     parse; landed copies of a page (same ``page_id``) count once. Absent keys
     and null objects give null; the salary object becomes one text with
     ``None`` for missing parts; the description loses its line feeds."""
-    return ft_entries(for_day(pages, run_date)).dropDuplicates(["page_id", "entry_pos"])
+    return ft_entries(for_day(pages, run_date)).distinct()
 
 
 def ft_entries(pages: DataFrame) -> DataFrame:
@@ -102,7 +112,7 @@ def az_flatten(pages: DataFrame, run_date: dt.date | str | None = None) -> DataF
     Entries are the elements of ``results`` in bodies of 200 rows that
     parse; landed copies count once. Numbers become canonical text (equal
     numbers, equal text)."""
-    return az_entries(for_day(pages, run_date)).dropDuplicates(["page_id", "entry_pos"])
+    return az_entries(for_day(pages, run_date)).distinct()
 
 
 def az_entries(pages: DataFrame) -> DataFrame:
@@ -132,7 +142,7 @@ def quarantine(pages: DataFrame, schema: T.StructType, ok_statuses: list[int],
     """Pages with an OK status whose body does not parse, kept aside with
     their id and status for inspection."""
     bad = parsed_pages(for_day(pages, run_date), schema, ok_statuses, array_field).where(~F.col("parses"))
-    return bad.select("page_id", "run_date", "status", "fetched_at").dropDuplicates(["page_id"])
+    return bad.select("page_id", "run_date", "status", "fetched_at").distinct()
 
 
 def ft_quarantine(pages: DataFrame, run_date=None) -> DataFrame:
