@@ -61,22 +61,21 @@ def commune_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
                                         dimensions.commune_seeds(spark))
 
 
-def commune_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seeds followed by every fetched commune row, numbered, repeats kept."""
-    return dimensions.commune_export(tables.read_table(spark, data_dir, "ft_commune_list"),
-                                     dimensions.commune_seeds(spark), len(schemas.COMMUNE_SEEDS))
-
-
-def dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All four FT dimensions as one (dimension, code, ...) result; empty when
-    a code list repeats a key."""
-    dims = dimensions.all_dimensions(*(tables.read_table(spark, data_dir, n) for n in
-                                       ("ft_rome_list", "ft_naf_list", "ft_commune_list", "ft_contract_list")),
-                                     spark=spark)
-    out = dimensions.dimensions_long(dims)
-    if dimensions.check_unique(dims):
-        return out.limit(0)
-    return out
+def commune_csv_export(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Seeds followed by every fetched commune row, numbered, repeats kept,
+    written as standard CSV with a header; returns the rows read back."""
+    from offerflow.config import run_folder
+    from offerflow.plans import daily
+    return daily.export_communes(spark, data_dir, out_root or run_folder(spark, "commune_csv_export"))
+
+
+def dimension_refresh(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """The four FT dimensions rebuilt, checked for key uniqueness, written as
+    tables and CSV exports; returned as one (dimension, code, ...) result,
+    empty when a code list repeats a key."""
+    from offerflow.config import run_folder
+    from offerflow.plans import daily
+    return daily.refresh_dimensions(spark, data_dir, out_root or run_folder(spark, "dimension_refresh"))
 
 
 def ft_request_grid(spark: SparkSession, data_dir: str) -> DataFrame:

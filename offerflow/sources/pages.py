@@ -60,19 +60,46 @@ def parsed_pages(pages: DataFrame, schema: T.StructType, ok_statuses: list[int],
             .withColumn("parses", body_parses(F.col("j"), array_field)))
 
 
+def _landed(pages: DataFrame, schema: T.StructType, ok_statuses: list[int], array_field: str) -> DataFrame:
+    """OK pages exploded into entries, each body parsed exactly once.
+
+    One row per entry, plus one row with a null ``entry_pos`` for a page
+    with no entry; ``parses`` tells whether the body was valid JSON. A body
+    that is not valid JSON parses to all-null fields, so it yields no entry.
+    The parsed body feeds both columns from one projection, and the outer
+    explode keeps the optimizer from inferring a filter on the array below
+    that projection (which would parse the body a second time)."""
+    j = parse_body(F.col("body"), schema)
+    p = (pages.where(F.col("status").isin(ok_statuses))
+         .select("run_date", "page_id", "fetched_at", "status", j.getField(array_field).alias("arr"),
+                 body_parses(j, array_field).alias("parses")))
+    return p.select("run_date", "page_id", "fetched_at", "status", "parses",
+                    F.posexplode_outer("arr").alias("entry_pos", "o"))
+
+
 def _entries(pages: DataFrame, schema: T.StructType, ok_statuses: list[int],
              array_field: str) -> DataFrame:
-    """Exploded entries of OK pages, each body parsed exactly once.
+    return entries_of(_landed(pages, schema, ok_statuses, array_field))
+
+
+def entries_of(landed: DataFrame) -> DataFrame:
+    """The entry rows of exploded landed pages."""
+    return landed.where(F.col("entry_pos").isNotNull())
+
+
+def quarantine_of(landed: DataFrame) -> DataFrame:
+    """Pages of exploded landed pages whose body does not parse."""
+    return landed.where(~F.col("parses")).select("page_id", "run_date", "status", "fetched_at").distinct()
+
+
+def ft_landed(pages: DataFrame, run_date=None) -> DataFrame:
+    """FT OK pages of a day, exploded, with their parse status."""
+    return _landed(for_day(pages, run_date), schemas.FT_PAGE_JSON, FT_OK_STATUSES, "resultats")
+
 
-    A body that is not valid JSON parses to all-null fields, so its result
-    array is null and it yields no entry; no separate parse check is
-    needed. The outer explode keeps the optimizer from inferring a filter
-    on the array below the projection (which would parse the body a second
-    time); the empty rows it adds are dropped right after."""
-    arr = F.from_json(F.col("body"), schema).getField(array_field)
-    p = pages.where(F.col("status").isin(ok_statuses)).select("run_date", "page_id", "fetched_at", arr.alias("arr"))
-    e = p.select("run_date", "page_id", "fetched_at", F.posexplode_outer("arr").alias("entry_pos", "o"))
-    return e.where(F.col("entry_pos").isNotNull())
+def az_landed(pages: DataFrame, run_date=None) -> DataFrame:
+    """AZ OK pages of a day, exploded, with their parse status."""
+    return _landed(for_day(pages, run_date), schemas.AZ_PAGE_JSON, AZ_OK_STATUSES, "results")
 
 
 def ft_flatten(pages: DataFrame, run_date: dt.date | str | None = None) -> DataFrame:
@@ -85,10 +112,10 @@ def ft_flatten(pages: DataFrame, run_date: dt.date | str | None = None) -> DataF
     return ft_entries(for_day(pages, run_date)).distinct()
 
 
-def ft_entries(pages: DataFrame) -> DataFrame:
+def ft_entries(pages: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     """Flat FT entries of every landed row, copies included (narrow: no
-    shuffle, usable on streams)."""
-    e = _entries(pages, schemas.FT_PAGE_JSON, FT_OK_STATUSES, "resultats")
+    shuffle, usable on streams). ``landed`` reuses an exploded frame."""
+    e = entries_of(landed) if landed is not None else _entries(pages, schemas.FT_PAGE_JSON, FT_OK_STATUSES, "resultats")
     o = F.col("o")
     flat = e.select(
         "run_date", "page_id", F.col("entry_pos").cast("int").alias("entry_pos"), "fetched_at",
@@ -115,9 +142,10 @@ def az_flatten(pages: DataFrame, run_date: dt.date | str | None = None) -> DataF
     return az_entries(for_day(pages, run_date)).distinct()
 
 
-def az_entries(pages: DataFrame) -> DataFrame:
-    """Flat AZ entries of every landed row, copies included (narrow)."""
-    e = _entries(pages, schemas.AZ_PAGE_JSON, AZ_OK_STATUSES, "results")
+def az_entries(pages: DataFrame, landed: DataFrame | None = None) -> DataFrame:
+    """Flat AZ entries of every landed row, copies included (narrow).
+    ``landed`` reuses an exploded frame."""
+    e = entries_of(landed) if landed is not None else _entries(pages, schemas.AZ_PAGE_JSON, AZ_OK_STATUSES, "results")
     o = F.col("o")
     flat = e.select(
         "run_date", "page_id", F.col("entry_pos").cast("int").alias("entry_pos"), "fetched_at",

@@ -61,3 +61,27 @@ def test_indicator_snapshot_replaces_day(spark, sf001, scratch):
     a = _sorted(jobs.indicator_snapshot(spark, sf001, out_root=scratch))
     b = _sorted(jobs.indicator_snapshot(spark, sf001, out_root=scratch))
     assert a == b and len(a) > 0
+
+
+def test_dimension_refresh_writes_nothing_on_repeated_key(spark, sf001, scratch):
+    data = os.path.join(scratch, "data")
+    os.makedirs(data)
+    for name in ("ft_naf_list", "ft_commune_list", "ft_contract_list"):
+        os.symlink(os.path.join(sf001, f"{name}.parquet"), os.path.join(data, f"{name}.parquet"))
+    rome = spark.read.parquet(os.path.join(sf001, "ft_rome_list.parquet"))
+    rome.unionByName(rome.limit(1)).write.parquet(os.path.join(data, "ft_rome_list.parquet"))
+    out = os.path.join(scratch, "out")
+    assert daily.refresh_dimensions(spark, data, out).count() == 0
+    assert not os.path.exists(os.path.join(out, "dimensions"))
+    ok = daily.refresh_dimensions(spark, sf001, out)
+    assert ok.where("dimension = 'secteur' and code = '00.00X'").count() == 1
+    assert os.path.exists(os.path.join(out, "exports", "commune"))
+
+
+def test_commune_export_round_trip(spark, sf001, scratch):
+    from offerflow.operators import dimensions
+    from offerflow.sources import tables
+    got = _sorted(jobs.commune_csv_export(spark, sf001, out_root=scratch))
+    want = _sorted(dimensions.commune_export(tables.read_table(spark, sf001, "ft_commune_list"),
+                                             dimensions.commune_seeds(spark), 10))
+    assert got == want
