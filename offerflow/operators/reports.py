@@ -146,49 +146,51 @@ def az_refetch_plan(categories: DataFrame, pages_of_day: DataFrame) -> DataFrame
 
 def ft_quality_report(pages: DataFrame, flat_all: DataFrame, communes: DataFrame) -> DataFrame:
     """Daily counts along the FT load. published + unknown_commune +
-    rejected = silver for every day."""
-    days = pages.select("run_date").distinct()
-    bronze = flat_all.select("run_date", *schemas.FT_OFFER_COLUMNS)
-
-    def missing(c: str):
-        return F.col(c).isNull() | (F.col(c) == "")
-
-    b = bronze.groupBy("run_date").agg(
-        F.count(F.lit(1)).alias("entries"),
-        _n(missing("entreprise")).alias("no_company"),
-        _n(missing("lieuTravail")).alias("no_commune"),
-        _n(missing("codeNaf")).alias("no_naf"),
-        _n(F.col("salaire") == "None None None None").alias("no_salary_object"),
-    )
-    staged = ft_offers.with_violations(ft_offers.as_offre_columns(ft_offers.silver(bronze, ("run_date",)),
-                                                                  ("run_date",)))
+    rejected = silver for every day.
+
+    One aggregation by (day, nine columns) gives the silver rows and how
+    many bronze rows each stands for; every count is then a sum over those
+    rows, so the pages are read and parsed once."""
+    cols = schemas.FT_OFFER_COLUMNS
+    bronze = flat_all.select("run_date", *cols)
+    g = ft_offers.silver_with_counts(bronze)
+    staged = ft_offers.with_violations(ft_offers.as_offre_columns(
+        g.fillna(schemas.FT_DEFAULTS), ("run_date", "n", "no_company", "no_commune", "no_naf")))
     known = communes.select("code_commune", F.lit(True).alias("_known"))
+    ok = F.size("violations") == 0
     s = staged.join(known, "code_commune", "left").groupBy("run_date").agg(
+        F.sum("n").alias("entries"),
         F.count(F.lit(1)).alias("silver"),
-        _n(F.size("violations") > 0).alias("rejected"),
-        _n((F.size("violations") == 0) & F.col("_known").isNull()).alias("unknown_commune"),
-        _n((F.size("violations") == 0) & F.col("_known")).alias("published"),
+        F.sum(F.when(F.col("no_company"), F.col("n"))).alias("no_company"),
+        F.sum(F.when(F.col("no_commune"), F.col("n"))).alias("no_commune"),
+        F.sum(F.when(F.col("no_naf"), F.col("n"))).alias("no_naf"),
+        F.sum(F.when(F.col("salaire") == "None None None None", F.col("n"))).alias("no_salary_object"),
+        _n(~ok).alias("rejected"),
+        _n(ok & F.col("_known").isNull()).alias("unknown_commune"),
+        _n(ok & F.col("_known")).alias("published"),
     )
-    out = days.join(b, "run_date", "left").join(s, "run_date", "left")
-    cols = ["entries", "silver", "no_company", "no_commune", "no_naf", "no_salary_object", "rejected",
-            "unknown_commune", "published"]
-    return out.select("run_date", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
+    days = pages.select("run_date").distinct()
+    out = days.join(s, "run_date", "left")
+    cols_out = ["entries", "silver", "no_company", "no_commune", "no_naf", "no_salary_object", "rejected",
+                "unknown_commune", "published"]
+    return out.select("run_date", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols_out])
 
 
 def az_quality_report(pages: DataFrame, flat_all: DataFrame, pairs: DataFrame) -> DataFrame:
     """Daily counts along the AZ load: entries >= distinct_rows >=
-    category_ok >= cleaned >= matched, and published >= matched."""
-    days = pages.select("run_date").distinct()
+    category_ok >= cleaned >= matched, and published >= matched.
+
+    One aggregation by (day, eleven fields) gives the distinct rows and
+    their multiplicity; the other counts are sums over them."""
     bronze = flat_all.select("run_date", *schemas.AZ_OFFER_COLUMNS)
-    e = bronze.groupBy("run_date").agg(F.count(F.lit(1)).alias("entries"))
-    d = bronze.dropDuplicates()
+    d = bronze.groupBy("run_date", *schemas.AZ_OFFER_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     cat_ok = az_offers.category_ok()
     keyed = d.withColumn("_cat", cat_ok).withColumn("_clean", cat_ok & az_offers.contract_ok())
-    keyed = keyed.withColumn("lieu", F.col("location"))
-    keyed = places.with_place_key(keyed)
+    keyed = places.with_place_key(keyed.withColumn("lieu", F.col("location")))
     counts_per_key = pairs.groupBy("commune").agg(F.count(F.lit(1)).alias("_pairs"))
     m = keyed.join(counts_per_key, "commune", "left")
     s = m.groupBy("run_date").agg(
+        F.sum("n").alias("entries"),
         F.count(F.lit(1)).alias("distinct_rows"),
         _n(F.col("_cat")).alias("category_ok"),
         _n(F.col("_clean")).alias("cleaned"),
@@ -196,7 +198,8 @@ def az_quality_report(pages: DataFrame, flat_all: DataFrame, pairs: DataFrame) -
         F.sum(F.when(F.col("_clean"), F.coalesce(F.col("_pairs"), F.lit(0))).otherwise(F.lit(0))).alias("published"),
         _n(F.col("_clean") & F.col("salary_max").try_cast("float").isNull()).alias("no_salary"),
     )
-    out = days.join(e, "run_date", "left").join(s, "run_date", "left")
+    days = pages.select("run_date").distinct()
+    out = days.join(s, "run_date", "left")
     cols = ["entries", "distinct_rows", "category_ok", "cleaned", "matched", "published", "no_salary"]
     return out.select("run_date", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
 
@@ -204,26 +207,36 @@ def az_quality_report(pages: DataFrame, flat_all: DataFrame, pairs: DataFrame) -
 def unknown_code_report(flat_all: DataFrame, rome_list: DataFrame, naf_list: DataFrame,
                         contract_list: DataFrame) -> DataFrame:
     """Occupation, industry and contract codes used by FT entries but absent
-    from the fetched code lists, with occurrences and distinct days."""
-    def kind(name: str, col: str, lst: DataFrame) -> DataFrame:
-        used = flat_all.select("run_date", F.col(col).alias("code")).where(F.col("code").isNotNull())
-        listed = lst.select("code").where(F.col("code").isNotNull()).distinct()
-        return (used.join(listed, "code", "left_anti").groupBy("code")
-                .agg(F.count(F.lit(1)).alias("occurrences"), F.countDistinct("run_date").alias("days"))
-                .select(F.lit(name).alias("kind"), "code", "occurrences", "days"))
-    return (kind("rome", "romeCode", rome_list).unionByName(kind("naf", "codeNaf", naf_list))
-            .unionByName(kind("contrat", "typeContrat", contract_list)))
+    from the fetched code lists, with occurrences and distinct days.
+
+    One pass over the entries: each entry yields its three (kind, code)
+    uses, which are anti-joined to the three code lists tagged by kind
+    (bounded provider lists) and then counted."""
+    uses = flat_all.select("run_date", F.explode(F.array(
+        F.struct(F.lit("rome").alias("kind"), F.col("romeCode").alias("code")),
+        F.struct(F.lit("naf").alias("kind"), F.col("codeNaf").alias("code")),
+        F.struct(F.lit("contrat").alias("kind"), F.col("typeContrat").alias("code")),
+    )).alias("u")).select("run_date", "u.kind", "u.code").where(F.col("code").isNotNull())
+    listed = (rome_list.select(F.lit("rome").alias("kind"), "code")
+              .unionByName(naf_list.select(F.lit("naf").alias("kind"), "code"))
+              .unionByName(contract_list.select(F.lit("contrat").alias("kind"), "code"))
+              .where(F.col("code").isNotNull()).distinct())
+    unknown = uses.join(listed, ["kind", "code"], "left_anti")
+    return unknown.groupBy("kind", "code").agg(F.count(F.lit(1)).alias("occurrences"),
+                                              F.countDistinct("run_date").alias("days"))
 
 
 def page_schema_audit(pages: DataFrame) -> DataFrame:
     """Entries of landed FT pages grouped by the sorted list of their
-    top-level keys with a non-null value: count, first and last day."""
+    top-level keys with a non-null value: count, first and last day.
+
+    Entries are read as maps, so every key is seen whatever the declared
+    offer schema; each body is parsed once (an unreadable body gives a null
+    array and no entry)."""
     schema = T.StructType([T.StructField("resultats", T.ArrayType(T.MapType(T.StringType(), T.StringType())))])
-    j = parse_body(F.col("body"), schema)
-    p = (pages.where(F.col("status").isin(FT_OK_STATUSES))
-         .select("page_id", "run_date", j.alias("j"))
-         .where(body_parses(F.col("j"), "resultats")))
-    e = p.select("page_id", "run_date", F.posexplode(F.col("j.resultats")).alias("entry_pos", "m"))
+    arr = F.from_json(F.col("body"), schema).getField("resultats")
+    p = pages.where(F.col("status").isin(FT_OK_STATUSES)).select("page_id", "run_date", arr.alias("arr"))
+    e = p.select("page_id", "run_date", F.posexplode_outer("arr").alias("entry_pos", "m")).where("entry_pos is not null")
     e = e.select("page_id", "entry_pos", "run_date",
                  F.array_sort(F.map_keys(F.map_filter("m", lambda k, v: v.isNotNull()))).alias("keys"))
     e = e.distinct()
