@@ -181,3 +181,20 @@ def fetch_code_list(spark, transport: Transport, list_name: str) -> DataFrame:
     return parsed.select(F.col("list_pos").cast("int"), "r.code", "r.libelle",
                          F.col("r.codePostal").alias("code_postal"),
                          F.col("r.codeDepartement").alias("code_departement"))
+
+
+def fetch_categories(spark, transport: Transport) -> DataFrame:
+    """The AZ category list (``tag``, ``label``), fetched in a task."""
+
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for _ in pdf["x"]:
+                status, _h, body = transport({"source": "az", "list": "categories"})
+                if status != 200:
+                    raise RuntimeError(f"category list: status {status}")
+                yield pd.DataFrame({"body": [body]})
+
+    raw = spark.createDataFrame([(1,)], "x int").mapInPandas(fetch, "body string")
+    parsed = raw.select(F.explode(F.from_json("body", "struct<results: array<struct<tag:string, label:string>>>")
+                                  .getField("results")).alias("c"))
+    return parsed.select("c.tag", "c.label")

@@ -142,6 +142,19 @@ def read_standard_csv(spark: SparkSession, path: str, schema: T.StructType) -> D
     return spark.read.schema(schema).options(header="true", multiLine="true", **AZ_BRONZE_OPTIONS).csv(path)
 
 
+GAZETTEER_CSV = T.StructType([T.StructField(c, T.StringType()) for c in
+                              ["code_commune_insee", "nom_de_la_commune", "code_postal", "libelle_acheminement",
+                               "ligne_5", "coordonnees_gps"]])
+
+
+def read_gazetteer_csv(spark: SparkSession, path: str, schema: T.StructType = GAZETTEER_CSV) -> DataFrame:
+    """The postcode gazetteer as published: semicolon-separated CSV with a
+    header. Postcodes stay text (leading zeros kept); column names are
+    lower-cased to match the landed table."""
+    df = spark.read.schema(schema).options(header="true", sep=";", **_KEEP_SPACES).csv(path)
+    return df.toDF(*[c.lower() for c in df.columns])
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Replace a Parquet table in full."""
     df.write.mode("overwrite").parquet(path)

@@ -93,3 +93,22 @@ def test_code_list_fetch(spark):
                                      "codeDepartement": "01"}, {"code": "2A004", "libelle": "AJACCIO"}])
     rows = fetch.fetch_code_list(spark, transport, "communes").orderBy("list_pos").collect()
     assert [(r["list_pos"], r["code"], r["code_postal"]) for r in rows] == [(0, "01053", "01000"), (1, "2A004", None)]
+
+
+def test_category_list_fetch(spark):
+    def transport(req):
+        return 200, {}, json.dumps({"results": [{"tag": "it", "label": "Emplois Informatique"},
+                                                {"tag": "unknown", "label": "Unknown"}]})
+    assert sorted(tuple(r) for r in fetch.fetch_categories(spark, transport).collect()) == [
+        ("it", "Emplois Informatique"), ("unknown", "Unknown")]
+
+
+def test_gazetteer_csv_keeps_leading_zeros(spark, scratch):
+    import os
+    from offerflow.sources import files
+    path = os.path.join(scratch, "gaz.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("Code_commune_INSEE;Nom_de_la_commune;Code_postal;Libellé_d_acheminement;Ligne_5;coordonnees_gps\n")
+        fh.write("01053;BOURG EN BRESSE;01000;BOURG EN BRESSE;;46.2, 5.2\n")
+    r = files.read_gazetteer_csv(spark, path).first()
+    assert (r["nom_de_la_commune"], r["code_postal"], r["ligne_5"]) == ("BOURG EN BRESSE", "01000", None)
