@@ -475,3 +475,9 @@ def cross_source_offer_match(spark: SparkSession, data_dir: str) -> DataFrame:
     from offerflow.operators import linking
     shared_dir(spark)
     return linking.cross_source_matches(ft_flatten(_ft_pages(spark, data_dir)), az_flatten(_az_pages(spark, data_dir)))
+
+
+def company_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employer names of both sources resolved into employers."""
+    from offerflow.operators import employers
+    return employers.resolve_employers(ft_flatten(_ft_pages(spark, data_dir)), az_flatten(_az_pages(spark, data_dir)))
