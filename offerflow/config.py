@@ -48,14 +48,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder the cluster names for checkpoints (``spark.checkpoint.dir``
     or the context's checkpoint directory). When none is set, as in local
     runs and tests, a fresh local folder is made and registered."""
-    sc = spark.sparkContext
-    d = sc.getCheckpointDir()
-    if not d:
-        d = sc.getConf().get("spark.checkpoint.dir", None)
-        if d:
-            sc.setCheckpointDir(d)
+    d = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a local context (Spark Connect)
+        sc = None
+    if sc is not None:
+        d = sc.getCheckpointDir() or d
     if not d:
         d = tempfile.mkdtemp(prefix="offerflow-")
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(d)
     return d
 
