@@ -34,9 +34,20 @@ def _day_literal(run_date) -> F.Column:
 
 
 def _with_day(df: DataFrame, run_date) -> DataFrame:
+    if run_date is None and "run_date" in df.columns:
+        return df
     return df.withColumn("run_date", _day_literal(run_date))
 
 
+def _days_filter(df: DataFrame, run_date) -> DataFrame:
+    """Rows of one day, of a list of days, or all rows (None)."""
+    if run_date is None:
+        return df
+    if isinstance(run_date, (list, tuple, set)):
+        return df.where(F.col("run_date").isin([_day_literal(d) for d in run_date]))
+    return df.where(F.col("run_date") == _day_literal(run_date))
+
+
 def _overwrite_days(df: DataFrame):
     return (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date"))
 
@@ -54,7 +65,8 @@ FT_BRONZE_OPTIONS = {"sep": ",", "quote": PIPE, "escape": PIPE, "lineSep": "\n",
 def write_ft_bronze(rows: DataFrame, root: str, run_date) -> None:
     """Nine offer columns of one day as header-less, pipe-quoted CSV under
     ``root/run_date=D``, replacing that day's partition."""
-    out = _with_day(rows.select(*schemas.FT_OFFER_COLUMNS), run_date)
+    keep = ["run_date"] if run_date is None else []
+    out = _with_day(rows.select(*keep, *schemas.FT_OFFER_COLUMNS), run_date)
     _overwrite_days(out).options(header="false", **FT_BRONZE_OPTIONS).csv(root)
 
 
@@ -63,23 +75,22 @@ def read_ft_bronze(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     columns; codes with leading zeros and texts such as ``NA`` stay text."""
     schema = T.StructType(list(schemas.FT_BRONZE.fields) + [T.StructField("run_date", T.DateType())])
     df = (spark.read.schema(schema).options(header="false", multiLine="true", **FT_BRONZE_OPTIONS).csv(root))
-    if run_date is not None:
-        df = df.where(F.col("run_date") == _day_literal(run_date))
+    df = _days_filter(df, run_date)
     return _nulls_for_empty(df, schemas.FT_OFFER_COLUMNS)
 
 
 def write_ft_silver(rows: DataFrame, root: str, run_date) -> None:
     """Silver snapshot of one day: CSV with a header, pipe as quote and
     escape character, replacing that day's partition."""
-    out = _with_day(rows.select(*schemas.FT_OFFER_COLUMNS), run_date)
+    keep = ["run_date"] if run_date is None else []
+    out = _with_day(rows.select(*keep, *schemas.FT_OFFER_COLUMNS), run_date)
     _overwrite_days(out).options(header="true", **FT_BRONZE_OPTIONS).csv(root)
 
 
 def read_ft_silver(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     schema = T.StructType(list(schemas.FT_BRONZE.fields) + [T.StructField("run_date", T.DateType())])
     df = spark.read.schema(schema).options(header="true", multiLine="true", **FT_BRONZE_OPTIONS).csv(root)
-    if run_date is not None:
-        df = df.where(F.col("run_date") == _day_literal(run_date))
+    df = _days_filter(df, run_date)
     return _nulls_for_empty(df, schemas.FT_OFFER_COLUMNS)
 
 
@@ -92,7 +103,8 @@ AZ_BRONZE_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "lineSep": "\n", "
 def write_az_bronze(rows: DataFrame, root: str, run_date) -> None:
     """Eleven AZ text fields of one day as standard CSV with one header
     (double quotes doubled inside values), replacing that day's partition."""
-    out = _with_day(rows.select(*schemas.AZ_OFFER_COLUMNS), run_date)
+    keep = ["run_date"] if run_date is None else []
+    out = _with_day(rows.select(*keep, *schemas.AZ_OFFER_COLUMNS), run_date)
     _overwrite_days(out).options(header="true", **AZ_BRONZE_OPTIONS).csv(root)
 
 
@@ -109,8 +121,7 @@ def read_az_bronze(spark: SparkSession, path: str, header: bool = True) -> DataF
 def read_az_bronze_days(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     schema = T.StructType(list(schemas.AZ_BRONZE.fields) + [T.StructField("run_date", T.DateType())])
     df = spark.read.schema(schema).options(header="true", multiLine="true", **AZ_BRONZE_OPTIONS).csv(root)
-    if run_date is not None:
-        df = df.where(F.col("run_date") == _day_literal(run_date))
+    df = _days_filter(df, run_date)
     return _nulls_for_empty(df, schemas.AZ_OFFER_COLUMNS)
 
 
@@ -126,8 +137,7 @@ def write_az_json(rows: DataFrame, root: str, run_date) -> None:
 def read_az_json(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     schema = T.StructType(list(schemas.AZ_BRONZE.fields) + [T.StructField("run_date", T.DateType())])
     df = spark.read.schema(schema).json(root)
-    if run_date is not None:
-        df = df.where(F.col("run_date") == _day_literal(run_date))
+    df = _days_filter(df, run_date)
     return df.select(*schemas.AZ_OFFER_COLUMNS)
 
 

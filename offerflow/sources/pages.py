@@ -43,12 +43,14 @@ def body_parses(parsed: Column, array_field: str) -> Column:
     return parsed.isNotNull() & (parsed.getField(_CORRUPT).isNull() | parsed.getField(array_field).isNotNull())
 
 
-def for_day(pages: DataFrame, run_date: dt.date | str | None) -> DataFrame:
-    """Pages of one collection day (all days when ``run_date`` is None). The
-    predicate is a literal, so it reaches the Parquet scan."""
+def for_day(pages: DataFrame, run_date) -> DataFrame:
+    """Pages of one collection day, of a list of days, or of all days
+    (None). The predicate holds literals, so it reaches the Parquet scan."""
     if run_date is None:
         return pages
-    return pages.where(F.col("run_date") == F.lit(run_date).cast("date"))
+    if isinstance(run_date, (list, tuple, set)):
+        return pages.where(F.col("run_date").isin([F.lit(str(d)).cast("date") for d in run_date]))
+    return pages.where(F.col("run_date") == F.lit(str(run_date)).cast("date"))
 
 
 def parsed_pages(pages: DataFrame, schema: T.StructType, ok_statuses: list[int],
