@@ -320,8 +320,9 @@ def approx_distinct_companies_per_sector(spark: SparkSession, data_dir: str) ->
 
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of the maximum salary per sector, all days."""
-    flat = az_flatten(_az_pages(spark, data_dir))
-    cleaned = az_offers.clean(flat.select("run_date", *schemas.AZ_OFFER_COLUMNS), by=("run_date",))
+    from offerflow.sources.pages import az_entries
+    entries = az_entries(_az_pages(spark, data_dir))
+    cleaned = az_offers.clean(entries.select("run_date", *schemas.AZ_OFFER_COLUMNS), by=("run_date",))
     return approx.salary_quartiles(cleaned)
 
 

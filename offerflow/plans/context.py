@@ -42,7 +42,11 @@ class FTDay:
 
     @cached_property
     def silver(self) -> DataFrame:
-        return ft_offers.silver(self.bronze)
+        # The silver deduplication over all nine columns also removes the
+        # entries of landed page copies, so it reads the entries directly and
+        # saves the separate copy-removal shuffle.
+        entries = P.ft_entries(P.for_day(self.pages, self.run_date))
+        return ft_offers.silver(P.ft_offer_fields(entries))
 
     @cached_property
     def staged(self) -> DataFrame:
@@ -102,7 +106,10 @@ class AZDay:
 
     @cached_property
     def cleaned(self) -> DataFrame:
-        return az_offers.clean(self.bronze)
+        # The first cleaning step deduplicates the eleven fields, which also
+        # removes the entries of landed page copies.
+        entries = P.az_entries(P.for_day(self.pages, self.run_date))
+        return az_offers.clean(P.az_offer_fields(entries))
 
     @cached_property
     def pairs(self) -> DataFrame:
