@@ -30,7 +30,7 @@ class DimensionCheckError(ValueError):
 
 def commune_seeds(spark: SparkSession, seeds=None) -> DataFrame:
     rows = [(c, p, lab, dep, i) for i, (c, p, lab, dep) in enumerate(seeds or schemas.COMMUNE_SEEDS)]
-    return spark.createDataFrame(rows, _SEED_SCHEMA)
+    return schemas.literal_rows(spark, rows, _SEED_SCHEMA)
 
 
 def commune_dimension(commune_list: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -57,6 +57,15 @@ def commune_dimension(commune_list: DataFrame, seeds: DataFrame) -> DataFrame:
     )
 
 
+def commune_codes(commune_list: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The codes of the commune dimension (seed and listed codes, not null),
+    repeats possible: enough for existence tests such as semi and anti
+    joins, without the aggregation that picks each code's row."""
+    return (seeds.select(F.col("code").alias("code_commune"))
+            .unionByName(commune_list.select(F.col("code").alias("code_commune")))
+            .where(F.col("code_commune").isNotNull()))
+
+
 def commune_export(commune_list: DataFrame, seeds: DataFrame, n_seeds: int) -> DataFrame:
     """The seeds followed by every list row, repeats kept, numbered from 0:
     seeds 0..n-1 in seed order, then list rows by ascending ``list_pos``."""
@@ -73,7 +82,8 @@ def metier(rome_list: DataFrame) -> DataFrame:
 
 def secteur(naf_list: DataFrame, spark: SparkSession) -> DataFrame:
     """Industry list plus the sentinel row for offers without a NAF code."""
-    sentinel = spark.createDataFrame([schemas.SECTOR_SENTINEL], "code_naf string, libelle string")
+    sentinel = schemas.literal_rows(spark, [schemas.SECTOR_SENTINEL], T.StructType(
+        [T.StructField("code_naf", T.StringType()), T.StructField("libelle", T.StringType())]))
     return naf_list.select(F.col("code").alias("code_naf"), "libelle").unionByName(sentinel)
 
 

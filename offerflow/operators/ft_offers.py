@@ -82,7 +82,8 @@ def valid_rows(staged: DataFrame) -> DataFrame:
 
 def orphan_communes(valid: DataFrame, communes: DataFrame) -> DataFrame:
     """Distinct non-null commune codes of valid rows that the commune
-    dimension lacks (exact text comparison)."""
+    dimension lacks (exact text comparison). ``communes`` needs only a
+    ``code_commune`` column; repeated codes are harmless."""
     dim = communes.select(F.col("code_commune"))
     return (valid.where(F.col("code_commune").isNotNull())
             .select("code_commune")
@@ -92,7 +93,8 @@ def orphan_communes(valid: DataFrame, communes: DataFrame) -> DataFrame:
 
 def known_commune_rows(valid: DataFrame, communes: DataFrame) -> DataFrame:
     """Valid rows whose commune code is in the dimension; null and unknown
-    codes drop."""
+    codes drop. ``communes`` needs only a ``code_commune`` column; repeated
+    codes are harmless in a semi join."""
     return valid.join(communes.select("code_commune"), "code_commune", "left_semi")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from offerflow import schemas
 from offerflow.functions import place_key, to_int
@@ -21,7 +22,8 @@ def gazetteer_pairs(gazetteer: DataFrame, spark: SparkSession) -> DataFrame:
     large cities by plain name appended without deduplicating again."""
     pairs = gazetteer.select(F.lower("nom_de_la_commune").alias("commune"),
                              F.col("code_postal").cast("string").alias("code_postal")).distinct()
-    cities = spark.createDataFrame(schemas.CITY_POSTCODES, "commune string, code_postal string")
+    cities = schemas.literal_rows(spark, schemas.CITY_POSTCODES, T.StructType(
+        [T.StructField("commune", T.StringType()), T.StructField("code_postal", T.StringType())]))
     return pairs.unionByName(cities)
 
 

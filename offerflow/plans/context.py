@@ -57,6 +57,10 @@ class FTDay:
         return dimensions.commune_dimension(self.table("ft_commune_list"),
                                             dimensions.commune_seeds(self.spark))
 
+    @cached_property
+    def commune_codes(self) -> DataFrame:
+        return dimensions.commune_codes(self.table("ft_commune_list"), dimensions.commune_seeds(self.spark))
+
     @cached_property
     def secteur(self) -> DataFrame:
         return dimensions.secteur(self.table("ft_naf_list"), self.spark)
@@ -75,11 +79,11 @@ class FTDay:
 
     @cached_property
     def orphans(self) -> DataFrame:
-        return ft_offers.orphan_communes(self.valid, self.communes)
+        return ft_offers.orphan_communes(self.valid, self.commune_codes)
 
     @cached_property
     def offre(self) -> DataFrame:
-        return ft_offers.publish_rows(self.staged, self.communes)
+        return ft_offers.publish_rows(self.staged, self.commune_codes)
 
 
 class AZDay:

@@ -161,3 +161,14 @@ DATA_ENGINEERING_ROME_CODES = ["M1811"]
 # Provider cap on the results of one FT search.
 FT_RESULT_CAP = 3150
 FT_PAGE_SIZE = 150
+
+
+def literal_rows(spark, rows: list[tuple], schema: T.StructType):
+    """A small fixed set of rows as a plan of literals, so the planner knows
+    its size (and broadcasts it in joins) instead of treating it as an
+    external dataset of unknown size."""
+    from pyspark.sql import functions as F
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, schema.fields)]) for r in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
