@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerflow import schemas
-from offerflow.operators import approx, az_offers, dimensions, ft_offers, history, indicators, places, reports
+from offerflow.operators import approx, az_offers, dimensions, history, indicators, places, reports
 from offerflow.plans.context import AZDay, FTDay
 from offerflow.sources import tables
 from offerflow.sources.pages import az_flatten, ft_flatten

@@ -111,7 +111,7 @@ def check_unique(dims: dict[str, DataFrame]) -> list[str]:
     """Names of the dimensions (other than communes, whose repeats are
     resolved) that list a key twice. One small aggregation per list."""
     keys = {"metier": "code_rome", "secteur": "code_naf", "type_contrat": "code_contrat"}
-    return [name for name, key in keys.items() if duplicate_keys(dims[name], key).take(1)]
+    return [name for name, key in keys.items() if name in dims and duplicate_keys(dims[name], key).take(1)]
 
 
 def dimensions_long(dims: dict[str, DataFrame]) -> DataFrame:

@@ -167,20 +167,14 @@ def az_entries(pages: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     return flat
 
 
-def quarantine(pages: DataFrame, schema: T.StructType, ok_statuses: list[int],
-               array_field: str, run_date: dt.date | str | None = None) -> DataFrame:
-    """Pages with an OK status whose body does not parse, kept aside with
-    their id and status for inspection."""
-    bad = parsed_pages(for_day(pages, run_date), schema, ok_statuses, array_field).where(~F.col("parses"))
-    return bad.select("page_id", "run_date", "status", "fetched_at").distinct()
-
-
 def ft_quarantine(pages: DataFrame, run_date=None) -> DataFrame:
-    return quarantine(pages, schemas.FT_PAGE_JSON, FT_OK_STATUSES, "resultats", run_date)
+    """FT pages with an OK status whose body does not parse."""
+    return quarantine_of(ft_landed(pages, run_date))
 
 
 def az_quarantine(pages: DataFrame, run_date=None) -> DataFrame:
-    return quarantine(pages, schemas.AZ_PAGE_JSON, AZ_OK_STATUSES, "results", run_date)
+    """AZ pages with an OK status whose body does not parse."""
+    return quarantine_of(az_landed(pages, run_date))
 
 
 def ft_offer_fields(flat: DataFrame) -> DataFrame:

@@ -50,3 +50,19 @@ def test_report_matches_sql(spark, sf001, con, name):
     df = getattr(jobs, name)(spark, sf001)
     sql = getattr(jobs_sql, name.upper() + "_SQL")
     assert_same(df, con, sql, MORE[name])
+
+
+ODD = sorted(set(CASES) | set(MORE))
+
+
+@pytest.mark.parametrize("name", ODD)
+def test_job_matches_sql_on_odd_tables(spark, name):
+    """The same comparisons on a small copy of the tables with nulls,
+    repeated rows and repeated keys, when that copy is present."""
+    import os
+    from tests.conftest import data_root
+    odd = os.path.join(data_root(), "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd table set")
+    ignore = ("id_offre",) if name in ("ft_offer_publish", "keyword_offers") else ()
+    assert_same(getattr(jobs, name)(spark, odd), duck(odd), getattr(jobs_sql, name.upper() + "_SQL"), ignore)
