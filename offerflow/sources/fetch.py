@@ -97,8 +97,9 @@ def ft_fetch_pages(requests: DataFrame, transport: Transport, run_date: dt.date,
                     if status != 206:
                         break
                     total = _content_total(headers.get("Content-Range"))
+                    got = _content_count(headers.get("Content-Range"))
                     start += page_size
-                    if total is not None and start >= total:
+                    if (total is not None and start >= total) or (got is not None and got < page_size):
                         break
             yield _ft_frame(out, run_date)
 
@@ -107,6 +108,15 @@ def ft_fetch_pages(requests: DataFrame, transport: Transport, run_date: dt.date,
     return landed.select(F.monotonically_increasing_id().alias("page_id"), "*")
 
 
+def _content_count(content_range: str | None) -> int | None:
+    """Number of results a page holds, from ``offres a-b/total``."""
+    try:
+        a, b = content_range.split(" ", 1)[1].split("/", 1)[0].split("-")
+        return int(b) - int(a) + 1
+    except (AttributeError, IndexError, ValueError):
+        return None
+
+
 def _content_total(content_range: str | None) -> int | None:
     if not content_range or "/" not in content_range:
         return None

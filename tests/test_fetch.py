@@ -112,3 +112,14 @@ def test_gazetteer_csv_keeps_leading_zeros(spark, scratch):
         fh.write("01053;BOURG EN BRESSE;01000;BOURG EN BRESSE;;46.2, 5.2\n")
     r = files.read_gazetteer_csv(spark, path).first()
     assert (r["nom_de_la_commune"], r["code_postal"], r["ligne_5"]) == ("BOURG EN BRESSE", "01000", None)
+
+
+def test_ft_short_page_ends_the_search(spark):
+    def transport(req):
+        start, end = map(int, req["range"].split("-"))
+        n = 150 if start == 0 else 20  # made-up server that stops early
+        body = json.dumps({"resultats": [{"id": f"S-{start + i}"} for i in range(n)]})
+        return 206, {"Content-Range": f"offres {start}-{start + n - 1}/1000"}, body
+    grid = spark.createDataFrame([("S0001", "CDI")], "rome_code string, contract_code string")
+    landed = fetch.ft_fetch_pages(grid, transport, DAY, partitions=1, pause_s=0)
+    assert landed.count() == 2 and P.ft_flatten(landed).count() == 170
