@@ -38,16 +38,23 @@ AZ_PAGE_COLUMNS = ("page_id long, run_date date, category_tag string, page int,
 
 
 def request_grid(rome_list: DataFrame, contract_list: DataFrame) -> DataFrame:
-    """Every distinct occupation code crossed with every distinct contract
+    """Every distinct occupation code paired with every distinct contract
     code (nulls left out). Splitting searches by contract type keeps each
-    one below the provider's result cap. The contract side is checked to be
-    a short list before it is broadcast."""
+    one below the provider's result cap.
+
+    The contract list is the provider's short list of contract types; its
+    size is checked, then its codes are attached to each occupation as a
+    literal array and exploded, so the grid is built by a narrow projection
+    of the occupation codes rather than by a join."""
     rome = rome_list.select(F.col("code").alias("rome_code")).where("rome_code is not null").distinct()
     contracts = (contract_list.select(F.col("code").alias("contract_code"))
                  .where("contract_code is not null").distinct())
-    if contracts.count() <= MAX_CONTRACT_TYPES:
-        contracts = F.broadcast(contracts)
-    return rome.crossJoin(contracts)
+    codes = [r[0] for r in contracts.limit(MAX_CONTRACT_TYPES + 1).collect()]
+    if len(codes) > MAX_CONTRACT_TYPES:
+        raise ValueError(f"more than {MAX_CONTRACT_TYPES} contract types: not a contract type list")
+    if not codes:
+        return rome.select("rome_code", F.lit(None).cast("string").alias("contract_code")).limit(0)
+    return rome.select("rome_code", F.explode(F.array(*[F.lit(c) for c in sorted(codes)])).alias("contract_code"))
 
 
 def _retrying(transport: Transport, request: dict, max_tries: int, pause_s: float):
