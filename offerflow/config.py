@@ -11,11 +11,14 @@ from pyspark.sql import SparkSession
 # Settings every job relies on. Session time zone is pinned so that
 # timestamps never shift dates; adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed partitions.
+# Landed pages are expensive to parse per byte, so input splits are kept
+# at 64 MB for parallelism.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
