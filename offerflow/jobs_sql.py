@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose result SQL can state.
+"""DuckDB SQL stating, for the jobs where SQL can, what each job returns.
 
 Each constant computes, over the landed tables registered as views under
 their own names, the same result as the job of the same name with its
@@ -302,14 +302,14 @@ gaz_pairs as (
   union all select * from (values {_CITY_VALUES}) t(commune, code_postal)
 ),
 az_keyed as (select *, {place_key_sql('lieu')} as commune from az_clean),
-adzuna_offres as (
+az_offres as (
   select titre, description, secteur, entreprise, try_cast(code_postal as integer) as code_postal,
     type_contrat, salaire_min, salaire_max, date_creation
   from az_keyed k join gaz_pairs g using (commune)
 ),
 sectors as (
   select cast(row_number() over (order by secteur collate fr, secteur) - 1 as integer) as secteur_id, secteur
-  from (select distinct secteur from adzuna_offres)
+  from (select distinct secteur from az_offres)
 )"""
 
 
@@ -328,36 +328,36 @@ select * from (select distinct lower(nom_de_la_commune) as commune, cast(code_po
                from postcode_gazetteer)
 union all select * from (values {_CITY_VALUES}) t(commune, code_postal)"""
 
-AZ_OFFER_PUBLISH_SQL = f"with {AZ_DAY_CTE} select * from adzuna_offres"
+AZ_OFFER_PUBLISH_SQL = f"with {AZ_DAY_CTE} select * from az_offres"
 
 AZ_UNMATCHED_PLACES_SQL = f"""with {AZ_DAY_CTE}
 select commune, count(*) as nombre_offres, min(lieu) as exemple_lieu from az_keyed k
 where not exists (select 1 from gaz_pairs g where g.commune = k.commune)
 group by commune"""
 
-OFFER_COUNT_SQL = f"with {AZ_DAY_CTE} select count(*) as nombre_offres from adzuna_offres"
+OFFER_COUNT_SQL = f"with {AZ_DAY_CTE} select count(*) as nombre_offres from az_offres"
 
 SECTOR_LIST_SQL = f"with {AZ_DAY_CTE} select * from sectors"
 
 OFFERS_BY_SECTOR_ID_SQL = f"""with {AZ_DAY_CTE}
-select * from adzuna_offres where secteur in (select secteur from sectors where secteur_id = 0)"""
+select * from az_offres where secteur in (select secteur from sectors where secteur_id = 0)"""
 
 OFFERS_PER_SECTOR_SQL = f"""with {AZ_DAY_CTE}
 select cast(row_number() over (order by count(*) desc, secteur) as integer) as rank, secteur,
   count(*) as nombre_offres
-from adzuna_offres group by secteur"""
+from az_offres group by secteur"""
 
 MAX_SALARY_PER_SECTOR_SQL = f"""with {AZ_DAY_CTE}
 select cast(row_number() over (order by max(salaire_max) desc nulls first, secteur) as integer) as rank,
   secteur, max(salaire_max) as salaire_max
-from adzuna_offres group by secteur"""
+from az_offres group by secteur"""
 
 SALARY_RANGE_PER_SECTOR_SQL = f"""with {AZ_DAY_CTE}
 select secteur, min(salaire_min) as salaire_min_bas, max(salaire_max) as salaire_max_haut,
   avg(case when salaire_min is not null and salaire_max is not null
       then (salaire_min::double + salaire_max::double) / 2 end) as milieu_moyen,
   count(case when salaire_min is not null and salaire_max is not null then 1 end) as avec_salaire
-from adzuna_offres group by secteur"""
+from az_offres group by secteur"""
 
 
 # ------------------------------------------------------------------ reports
@@ -621,12 +621,12 @@ def _snapshot_parts() -> str:
     for name, q, code, label, value in parts:
         out.append(f"select '{name}' as indicator, rank, {code} as code, {label} as label, "
                    f"{value}::double as value from ({q})")
-    out.append("select 'offer_count', 1, null, null, count(*)::double from adzuna_offres")
+    out.append("select 'offer_count', 1, null, null, count(*)::double from az_offres")
     out.append("select 'sector_list', secteur_id + 1, null, secteur, null from sectors")
     out.append("select 'offers_per_sector', cast(row_number() over (order by count(*) desc, secteur) as integer), "
-               "null, secteur, count(*)::double from adzuna_offres group by secteur")
+               "null, secteur, count(*)::double from az_offres group by secteur")
     out.append("select 'max_salary_per_sector', cast(row_number() over (order by max(salaire_max) desc nulls first, "
-               "secteur) as integer), null, secteur, max(salaire_max)::double from adzuna_offres group by secteur")
+               "secteur) as integer), null, secteur, max(salaire_max)::double from az_offres group by secteur")
     return "\nunion all\n".join(f"({p})" for p in out)
 
 
@@ -650,7 +650,7 @@ union all
 select 'top_cities_for_job', rank, to_json({{'Ville': ville, 'Nombre_Offre': nombre_offres}})::varchar
 from ({_cities("where o.code_rome = 'K2204'")})
 union all
-select 'offer_count', 1, to_json({{'nombres d''offres': count(*)}})::varchar from adzuna_offres"""
+select 'offer_count', 1, to_json({{'nombres d''offres': count(*)}})::varchar from az_offres"""
 
 
 # ------------------------------------------------------------------ streaming

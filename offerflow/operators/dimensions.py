@@ -1,6 +1,6 @@
 """FT dimension tables built from the fetched code lists.
 
-The code lists are the provider's reference lists (occupations, industries,
+The code lists are the provider's own code lists (occupations, industries,
 communes, contract types): their size is set by the provider and does not
 grow with the offer volume.
 """

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL gives the same rows as the SQL."""
+"""Every job that has DuckDB SQL of its result gives the same rows as the SQL."""
 
 from __future__ import annotations
 
