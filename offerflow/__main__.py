@@ -22,6 +22,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job, then print or write its result."""
     ap = argparse.ArgumentParser(prog="offerflow", description=__doc__.splitlines()[0])
     ap.add_argument("job", choices=job_names())
     ap.add_argument("data_dir")
@@ -41,7 +42,6 @@ def main(argv: list[str] | None = None) -> None:
         getattr(w.option("header", "true") if args.format == "csv" else w, args.format)(args.out)
     else:
         df.show(50, truncate=80)
-    spark.stop()
 
 
 if __name__ == "__main__":
