@@ -17,7 +17,7 @@ from offerflow import schemas
 from offerflow.operators import approx, az_offers, dimensions, history, indicators, places, reports
 from offerflow.plans.context import AZDay, FTDay
 from offerflow.sources import tables
-from offerflow.sources.pages import az_flatten, ft_flatten
+from offerflow.sources.pages import az_entries, az_flatten, ft_entries, ft_flatten
 
 Day = dt.date | str | None
 
@@ -160,7 +160,7 @@ def az_offer_clean(spark: SparkSession, data_dir: str, run_date: Day = None) ->
 
 def az_place_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place key of every distinct AZ location over all days."""
-    return places.place_keys(az_flatten(tables.az_search_pages(spark, data_dir)))
+    return places.place_keys(az_entries(tables.az_search_pages(spark, data_dir)))
 
 
 def gazetteer_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,10 +282,15 @@ def late_page_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_offer_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source and day, distinct offers seen and first seen."""
-    return reports.daily_offer_trend(ft_flatten(_ft_pages(spark, data_dir)), az_flatten(_az_pages(spark, data_dir)))
+    return reports.daily_offer_trend(ft_entries(_ft_pages(spark, data_dir)), az_entries(_az_pages(spark, data_dir)))
 
 
 # ------------------------------------------------------------ history
+#
+# Jobs whose result does not change when a landed page is counted twice
+# (minima, maxima, arg-max, distinct values, links between equal texts) read
+# the entries without removing landed copies, which saves a shuffle of every
+# entry.
 
 FT_HISTORY_FIELDS = list(schemas.FT_OFFER_COLUMNS)
 AZ_HISTORY_FIELDS = ["title", "company", "location", "category", "description", "created", "contract_type"]
@@ -293,29 +298,29 @@ AZ_HISTORY_FIELDS = ["title", "company", "location", "category", "description",
 
 def ft_offer_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """FT offer history keyed by offer id over all days."""
-    return history.offer_history(ft_flatten(_ft_pages(spark, data_dir)), FT_HISTORY_FIELDS)
+    return history.offer_history(ft_entries(_ft_pages(spark, data_dir)), FT_HISTORY_FIELDS)
 
 
 def az_offer_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """AZ offer history keyed by offer id over all days."""
-    return history.offer_history(az_flatten(_az_pages(spark, data_dir)), AZ_HISTORY_FIELDS)
+    return history.offer_history(az_entries(_az_pages(spark, data_dir)), AZ_HISTORY_FIELDS)
 
 
 def ft_offer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every FT offer with its validity period."""
-    return history.offer_versions(ft_flatten(_ft_pages(spark, data_dir)), FT_HISTORY_FIELDS)
+    return history.offer_versions(ft_entries(_ft_pages(spark, data_dir)), FT_HISTORY_FIELDS)
 
 
 # ------------------------------------------------------------ approximate
 
 def approx_daily_distinct_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct FT offers per collection day (within 2%)."""
-    return approx.daily_distinct_offers(ft_flatten(_ft_pages(spark, data_dir)))
+    return approx.daily_distinct_offers(ft_entries(_ft_pages(spark, data_dir)))
 
 
 def approx_distinct_companies_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct employers per AZ category label (within 5%)."""
-    return approx.distinct_companies_per_category(az_flatten(_az_pages(spark, data_dir)))
+    return approx.distinct_companies_per_category(az_entries(_az_pages(spark, data_dir)))
 
 
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -467,7 +472,7 @@ def az_repost_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     from offerflow.config import shared_dir
     from offerflow.operators import linking
     shared_dir(spark)
-    return linking.repost_clusters(az_flatten(_az_pages(spark, data_dir)))
+    return linking.repost_clusters(az_entries(_az_pages(spark, data_dir)))
 
 
 def cross_source_offer_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -475,7 +480,7 @@ def cross_source_offer_match(spark: SparkSession, data_dir: str) -> DataFrame:
     from offerflow.config import shared_dir
     from offerflow.operators import linking
     shared_dir(spark)
-    return linking.cross_source_matches(ft_flatten(_ft_pages(spark, data_dir)), az_flatten(_az_pages(spark, data_dir)))
+    return linking.cross_source_matches(ft_entries(_ft_pages(spark, data_dir)), az_entries(_az_pages(spark, data_dir)))
 
 
 def company_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
