@@ -429,11 +429,23 @@ def _stream_root(spark: SparkSession, name: str, out_root: str | None) -> str:
     return out_root or run_folder(spark, name)
 
 
+def _page_stream(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """Stream of a landed page table: its folder when the table is a
+    folder of files, else the table's file among the data folder's files."""
+    import os
+    from offerflow.streaming import ingest
+    name = f"{source}_search_pages.parquet"
+    table = f"{data_dir.rstrip('/')}/{name}"
+    if os.path.isdir(table):
+        return ingest.page_stream(spark, table, source)
+    return ingest.page_stream(spark, data_dir, source, glob=name)
+
+
 def ft_page_stream_ingest(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """FT pages ingested as a stream into bronze, each entry once."""
     from offerflow.streaming import ingest
     root = _stream_root(spark, "ft_page_stream_ingest", out_root)
-    s = ingest.page_stream(spark, data_dir, "ft", glob="ft_search_pages.parquet")
+    s = _page_stream(spark, data_dir, "ft")
     ingest.run_until_idle(ingest.ingest_pages(s, "ft", f"{root}/bronze", f"{root}/quarantine", f"{root}/_checkpoints"))
     return ingest.read_bronze(spark, f"{root}/bronze", "ft")
 
@@ -442,7 +454,7 @@ def az_page_stream_ingest(spark: SparkSession, data_dir: str, out_root: str | No
     """AZ pages ingested as a stream into bronze, each entry once."""
     from offerflow.streaming import ingest
     root = _stream_root(spark, "az_page_stream_ingest", out_root)
-    s = ingest.page_stream(spark, data_dir, "az", glob="az_search_pages.parquet")
+    s = _page_stream(spark, data_dir, "az")
     ingest.run_until_idle(ingest.ingest_pages(s, "az", f"{root}/bronze", f"{root}/quarantine", f"{root}/_checkpoints"))
     return ingest.read_bronze(spark, f"{root}/bronze", "az")
 
@@ -451,7 +463,7 @@ def stream_offers_per_category(spark: SparkSession, data_dir: str, out_root: str
     """Running distinct AZ offers per day and category label, from a stream."""
     from offerflow.streaming import ingest
     root = _stream_root(spark, "stream_offers_per_category", out_root)
-    s = ingest.page_stream(spark, data_dir, "az", glob="az_search_pages.parquet")
+    s = _page_stream(spark, data_dir, "az")
     ingest.run_until_idle(ingest.offers_per_category(s, f"{root}/updates", f"{root}/_checkpoint"))
     return ingest.read_offers_per_category(spark, f"{root}/updates")
 
@@ -460,7 +472,7 @@ def stream_first_sightings(spark: SparkSession, data_dir: str, out_root: str | N
     """Each AZ offer once, from its first sighting, from a stream."""
     from offerflow.streaming import ingest
     root = _stream_root(spark, "stream_first_sightings", out_root)
-    s = ingest.page_stream(spark, data_dir, "az", glob="az_search_pages.parquet")
+    s = _page_stream(spark, data_dir, "az")
     ingest.run_until_idle(ingest.first_sightings(s, f"{root}/updates", f"{root}/_checkpoint"))
     return ingest.read_first_sightings(spark, f"{root}/updates")
 
