@@ -74,14 +74,17 @@ def _retrying(transport: Transport, request: dict, max_tries: int, pause_s: floa
 
 def ft_fetch_pages(requests: DataFrame, transport: Transport, run_date: dt.date,
                    partitions: int = 8, max_tries: int = 3, pause_s: float = 0.05,
-                   page_size: int = schemas.FT_PAGE_SIZE, cap: int = schemas.FT_RESULT_CAP) -> DataFrame:
+                   page_size: int = schemas.FT_PAGE_SIZE, cap: int = schemas.FT_RESULT_CAP,
+                   request_pause_s: float = 0.0) -> DataFrame:
     """Land FT search pages for a grid of (rome_code, contract_code).
 
     Each search asks ranges of ``page_size`` (0-149, 150-299, ...). It stops
     on 204 (no result), on 200 (last page), on a page shorter than
     ``page_size``, when the next range would pass the provider's cap, or
     when a page keeps failing after retries. 429 and 5xx are retried; every
-    attempt is landed as a row."""
+    attempt is landed as a row. ``partitions`` bounds the number of
+    concurrent callers and ``request_pause_s`` spaces each caller's
+    requests, which together cap the request rate."""
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -101,6 +104,8 @@ def ft_fetch_pages(requests: DataFrame, transport: Transport, run_date: dt.date,
                                     "body": body})
                         last = (status, headers)
                     status, headers = last
+                    if request_pause_s:
+                        time.sleep(request_pause_s)
                     if status != 206:
                         break
                     total = _content_total(headers.get("Content-Range"))
