@@ -71,3 +71,19 @@ def test_dedup_is_idempotent(spark, sf001):
     silver = jobs.ft_bronze_clean(spark, sf001)
     again = ft_offers.silver(silver)
     assert again.count() == silver.distinct().count()
+
+
+def test_day_partitioned_landing_prunes_and_matches(spark, sf001, scratch):
+    """Pages landed in run_date partitions give the same results, and the
+    day filter prunes partitions instead of reading every file."""
+    import os
+    data = os.path.join(scratch, "landed")
+    os.makedirs(data)
+    for name in ("ft_rome_list", "ft_naf_list", "ft_commune_list", "ft_contract_list"):
+        os.symlink(os.path.join(sf001, f"{name}.parquet"), os.path.join(data, f"{name}.parquet"))
+    pages = spark.read.parquet(os.path.join(sf001, "ft_search_pages.parquet"))
+    pages.write.partitionBy("run_date").parquet(os.path.join(data, "ft_search_pages.parquet"))
+    got = jobs.top_cities(spark, data)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in jobs.top_cities(spark, sf001).collect())
+    plan = jobs.ft_page_flatten(spark, data)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(run_date" in plan
