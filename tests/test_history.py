@@ -39,3 +39,17 @@ def test_versions_start_on_change(spark):
            for r in history.offer_versions(df, ["intitule"]).orderBy("offer_id", "version").collect()]
     assert out == [("A", 1, "2026-03-01", "2026-03-03", "x"), ("A", 2, "2026-03-03", "2026-03-04", "y"),
                    ("A", 3, "2026-03-04", "None", "x"), ("B", 1, "2026-03-01", "None", None)]
+
+
+def test_stored_upserts_are_idempotent_and_order_free(spark, sf001, scratch):
+    import os
+    flat = P.ft_flatten(tables.ft_search_pages(spark, sf001)).cache()
+    days = sorted(r[0] for r in flat.select("run_date").distinct().collect())[:6]
+    fields = jobs.FT_HISTORY_FIELDS
+    part = flat.where(F.col("run_date").isin(days))
+    want = _sorted(history.offer_history(part, fields))
+    for name, order in (("fwd", days), ("rev", list(reversed(days)) + days[:2])):
+        path = os.path.join(scratch, name)
+        for d in order:
+            out = history.merge_day_into(spark, path, flat.where(F.col("run_date") == d), fields)
+        assert _sorted(out) == want
