@@ -53,3 +53,27 @@ def test_stored_upserts_are_idempotent_and_order_free(spark, sf001, scratch):
         for d in order:
             out = history.merge_day_into(spark, path, flat.where(F.col("run_date") == d), fields)
         assert _sorted(out) == want
+
+
+def test_version_merges_by_day_equal_one_pass(spark, sf001):
+    flat = P.ft_flatten(tables.ft_search_pages(spark, sf001)).cache()
+    days = sorted(r[0] for r in flat.select("run_date").distinct().collect())
+    fields = jobs.FT_HISTORY_FIELDS
+    state = None
+    for d in days + days[-2:]:  # the last two days merged again
+        state = history.merge_versions_day(state, flat.where(F.col("run_date") == d), fields).checkpoint()
+    assert _sorted(history.versions_table(state, fields)) == _sorted(history.offer_versions(flat, fields))
+
+
+def test_version_merge_closes_the_open_version(spark):
+    rows = [("A", "2026-03-01", 1, 0, "x"), ("A", "2026-03-02", 2, 0, "x"), ("A", "2026-03-03", 3, 0, "y"),
+            ("A", "2026-03-03", 4, 0, "x")]
+    df = spark.createDataFrame(rows, "offer_id string, d string, page_id long, entry_pos int, intitule string")
+    df = df.select("offer_id", F.col("d").cast("date").alias("run_date"), F.col("d").cast("timestamp").alias("fetched_at"),
+                   "page_id", "entry_pos", "intitule")
+    state = None
+    for d in ["2026-03-01", "2026-03-02", "2026-03-03"]:
+        state = history.merge_versions_day(state, df.where(F.col("run_date") == F.lit(d).cast("date")), ["intitule"])
+    out = [(r["version"], str(r["valid_from"]), str(r["valid_to"]), r["intitule"])
+           for r in history.versions_table(state, ["intitule"]).orderBy("version").collect()]
+    assert out == [(1, "2026-03-01", "2026-03-03", "x"), (2, "2026-03-03", "2026-03-03", "y"), (3, "2026-03-03", "None", "x")]
