@@ -9,20 +9,25 @@ sector id, date range) can be overridden by callers.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerflow import schemas
-from offerflow.operators import approx, az_offers, dimensions, history, indicators, places, reports
+from offerflow.config import run_folder, shared_dir
+from offerflow.operators import (approx, az_offers, dimensions, employers, history, indicators, linking, places,
+                                 reports)
+from offerflow.plans import daily, snapshot
 from offerflow.plans.context import AZDay, FTDay
-from offerflow.sources import tables
+from offerflow.sources import files, tables
+from offerflow.sources.fetch import request_grid
 from offerflow.sources.pages import az_entries, az_flatten, ft_entries, ft_flatten
+from offerflow.streaming import ingest
 
 Day = dt.date | str | None
 
-# Occupation used when a job for one occupation is run without one: the
-# largest occupation of the FT feed.
+# Occupation used when a job for one occupation is run without one.
 DEFAULT_ROME_CODE = "K2204"
 
 
@@ -64,8 +69,6 @@ def commune_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def commune_csv_export(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Seeds followed by every fetched commune row, numbered, repeats kept,
     written as standard CSV with a header; returns the rows read back."""
-    from offerflow.config import run_folder
-    from offerflow.plans import daily
     return daily.export_communes(spark, data_dir, out_root or run_folder(spark, "commune_csv_export"))
 
 
@@ -73,15 +76,12 @@ def dimension_refresh(spark: SparkSession, data_dir: str, out_root: str | None =
     """The four FT dimensions rebuilt, checked for key uniqueness, written as
     tables and CSV exports; returned as one (dimension, code, ...) result,
     empty when a code list repeats a key."""
-    from offerflow.config import run_folder
-    from offerflow.plans import daily
     return daily.refresh_dimensions(spark, data_dir, out_root or run_folder(spark, "dimension_refresh"))
 
 
 def ft_request_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occupation code crossed with every contract type: the FT search
     plan. The contract list is the provider's short fixed list."""
-    from offerflow.sources.fetch import request_grid
     return request_grid(tables.read_table(spark, data_dir, "ft_rome_list"),
                         tables.read_table(spark, data_dir, "ft_contract_list"))
 
@@ -325,7 +325,6 @@ def approx_distinct_companies_per_sector(spark: SparkSession, data_dir: str) ->
 
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of the maximum salary per sector, all days."""
-    from offerflow.sources.pages import az_entries
     entries = az_entries(_az_pages(spark, data_dir))
     cleaned = az_offers.clean(entries.select("run_date", *schemas.AZ_OFFER_COLUMNS), by=("run_date",))
     return approx.salary_quartiles(cleaned)
@@ -348,16 +347,12 @@ def ft_daily_load(spark: SparkSession, data_dir: str, run_date: Day = None, out_
     """The FT daily job end to end for one day; returns the offer table.
     Outputs go under ``out_root`` (a new folder in the shared folder when
     not given)."""
-    from offerflow.config import run_folder
-    from offerflow.plans import daily
     return daily.ft_daily_load(spark, data_dir, out_root or run_folder(spark, "ft_daily_load"), run_date, strict)
 
 
 def az_daily_load(spark: SparkSession, data_dir: str, run_date: Day = None,
                   out_root: str | None = None) -> DataFrame:
     """The AZ daily job end to end for one day; returns the AZ offer table."""
-    from offerflow.config import run_folder
-    from offerflow.plans import daily
     return daily.az_daily_load(spark, data_dir, out_root or run_folder(spark, "az_daily_load"), run_date)
 
 
@@ -365,8 +360,6 @@ def ft_backfill(spark: SparkSession, data_dir: str, first: Day = None, last: Day
                 out_root: str | None = None) -> DataFrame:
     """FT bronze and silver for every day of a range (default: every landed
     day), resumable; the offer table ends as the last day's."""
-    from offerflow.config import run_folder
-    from offerflow.plans import daily
     pages = _ft_pages(spark, data_dir)
     a, b = _span(pages)
     return daily.ft_backfill(spark, data_dir, out_root or run_folder(spark, "ft_backfill"), first or a, last or b)
@@ -376,8 +369,6 @@ def az_backfill(spark: SparkSession, data_dir: str, first: Day = None, last: Day
                 out_root: str | None = None) -> DataFrame:
     """AZ bronze for every day of a range (default: every landed day),
     resumable; the AZ offer table ends as the last day's."""
-    from offerflow.config import run_folder
-    from offerflow.plans import daily
     pages = _az_pages(spark, data_dir)
     a, b = _span(pages)
     return daily.az_backfill(spark, data_dir, out_root or run_folder(spark, "az_backfill"), first or a, last or b)
@@ -386,8 +377,6 @@ def az_backfill(spark: SparkSession, data_dir: str, first: Day = None, last: Day
 def ft_bronze_scan(spark: SparkSession, data_dir: str, run_date: Day = None, out_root: str | None = None) -> DataFrame:
     """A day's FT bronze written as header-less pipe-quoted CSV and read
     back with the declared schema: every row, every value unchanged."""
-    from offerflow.config import run_folder
-    from offerflow.sources import files
     d = FTDay(spark, data_dir, run_date)
     root = (out_root or run_folder(spark, "ft_bronze_scan")) + "/ft_bronze"
     files.write_ft_bronze(d.bronze, root, d.run_date)
@@ -397,8 +386,6 @@ def ft_bronze_scan(spark: SparkSession, data_dir: str, run_date: Day = None, out
 def az_json_dump(spark: SparkSession, data_dir: str, run_date: Day = None, out_root: str | None = None) -> DataFrame:
     """A day's flat AZ offers dumped as JSON Lines with nulls written out;
     returns the dump read back with the eleven-field schema."""
-    from offerflow.config import run_folder
-    from offerflow.sources import files
     d = AZDay(spark, data_dir, run_date)
     root = (out_root or run_folder(spark, "az_json_dump")) + "/az_json"
     files.write_az_json(d.bronze, root, d.run_date)
@@ -408,15 +395,12 @@ def az_json_dump(spark: SparkSession, data_dir: str, run_date: Day = None, out_r
 def indicator_snapshot(spark: SparkSession, data_dir: str, run_date: Day = None,
                        out_root: str | None = None) -> DataFrame:
     """The day's indicator set of both sources, kept as dated history."""
-    from offerflow.config import run_folder
-    from offerflow.plans import snapshot
     return snapshot.indicator_snapshot(spark, data_dir, out_root or run_folder(spark, "indicator_snapshot"), run_date)
 
 
 def indicator_records(spark: SparkSession, data_dir: str, run_date: Day = None,
                       code_rome: str = DEFAULT_ROME_CODE) -> DataFrame:
     """Indicator rows shaped as the JSON records of the public endpoints."""
-    from offerflow.plans import snapshot
     if run_date is None:
         run_date = snapshot.common_day(spark, data_dir)
     return snapshot.indicator_records(FTDay(spark, data_dir, run_date), AZDay(spark, data_dir, run_date), code_rome)
@@ -425,15 +409,12 @@ def indicator_records(spark: SparkSession, data_dir: str, run_date: Day = None,
 # ------------------------------------------------------------ streaming
 
 def _stream_root(spark: SparkSession, name: str, out_root: str | None) -> str:
-    from offerflow.config import run_folder
     return out_root or run_folder(spark, name)
 
 
 def _page_stream(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """Stream of a landed page table: its folder when the table is a
     folder of files, else the table's file among the data folder's files."""
-    import os
-    from offerflow.streaming import ingest
     name = f"{source}_search_pages.parquet"
     table = f"{data_dir.rstrip('/')}/{name}"
     if os.path.isdir(table):
@@ -443,7 +424,6 @@ def _page_stream(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
 
 def ft_page_stream_ingest(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """FT pages ingested as a stream into bronze, each entry once."""
-    from offerflow.streaming import ingest
     root = _stream_root(spark, "ft_page_stream_ingest", out_root)
     s = _page_stream(spark, data_dir, "ft")
     ingest.run_until_idle(ingest.ingest_pages(s, "ft", f"{root}/bronze", f"{root}/quarantine", f"{root}/_checkpoints"))
@@ -452,7 +432,6 @@ def ft_page_stream_ingest(spark: SparkSession, data_dir: str, out_root: str | No
 
 def az_page_stream_ingest(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """AZ pages ingested as a stream into bronze, each entry once."""
-    from offerflow.streaming import ingest
     root = _stream_root(spark, "az_page_stream_ingest", out_root)
     s = _page_stream(spark, data_dir, "az")
     ingest.run_until_idle(ingest.ingest_pages(s, "az", f"{root}/bronze", f"{root}/quarantine", f"{root}/_checkpoints"))
@@ -461,7 +440,6 @@ def az_page_stream_ingest(spark: SparkSession, data_dir: str, out_root: str | No
 
 def stream_offers_per_category(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Running distinct AZ offers per day and category label, from a stream."""
-    from offerflow.streaming import ingest
     root = _stream_root(spark, "stream_offers_per_category", out_root)
     s = _page_stream(spark, data_dir, "az")
     ingest.run_until_idle(ingest.offers_per_category(s, f"{root}/updates", f"{root}/_checkpoint"))
@@ -470,7 +448,6 @@ def stream_offers_per_category(spark: SparkSession, data_dir: str, out_root: str
 
 def stream_first_sightings(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Each AZ offer once, from its first sighting, from a stream."""
-    from offerflow.streaming import ingest
     root = _stream_root(spark, "stream_first_sightings", out_root)
     s = _page_stream(spark, data_dir, "az")
     ingest.run_until_idle(ingest.first_sightings(s, f"{root}/updates", f"{root}/_checkpoint"))
@@ -481,21 +458,16 @@ def stream_first_sightings(spark: SparkSession, data_dir: str, out_root: str | N
 
 def az_repost_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """AZ offer ids grouped into clusters of the same job posted again."""
-    from offerflow.config import shared_dir
-    from offerflow.operators import linking
     shared_dir(spark)
     return linking.repost_clusters(az_entries(_az_pages(spark, data_dir)))
 
 
 def cross_source_offer_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """FT and AZ offers that advertise the same job, grouped."""
-    from offerflow.config import shared_dir
-    from offerflow.operators import linking
     shared_dir(spark)
     return linking.cross_source_matches(ft_entries(_ft_pages(spark, data_dir)), az_entries(_az_pages(spark, data_dir)))
 
 
 def company_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employer names of both sources resolved into employers."""
-    from offerflow.operators import employers
     return employers.resolve_employers(ft_flatten(_ft_pages(spark, data_dir)), az_flatten(_az_pages(spark, data_dir)))
