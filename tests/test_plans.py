@@ -85,3 +85,13 @@ def test_commune_export_round_trip(spark, sf001, scratch):
     want = _sorted(dimensions.commune_export(tables.read_table(spark, sf001, "ft_commune_list"),
                                              dimensions.commune_seeds(spark), 10))
     assert got == want
+
+
+def test_daily_loads_write_their_side_outputs(spark, sf001, scratch):
+    jobs.ft_daily_load(spark, sf001, out_root=scratch).collect()
+    jobs.az_daily_load(spark, sf001, out_root=scratch).collect()
+    for name in ("ft_bronze", "ft_silver", "ft_quarantine", "ft_searches", "ft_rejects", "ft_orphans", "offre",
+                 "az_bronze", "az_quarantine", "az_failed", "az_offres"):
+        assert os.path.isdir(os.path.join(scratch, name)), name
+    orphans = spark.read.parquet(os.path.join(scratch, "ft_orphans")).drop("run_date")
+    assert sorted(r[0] for r in orphans.collect()) == sorted(r[0] for r in jobs.orphan_communes(spark, sf001).collect())
