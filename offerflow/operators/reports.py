@@ -47,11 +47,27 @@ def ft_page_facts(pages: DataFrame) -> DataFrame:
     return facts.distinct()
 
 
-def ft_search_outcome(pages: DataFrame) -> DataFrame:
+def ft_page_facts_from_landed(pages: DataFrame, landed: DataFrame) -> DataFrame:
+    """The page facts of ``ft_page_facts`` taken from already exploded OK
+    pages (``landed``, carrying the search columns) plus the other pages,
+    which need no parsing: the bodies are not parsed a second time."""
+    total = F.substring_index(F.col("content_range"), "/", -1).try_cast("bigint")
+    ok = landed.groupBy("page_id", "run_date", "rome_code", "contract_code", "range_start", "status",
+                        "content_range", "parses").agg(
+        F.coalesce(F.max("entry_pos") + 1, F.lit(0)).alias("n_entries"))
+    ok = ok.select("page_id", "run_date", "rome_code", "contract_code", "range_start", "status", "parses",
+                   F.col("n_entries").cast("int").alias("n_entries"), total.alias("total"))
+    other = pages.where(~F.col("status").isin(FT_OK_STATUSES)).select(
+        "page_id", "run_date", "rome_code", "contract_code", "range_start", "status",
+        F.lit(False).alias("parses"), F.lit(0).alias("n_entries"), total.alias("total")).distinct()
+    return ok.unionByName(other)
+
+
+def ft_search_outcome(pages: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Every landed FT search (day, occupation, contract) classified as
     failed, capped, empty or complete, with attempts, parsed pages, entries
-    and the announced total."""
-    f = ft_page_facts(pages)
+    and the announced total. ``facts`` reuses page facts already derived."""
+    f = facts if facts is not None else ft_page_facts(pages)
     st, rs = F.col("status"), F.col("range_start")
     ok_parsed = st.isin(FT_OK_STATUSES) & F.col("parses")
     cap = schemas.FT_RESULT_CAP

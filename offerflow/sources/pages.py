@@ -62,7 +62,8 @@ def parsed_pages(pages: DataFrame, schema: T.StructType, ok_statuses: list[int],
             .withColumn("parses", body_parses(F.col("j"), array_field)))
 
 
-def _landed(pages: DataFrame, schema: T.StructType, ok_statuses: list[int], array_field: str) -> DataFrame:
+def _landed(pages: DataFrame, schema: T.StructType, ok_statuses: list[int], array_field: str,
+            keep: tuple[str, ...] = ()) -> DataFrame:
     """OK pages exploded into entries, each body parsed exactly once.
 
     One row per entry, plus one row with a null ``entry_pos`` for a page
@@ -73,9 +74,9 @@ def _landed(pages: DataFrame, schema: T.StructType, ok_statuses: list[int], arra
     that projection (which would parse the body a second time)."""
     j = parse_body(F.col("body"), schema)
     p = (pages.where(F.col("status").isin(ok_statuses))
-         .select("run_date", "page_id", "fetched_at", "status", j.getField(array_field).alias("arr"),
+         .select("run_date", "page_id", "fetched_at", "status", *keep, j.getField(array_field).alias("arr"),
                  body_parses(j, array_field).alias("parses")))
-    return p.select("run_date", "page_id", "fetched_at", "status", "parses",
+    return p.select("run_date", "page_id", "fetched_at", "status", *keep, "parses",
                     F.posexplode_outer("arr").alias("entry_pos", "o"))
 
 
@@ -94,9 +95,13 @@ def quarantine_of(landed: DataFrame) -> DataFrame:
     return landed.where(~F.col("parses")).select("page_id", "run_date", "status", "fetched_at").distinct()
 
 
-def ft_landed(pages: DataFrame, run_date=None) -> DataFrame:
-    """FT OK pages of a day, exploded, with their parse status."""
-    return _landed(for_day(pages, run_date), schemas.FT_PAGE_JSON, FT_OK_STATUSES, "resultats")
+FT_SEARCH_COLUMNS = ("rome_code", "contract_code", "range_start", "content_range")
+
+
+def ft_landed(pages: DataFrame, run_date=None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """FT OK pages of a day, exploded, with their parse status (and the
+    page columns in ``keep``)."""
+    return _landed(for_day(pages, run_date), schemas.FT_PAGE_JSON, FT_OK_STATUSES, "resultats", keep)
 
 
 def az_landed(pages: DataFrame, run_date=None) -> DataFrame:
