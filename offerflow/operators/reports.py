@@ -105,11 +105,25 @@ def az_page_facts(pages: DataFrame) -> DataFrame:
     return facts.distinct()
 
 
-def az_search_outcome(pages: DataFrame) -> DataFrame:
+def az_page_facts_from_landed(pages: DataFrame, landed: DataFrame) -> DataFrame:
+    """The page facts of ``az_page_facts`` from already exploded OK pages
+    (``landed``, carrying the search columns and the body's ``count``) plus
+    the other pages, which need no parsing."""
+    ok = landed.groupBy("page_id", "run_date", "category_tag", "page", "status", "parses").agg(
+        F.coalesce(F.max("entry_pos") + 1, F.lit(0)).cast("int").alias("n_entries"),
+        F.max(F.col("body_count").try_cast("double").cast("bigint")).alias("total"))
+    other = pages.where(~F.col("status").isin(AZ_OK_STATUSES)).select(
+        "page_id", "run_date", "category_tag", "page", "status", F.lit(False).alias("parses"),
+        F.lit(0).alias("n_entries"), F.lit(None).cast("bigint").alias("total")).distinct()
+    return ok.unionByName(other)
+
+
+def az_search_outcome(pages: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Every landed AZ category search of a day: attempts, failures, pages
     with and without results, entries, announced count, and whether some
-    page never came back parsed."""
-    f = az_page_facts(pages)
+    page never came back parsed. ``facts`` reuses page facts already
+    derived."""
+    f = facts if facts is not None else az_page_facts(pages)
     good = (F.col("status") == 200) & F.col("parses")
     per_page = f.groupBy("run_date", "category_tag", "page").agg(
         F.count(F.lit(1)).alias("attempts"),

@@ -63,7 +63,7 @@ def parsed_pages(pages: DataFrame, schema: T.StructType, ok_statuses: list[int],
 
 
 def _landed(pages: DataFrame, schema: T.StructType, ok_statuses: list[int], array_field: str,
-            keep: tuple[str, ...] = ()) -> DataFrame:
+            keep: tuple[str, ...] = (), body_fields: tuple[str, ...] = ()) -> DataFrame:
     """OK pages exploded into entries, each body parsed exactly once.
 
     One row per entry, plus one row with a null ``entry_pos`` for a page
@@ -73,11 +73,12 @@ def _landed(pages: DataFrame, schema: T.StructType, ok_statuses: list[int], arra
     explode keeps the optimizer from inferring a filter on the array below
     that projection (which would parse the body a second time)."""
     j = parse_body(F.col("body"), schema)
+    extra = [j.getField(f).alias(f"body_{f}") for f in body_fields]
     p = (pages.where(F.col("status").isin(ok_statuses))
          .select("run_date", "page_id", "fetched_at", "status", *keep, j.getField(array_field).alias("arr"),
-                 body_parses(j, array_field).alias("parses")))
+                 body_parses(j, array_field).alias("parses"), *extra))
     return p.select("run_date", "page_id", "fetched_at", "status", *keep, "parses",
-                    F.posexplode_outer("arr").alias("entry_pos", "o"))
+                    *[f"body_{f}" for f in body_fields], F.posexplode_outer("arr").alias("entry_pos", "o"))
 
 
 def _entries(pages: DataFrame, schema: T.StructType, ok_statuses: list[int],
@@ -104,9 +105,14 @@ def ft_landed(pages: DataFrame, run_date=None, keep: tuple[str, ...] = ()) -> Da
     return _landed(for_day(pages, run_date), schemas.FT_PAGE_JSON, FT_OK_STATUSES, "resultats", keep)
 
 
-def az_landed(pages: DataFrame, run_date=None) -> DataFrame:
-    """AZ OK pages of a day, exploded, with their parse status."""
-    return _landed(for_day(pages, run_date), schemas.AZ_PAGE_JSON, AZ_OK_STATUSES, "results")
+AZ_SEARCH_COLUMNS = ("category_tag", "page")
+
+
+def az_landed(pages: DataFrame, run_date=None, keep: tuple[str, ...] = (),
+              body_fields: tuple[str, ...] = ()) -> DataFrame:
+    """AZ OK pages of a day, exploded, with their parse status (and the page
+    columns in ``keep`` and body fields in ``body_fields``)."""
+    return _landed(for_day(pages, run_date), schemas.AZ_PAGE_JSON, AZ_OK_STATUSES, "results", keep, body_fields)
 
 
 def ft_flatten(pages: DataFrame, run_date: dt.date | str | None = None) -> DataFrame:
