@@ -43,14 +43,36 @@ class Forest:
     #: Minima that sets must share to be in one region of a tree.
     depth: int = 6
 
-    @property
-    def most_different(self) -> int:
+    #: Sketch bits for members of regions with several groups.
+    fine_bits: int = 2048
+
+    def most_different(self, bits: int) -> int:
         """Differing sketch bits up to which a pair is worth comparing: over
         five standard deviations beyond those of a pair just similar enough."""
-        bits, p = self.trees * self.depth, (1 - self.percent / 100) / 2
+        p = (1 - self.percent / 100) / 2
         return int(bits * p + 5.5 * sqrt(bits * p * (1 - p)))
 
 
+def sketches(minima: np.ndarray) -> np.ndarray:
+    """One bit of every minimum, packed into 64-bit numbers."""
+    bits = np.packbits((minima >> np.uint32(7) & np.uint32(1)).astype(np.uint8), axis=1)
+    return np.pad(bits, ((0, 0), (0, -bits.shape[1] % 8))).view(np.int64)
+
+
+def fine_sketches(docs: DataFrame, forest: Forest) -> DataFrame:
+    """A long sketch of each text: id and `fine`."""
+    hasher = MinHasher(forest.fine_bits)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, data, offsets in text_slices(batch.column(1)):
+                fine = sketches(np.stack([hasher.signature(x) for x in shingle_sets(data, offsets, forest.words)]))
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(end - row + 1, dtype=np.int32) * fine.shape[1]), pa.array(fine.ravel()))
+                yield pa.RecordBatch.from_arrays([batch.column(0)[row:end], lists], ["id", "fine"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "id long, fine array<long>")
+
+
 def signatures(docs: DataFrame, forest: Forest) -> DataFrame:
     """Per row: doc_id, n_shingles, set_key (equal for equal sets), a sketch of
     one bit per minimum, and a label per tree. Texts without words have no
@@ -64,9 +86,7 @@ def signatures(docs: DataFrame, forest: Forest) -> DataFrame:
         # Deeper levels borrow the next tree's minima.
         deeper = np.roll(by_tree, 1, axis=1)[:, :, :3].astype(np.uint64) >> np.uint64(24)
         order = deeper[:, :, 0] << np.uint64(16) | deeper[:, :, 1] << np.uint64(8) | deeper[:, :, 2]
-        bits = np.packbits((minima >> np.uint32(7) & np.uint32(1)).astype(np.uint8), axis=1)
-        bits = np.pad(bits, ((0, 0), (0, -bits.shape[1] % 8)))
-        return (region << np.uint64(_ORDER_BITS) | order).view(np.int64), bits.view(np.int64)
+        return (region << np.uint64(_ORDER_BITS) | order).view(np.int64), sketches(minima)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,22 +152,32 @@ def confirmed(pairs: DataFrame, docs: DataFrame, forest: Forest) -> DataFrame:
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = materialize(docs.select("doc_id", "text").join(broadcast_if_small(ids), "doc_id", "left_semi"))
-    with_texts = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+    texts = materialize(with_texts(docs, materialize(ids)))
+    both = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
                   .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
-    return with_texts.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
-def different_bits(x: Column, y: Column, forest: Forest) -> Column:
-    """How many bits of two sets' sketches differ."""
-    longs = -(-forest.trees * forest.depth // 64)
-    return reduce(add, (F.bit_count(x["sketch"][k].bitwiseXOR(y["sketch"][k])) for k in range(longs)))
+def different_bits(x: Column, y: Column, bits: int) -> Column:
+    """How many bits of two sketches differ."""
+    return reduce(add, (F.bit_count(x[k].bitwiseXOR(y[k])) for k in range(-(-bits // 64))))
 
 
 def comparable(x: Column, y: Column, forest: Forest) -> Column:
     """Whether sizes and sketches leave it possible that two sets are similar enough."""
+    bits = forest.trees * forest.depth
     in_size = 100 * F.least(x["n_shingles"], y["n_shingles"]) >= forest.percent * F.greatest(x["n_shingles"], y["n_shingles"])
-    return in_size & (different_bits(x, y, forest) <= forest.most_different)
+    return in_size & (different_bits(x["sketch"], y["sketch"], bits) <= forest.most_different(bits))
+
+
+def with_texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id and text of the documents in `ids` (doc_id, distinct)."""
+    return docs.select("doc_id", "text").join(broadcast_if_small(ids), "doc_id", "left_semi")
+
+
+def in_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """`members` with the group that each belongs to so far."""
+    return members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("group", F.coalesce("label", "id")).drop("label")
 
 
 def near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -171,21 +201,36 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     pairs = (pairs.join(facts.select(F.col("id").alias("a"), F.col("facts").alias("x")), "a")
              .join(facts.select(F.col("id").alias("b"), F.col("facts").alias("y")), "b")
              .where(comparable(F.col("x"), F.col("y"), forest))
-             .select("a", "b", different_bits(F.col("x"), F.col("y"), forest).alias("different")))
+             .select("a", "b", different_bits(F.col("x")["sketch"], F.col("y")["sketch"], forest.trees * forest.depth).alias("different")))
     closest = materialize(pairs.groupBy("b").agg(F.min_by("a", F.struct("different", "a")).alias("a")).select("a", "b"))
     links = materialize(confirmed(closest, docs, forest))
-    groups = connected_components(links)
+
+    # Edited copies are often closer to their original than to each other, so
+    # each region's best linked member is next compared with all outside its group.
+    members = materialize(regions.select("tree", "region", F.explode(F.array("id", "first")).alias("id")).distinct().join(facts, "id"))
+    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("degree"))
+    grouped = in_groups(members, connected_components(links))
+    hubs = (grouped.join(degree, "id").groupBy("tree", "region")
+            .agg(F.max_by(F.struct("id", "group", "facts"), F.struct("degree", -F.col("id"))).alias("hub")))
+    p, q = grouped.alias("p"), hubs.alias("q")
+    to_hubs = (p.join(q, ["tree", "region"]).where((F.col("group") != F.col("hub.group")) & comparable(F.col("facts"), F.col("hub.facts"), forest))
+               .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct().join(closest, ["a", "b"], "left_anti"))
+    to_hubs = materialize(to_hubs)
+    links = materialize(links.unionByName(confirmed(to_hubs, docs, forest)))
 
     # Members of one region in different groups are the candidates that are left.
-    members = regions.select("tree", "region", F.explode(F.array("id", "first")).alias("id")).distinct()
-    members = (members.join(groups.withColumnRenamed("node", "id"), "id", "left").join(facts, "id")
-               .select("tree", "region", "id", F.coalesce("label", "id").alias("group"), "facts"))
-    mixed = members.groupBy("tree", "region").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    members = materialize(members.join(mixed.select("tree", "region"), ["tree", "region"], "left_semi"))
-    x, y = members.alias("p"), members.alias("q")
-    left = (x.join(y, (F.col("p.tree") == F.col("q.tree")) & (F.col("p.region") == F.col("q.region")) & (F.col("p.id") < F.col("q.id"))
-                   & (F.col("p.group") != F.col("q.group")) & comparable(F.col("p.facts"), F.col("q.facts"), forest))
-            .select(F.col("p.id").alias("a"), F.col("q.id").alias("b")).distinct().join(closest, ["a", "b"], "left_anti"))
+    # Crowded regions would hold many that are nearly similar enough; long
+    # sketches tell these apart before texts are compared.
+    grouped = in_groups(members, connected_components(links))
+    mixed = grouped.groupBy("tree", "region").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    grouped = materialize(grouped.join(mixed.select("tree", "region"), ["tree", "region"], "left_semi"))
+    fine = materialize(fine_sketches(with_texts(docs, materialize(grouped.select(F.col("id").alias("doc_id")).distinct())), forest))
+    grouped = grouped.join(fine, "id")
+    p, q = grouped.alias("p"), grouped.alias("q")
+    left = (p.join(q, (F.col("p.tree") == F.col("q.tree")) & (F.col("p.region") == F.col("q.region")) & (F.col("p.id") < F.col("q.id"))
+                   & (F.col("p.group") != F.col("q.group")) & comparable(F.col("p.facts"), F.col("q.facts"), forest)
+                   & (different_bits(F.col("p.fine"), F.col("q.fine"), forest.fine_bits) <= forest.most_different(forest.fine_bits)))
+            .select(F.col("p.id").alias("a"), F.col("q.id").alias("b")).distinct().join(closest.unionByName(to_hubs), ["a", "b"], "left_anti"))
     links = links.unionByName(confirmed(materialize(left), docs, forest))
     groups = connected_components(links).withColumnRenamed("node", "id")
 
