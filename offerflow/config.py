@@ -59,6 +59,8 @@ def shared_dir(spark: SparkSession) -> str:
     if sc is not None:
         d = sc.getCheckpointDir() or d
     if not d:
+        if not spark.conf.get("spark.master", "local").startswith("local") or spark.conf.get("spark.master", "").startswith("local-cluster"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         d = tempfile.mkdtemp(prefix="offerflow-")
     if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(d)

@@ -9,7 +9,6 @@ sector id, date range) can be overridden by callers.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -237,7 +236,7 @@ def ft_refetch_plan(spark: SparkSession, data_dir: str, run_date: Day = None) ->
     """FT searches of a day to fetch again (missing or failed)."""
     pages = _ft_pages(spark, data_dir)
     if run_date is None:
-        run_date = tables.latest_collection_day(pages, [200, 206])
+        run_date = pages.agg(F.max("run_date")).first()[0]
     day = pages.where(F.col("run_date") == F.lit(run_date).cast("date"))
     return reports.ft_refetch_plan(ft_request_grid(spark, data_dir), reports.ft_search_outcome(day))
 
@@ -246,7 +245,7 @@ def az_refetch_plan(spark: SparkSession, data_dir: str, run_date: Day = None) ->
     """AZ category pages of a day to fetch again (missing or failed)."""
     pages = _az_pages(spark, data_dir)
     if run_date is None:
-        run_date = tables.latest_collection_day(pages, [200])
+        run_date = pages.agg(F.max("run_date")).first()[0]
     day = pages.where(F.col("run_date") == F.lit(run_date).cast("date"))
     return reports.az_refetch_plan(tables.read_table(spark, data_dir, "az_category_list"), day)
 
@@ -417,7 +416,8 @@ def _page_stream(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     folder of files, else the table's file among the data folder's files."""
     name = f"{source}_search_pages.parquet"
     table = f"{data_dir.rstrip('/')}/{name}"
-    if os.path.isdir(table):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
         return ingest.page_stream(spark, table, source)
     return ingest.page_stream(spark, data_dir, source, glob=name)
 

@@ -37,7 +37,8 @@ def resolve_employers(ft_flat_all: DataFrame, az_flat_all: DataFrame) -> DataFra
              .unionByName(az_flat_all.select(F.lit("az").alias("source"), "company"))
              .where(F.col("company").isNotNull()))
     per_name = names.groupBy("source", "company").agg(F.count(F.lit(1)).alias("offers"))
-    keyed = per_name.withColumn("employer_key", employer_key(F.col("company"))).where(F.col("employer_key") != "")
+    key = employer_key(F.col("company"))
+    keyed = per_name.withColumn("employer_key", F.when(key == "", F.col("company")).otherwise(key))
     spelling = keyed.groupBy("employer_key", "company").agg(F.sum("offers").alias("n"))
     best = spelling.groupBy("employer_key").agg(
         F.min_by("company", F.struct((-F.col("n")).alias("neg"), F.col("company"))).alias("employer_name"),

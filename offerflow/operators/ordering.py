@@ -13,11 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerflow.config import shared_dir
+
 
 def dense_row_number(df: DataFrame, order: list[Column], name: str, start: int = 0) -> DataFrame:
     """Adds ``name``: the 0-based (plus ``start``) position of each row in
     ``order``. Ties get distinct, arbitrary positions."""
-    tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    shared_dir(df.sparkSession)
+    # Offsets and rows must come from one copy: sorting again may cut the partitions elsewhere.
+    tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     tagged = tagged.withColumn("_part", F.shiftright(F.col("_mid"), 33))
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = sizes.select(

@@ -14,7 +14,9 @@ is the only I/O; it holds the credentials. Tests pass a fake one.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
+from itertools import count
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -25,10 +27,6 @@ from offerflow import schemas
 
 Transport = Callable[[dict], tuple[int, dict, "str | None"]]
 
-# Largest contract list broadcast for the request grid: the provider's list
-# has about a dozen types, so anything beyond this is not a contract list.
-MAX_CONTRACT_TYPES = 1000
-
 FT_PAGE_COLUMNS = ("page_id long, run_date date, rome_code string, contract_code string, "
                    "range_start int, range_end int, attempt int, status int, content_range string, "
                    "fetched_at timestamp, body string")
@@ -40,33 +38,32 @@ AZ_PAGE_COLUMNS = ("page_id long, run_date date, category_tag string, page int,
 def request_grid(rome_list: DataFrame, contract_list: DataFrame) -> DataFrame:
     """Every distinct occupation code paired with every distinct contract
     code (nulls left out). Splitting searches by contract type keeps each
-    one below the provider's result cap.
-
-    The contract list is the provider's short list of contract types; its
-    size is checked, then its codes are attached to each occupation as a
-    literal array and exploded, so the grid is built by a narrow projection
-    of the occupation codes rather than by a join."""
+    one below the provider's result cap."""
     rome = rome_list.select(F.col("code").alias("rome_code")).where("rome_code is not null").distinct()
-    contracts = (contract_list.select(F.col("code").alias("contract_code"))
-                 .where("contract_code is not null").distinct())
-    codes = [r[0] for r in contracts.limit(MAX_CONTRACT_TYPES + 1).collect()]
-    if len(codes) > MAX_CONTRACT_TYPES:
-        raise ValueError(f"more than {MAX_CONTRACT_TYPES} contract types: not a contract type list")
-    if not codes:
-        return rome.select("rome_code", F.lit(None).cast("string").alias("contract_code")).limit(0)
-    return rome.select("rome_code", F.explode(F.array(*[F.lit(c) for c in sorted(codes)])).alias("contract_code"))
-
-
-def _retrying(transport: Transport, request: dict, max_tries: int, pause_s: float):
-    """Calls ``transport`` until a non-retryable status or ``max_tries``;
-    yields every attempt as (attempt, status, headers, body)."""
+    contracts = contract_list.select(F.col("code").alias("contract_code")).where("contract_code is not null").distinct()
+    return rome.crossJoin(contracts)
+
+
+def new_page_ids(run_number: int | None) -> F.Column:
+    """Page ids that no other run gives: the run's number, then the row's
+    place in the run. Without a number the current minute is the run's; runs
+    that start within the same minute need numbers of their own."""
+    run = int(time.time() // 60) if run_number is None else run_number
+    place = F.monotonically_increasing_id()
+    return (F.lit(run).cast("long") * 2**36 + F.shiftright(place, 33) * 2**24 + place.bitwiseAND(F.lit(2**33 - 1))).alias("page_id")
+
+
+def _retrying(transport: Transport, request: dict, max_tries: int, pause_s: float,
+              readable: Callable[[str | None], bool] = lambda body: True):
+    """Calls ``transport`` until a non-retryable status with a readable body,
+    or ``max_tries``; yields every attempt as (attempt, status, headers, body)."""
     for attempt in range(1, max_tries + 1):
         try:
             status, headers, body = transport(request)
         except Exception as exc:  # network failure counts as a failed attempt
             status, headers, body = 599, {}, repr(exc)
         yield attempt, status, headers, body
-        if status not in (429, 500, 502, 503, 504, 599):
+        if status not in (429, 500, 502, 503, 504, 599) and (status != 200 or readable(body)):
             return
         if pause_s:
             time.sleep(pause_s * attempt)
@@ -75,7 +72,7 @@ def _retrying(transport: Transport, request: dict, max_tries: int, pause_s: floa
 def ft_fetch_pages(requests: DataFrame, transport: Transport, run_date: dt.date,
                    partitions: int = 8, max_tries: int = 3, pause_s: float = 0.05,
                    page_size: int = schemas.FT_PAGE_SIZE, cap: int = schemas.FT_RESULT_CAP,
-                   request_pause_s: float = 0.0) -> DataFrame:
+                   request_pause_s: float = 0.0, run_number: int | None = None) -> DataFrame:
     """Land FT search pages for a grid of (rome_code, contract_code).
 
     Each search asks ranges of ``page_size`` (0-149, 150-299, ...). It stops
@@ -88,8 +85,8 @@ def ft_fetch_pages(requests: DataFrame, transport: Transport, run_date: dt.date,
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for rome, contract in zip(pdf["rome_code"], pdf["contract_code"]):
+                out = []
                 start = 0
                 while start < cap:
                     end = min(start + page_size, cap) - 1
@@ -113,11 +110,11 @@ def ft_fetch_pages(requests: DataFrame, transport: Transport, run_date: dt.date,
                     start += page_size
                     if (total is not None and start >= total) or (got is not None and got < page_size):
                         break
-            yield _ft_frame(out, run_date)
+                yield _ft_frame(out, run_date)
 
     req = requests.select("rome_code", "contract_code").repartition(partitions)
     landed = req.mapInPandas(fetch, FT_PAGE_COLUMNS.replace("page_id long, run_date date, ", "run_date date, "))
-    return landed.select(F.monotonically_increasing_id().alias("page_id"), "*")
+    return landed.select(new_page_ids(run_number), "*")
 
 
 def _content_count(content_range: str | None) -> int | None:
@@ -146,41 +143,39 @@ def _ft_frame(rows: list[dict], run_date: dt.date) -> pd.DataFrame:
     return df[cols]
 
 
+def _az_results(body: str | None) -> list | None:
+    """The offers of a page, or None if it cannot be read."""
+    try:
+        return json.loads(body).get("results") or []
+    except (TypeError, ValueError, AttributeError):
+        return None
+
+
 def az_fetch_pages(categories: DataFrame, transport: Transport, run_date: dt.date,
-                   partitions: int = 8, max_pages: int = 100, max_tries: int = 11,
-                   pause_s: float = 0.05) -> DataFrame:
+                   partitions: int = 8, max_tries: int = 11, pause_s: float = 0.05,
+                   run_number: int | None = None) -> DataFrame:
     """Land AZ search pages for each category tag: pages 1.. of 50 offers,
-    each retried up to ``max_tries`` times. A category stops at an empty
-    page, at ``max_pages``, or when a page keeps failing; other categories
-    are unaffected. Every attempt is landed as a row."""
-    import json
+    each retried up to ``max_tries`` times while it fails or cannot be read.
+    A category stops at an empty page or when a page keeps failing; other
+    categories are unaffected. Every attempt is landed as a row."""
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for tag in pdf["tag"]:
-                for page in range(1, max_pages + 1):
+                for page in count(1):
                     req = {"source": "az", "category": tag, "page": page}
-                    last_status, last_body = None, None
-                    for attempt, status, _h, body in _retrying(transport, req, max_tries, pause_s):
-                        out.append({"category_tag": tag, "page": page, "attempt": attempt, "status": status,
-                                    "fetched_at": pd.Timestamp.now(tz="UTC").tz_localize(None), "body": body})
-                        last_status, last_body = status, body
-                    if last_status != 200:
-                        break
-                    try:
-                        results = json.loads(last_body).get("results") or []
-                    except (ValueError, AttributeError):
-                        results = []
-                    if not results:
+                    tries = [(tag, page, attempt, status, pd.Timestamp.now(tz="UTC").tz_localize(None), body)
+                             for attempt, status, _h, body in _retrying(
+                                 transport, req, max_tries, pause_s, lambda body: _az_results(body) is not None)]
+                    df = pd.DataFrame(tries, columns=["category_tag", "page", "attempt", "status", "fetched_at", "body"])
+                    df.insert(0, "run_date", run_date)
+                    yield df
+                    if tries[-1][3] != 200 or not _az_results(tries[-1][5]):
                         break
-            df = pd.DataFrame(out, columns=["category_tag", "page", "attempt", "status", "fetched_at", "body"])
-            df.insert(0, "run_date", run_date)
-            yield df
 
     req = categories.select("tag").where("tag is not null").distinct().repartition(partitions)
     landed = req.mapInPandas(fetch, AZ_PAGE_COLUMNS.replace("page_id long, ", ""))
-    return landed.select(F.monotonically_increasing_id().alias("page_id"), "*")
+    return landed.select(new_page_ids(run_number), "*")
 
 
 def fetch_code_list(spark, transport: Transport, list_name: str) -> DataFrame:

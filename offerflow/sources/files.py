@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,8 +48,12 @@ def _days_filter(df: DataFrame, run_date) -> DataFrame:
     return df.where(F.col("run_date") == _day_literal(run_date))
 
 
-def _overwrite_days(df: DataFrame):
-    return (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date"))
+def _overwrite_days(df: DataFrame, root: str, run_date) -> tuple[DataFrameWriter, str]:
+    """Writer and path that replace the days of ``df``. A single day's folder is
+    replaced even if the day has no rows now, so a rerun leaves no old ones."""
+    if run_date is None:
+        return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date"), root
+    return df.drop("run_date").write.mode("overwrite").option("partitionOverwriteMode", "static"), f"{root}/run_date={run_date}"
 
 
 def _nulls_for_empty(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -67,7 +71,8 @@ def write_ft_bronze(rows: DataFrame, root: str, run_date) -> None:
     ``root/run_date=D``, replacing that day's partition."""
     keep = ["run_date"] if run_date is None else []
     out = _with_day(rows.select(*keep, *schemas.FT_OFFER_COLUMNS), run_date)
-    _overwrite_days(out).options(header="false", **FT_BRONZE_OPTIONS).csv(root)
+    writer, path = _overwrite_days(out, root, run_date)
+    writer.options(header="false", **FT_BRONZE_OPTIONS).csv(path)
 
 
 def read_ft_bronze(spark: SparkSession, root: str, run_date=None) -> DataFrame:
@@ -84,7 +89,8 @@ def write_ft_silver(rows: DataFrame, root: str, run_date) -> None:
     escape character, replacing that day's partition."""
     keep = ["run_date"] if run_date is None else []
     out = _with_day(rows.select(*keep, *schemas.FT_OFFER_COLUMNS), run_date)
-    _overwrite_days(out).options(header="true", **FT_BRONZE_OPTIONS).csv(root)
+    writer, path = _overwrite_days(out, root, run_date)
+    writer.options(header="true", **FT_BRONZE_OPTIONS).csv(path)
 
 
 def read_ft_silver(spark: SparkSession, root: str, run_date=None) -> DataFrame:
@@ -105,7 +111,8 @@ def write_az_bronze(rows: DataFrame, root: str, run_date) -> None:
     (double quotes doubled inside values), replacing that day's partition."""
     keep = ["run_date"] if run_date is None else []
     out = _with_day(rows.select(*keep, *schemas.AZ_OFFER_COLUMNS), run_date)
-    _overwrite_days(out).options(header="true", **AZ_BRONZE_OPTIONS).csv(root)
+    writer, path = _overwrite_days(out, root, run_date)
+    writer.options(header="true", **AZ_BRONZE_OPTIONS).csv(path)
 
 
 def read_az_bronze(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
@@ -131,7 +138,8 @@ def write_az_json(rows: DataFrame, root: str, run_date) -> None:
     """Eleven AZ text fields of one day as JSON Lines, every key present and
     nulls written as null, replacing that day's partition."""
     out = _with_day(rows.select(*schemas.AZ_OFFER_COLUMNS), run_date)
-    _overwrite_days(out).option("ignoreNullFields", "false").json(root)
+    writer, path = _overwrite_days(out, root, run_date)
+    writer.option("ignoreNullFields", "false").json(path)
 
 
 def read_az_json(spark: SparkSession, root: str, run_date=None) -> DataFrame:
@@ -172,7 +180,8 @@ def replace_table(df: DataFrame, path: str) -> None:
 
 def write_day_table(df: DataFrame, root: str, run_date) -> None:
     """Replace one day's partition of a Parquet table partitioned by day."""
-    _overwrite_days(_with_day(df, run_date)).parquet(root)
+    writer, path = _overwrite_days(_with_day(df, run_date), root, run_date)
+    writer.parquet(path)
 
 
 def days_in(df: DataFrame, first: dt.date, last: dt.date) -> list[dt.date]:

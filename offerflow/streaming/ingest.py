@@ -87,9 +87,9 @@ def offers_per_category(stream: DataFrame, updates_path: str, checkpoint: str) -
     """Running number of distinct offer ids per (run_date, category label);
     late pages count toward their own day, redelivered pages change
     nothing (the deduplication state holds each (day, label, id) once)."""
-    e = P.az_entries(stream).where(F.col("offer_id").isNotNull()).select("run_date", "category", "offer_id")
+    e = P.az_entries(stream).select("run_date", "category", "offer_id")
     counts = e.dropDuplicates(["run_date", "category", "offer_id"]).groupBy("run_date", "category").agg(
-        F.count(F.lit(1)).alias("offers"))
+        F.count("offer_id").alias("offers"))
     return _start_updates(counts, updates_path, checkpoint)
 
 
