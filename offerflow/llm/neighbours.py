@@ -53,7 +53,7 @@ def assign(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def matrix(column: pa.Array) -> np.ndarray:
     """Vectors of equal length as rows in double precision."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
+    return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1 if len(column) else 0)
 
 
 def walk(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted: int) -> list[tuple[int, int]]:

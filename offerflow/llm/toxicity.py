@@ -30,7 +30,7 @@ class Settings:
     sample: int = 4_000
     #: Hash values of n-grams, as a power of two.
     bits: int = 20
-    #: Standard errors by which an n-gram's ratio must differ from none.
+    #: Standard errors by which an n-gram's shares of toxic and other texts must differ.
     evidence: float = 5.0
     penalty: float = 1.0
 
@@ -74,12 +74,14 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, settings: Settings) -> Model
     counts = [np.bincount(np.concatenate([x for x, label in zip(rows, labels, strict=True) if label == side] or [np.zeros(0, np.int64)]), minlength=size) + 0.5 for side in (0, 1)]
     totals = [float((labels == side).sum()) + 1 for side in (0, 1)]
     ratio = np.log(counts[1] / totals[1]) - np.log(counts[0] / totals[0])
-    ratio[np.abs(ratio) < settings.evidence * np.sqrt(1 / counts[0] + 1 / counts[1])] = 0
+    share = (counts[0] + counts[1]) / sum(totals)
+    error = np.sqrt(share * np.maximum(1 - share, 1e-9) * (1 / totals[0] + 1 / totals[1]))
+    ratio[np.abs(counts[1] / totals[1] - counts[0] / totals[0]) < settings.evidence * error] = 0
     chosen = np.flatnonzero(ratio)
     place = np.full(size, -1)
     place[chosen] = np.arange(len(chosen))
     kept = [place[x][place[x] >= 0] for x in rows]
-    ends = np.cumsum([len(x) for x in kept])
+    ends = np.cumsum(np.array([len(x) for x in kept], np.int64))
     columns = np.concatenate([*kept, np.zeros(0, np.int64)]).astype(np.int64)
     lines = np.repeat(np.arange(len(rows)), np.diff(np.append(0, ends)))
     values = ratio[chosen][columns]
