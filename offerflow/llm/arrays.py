@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text worked on at once inside a task. A single longer text is one slice.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -63,7 +63,7 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of byte spans, equal for equal bytes wherever they stand."""
     if len(_powers[0]) < len(data) + 1:
-        size = 2 * len(data) + 1
+        size = len(data) + len(data) // 8 + 1
         for side, base in enumerate((_BASE, _INVERSE)):
             powers = np.full(size, base, np.uint64)
             powers[0] = 1

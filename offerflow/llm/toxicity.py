@@ -68,25 +68,15 @@ def present(data: np.ndarray, offsets: np.ndarray, settings: Settings, wanted: n
     return keys >> settings.bits, keys & (1 << settings.bits) - 1
 
 
-def fit(rows: list[np.ndarray], labels: np.ndarray, settings: Settings) -> Model:
-    """`rows`: the n-gram values present in each labelled text."""
-    size = 1 << settings.bits
-    counts = [np.bincount(np.concatenate([x for x, label in zip(rows, labels, strict=True) if label == side] or [np.zeros(0, np.int64)]), minlength=size) + 0.5 for side in (0, 1)]
-    totals = [float((labels == side).sum()) + 1 for side in (0, 1)]
+def count_ratios(counts: np.ndarray, totals: np.ndarray, settings: Settings) -> np.ndarray:
+    """Log-count ratio of every hash value, 0 where the evidence is weak.
+    `counts` holds the texts of each kind (other, toxic) with the value."""
+    counts, totals = counts + 0.5, totals + 1.0
     ratio = np.log(counts[1] / totals[1]) - np.log(counts[0] / totals[0])
-    share = (counts[0] + counts[1]) / sum(totals)
-    error = np.sqrt(share * np.maximum(1 - share, 1e-9) * (1 / totals[0] + 1 / totals[1]))
+    share = counts.sum(axis=0) / totals.sum()
+    error = np.sqrt(share * np.maximum(1 - share, 1e-9) * (1 / totals).sum())
     ratio[np.abs(counts[1] / totals[1] - counts[0] / totals[0]) < settings.evidence * error] = 0
-    chosen = np.flatnonzero(ratio)
-    place = np.full(size, -1)
-    place[chosen] = np.arange(len(chosen))
-    kept = [place[x][place[x] >= 0] for x in rows]
-    ends = np.cumsum(np.array([len(x) for x in kept], np.int64))
-    columns = np.concatenate([*kept, np.zeros(0, np.int64)]).astype(np.int64)
-    lines = np.repeat(np.arange(len(rows)), np.diff(np.append(0, ends)))
-    values = ratio[chosen][columns]
-    weights, bias = logistic(lines, columns, values, labels, len(chosen), settings.penalty)
-    return Model(chosen, weights * ratio[chosen], bias, settings)
+    return ratio
 
 
 def logistic(lines: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, size: int, penalty: float) -> tuple[np.ndarray, float]:
@@ -120,11 +110,20 @@ def train(labelled: DataFrame, settings: Settings = Settings()) -> Model:
     """Fit on `labelled` (doc_id, text, toxic 0 or 1), which `training_rows`
     bounds. Without texts of both kinds every text gets their common share."""
     table = labelled.select("text", "toxic").toArrow()
-    rows: list[np.ndarray] = []
-    for row, end, data, offsets in text_slices(table.column(0).combine_chunks()):
+    texts, labels = table.column(0).combine_chunks(), table.column(1).to_numpy().astype(np.int64)
+    size = 1 << settings.bits
+    counts = np.zeros((2, size))
+    for row, _, data, offsets in text_slices(texts):
         line, value = present(data, offsets, settings)
-        rows += np.split(value.astype(np.int32), np.searchsorted(line, np.arange(1, end - row)))
-    return fit(rows, table.column(1).to_numpy().astype(float), settings)
+        for kind in (0, 1):
+            counts[kind] += np.bincount(value[labels[row + line] == kind], minlength=size)
+    ratio = count_ratios(counts, np.bincount(labels, minlength=2)[:2], settings)
+    chosen = np.flatnonzero(ratio)
+    # A second pass keeps only the chosen n-grams, so memory does not grow with the texts.
+    found = [(row + line, value) for row, _, data, offsets in text_slices(texts) for line, value in [present(data, offsets, settings, ratio != 0)]]
+    lines, values = (np.concatenate([np.zeros(0, np.int64), *parts]) for parts in (zip(*found, strict=True) if found else ((), ())))
+    weights, bias = logistic(lines, np.searchsorted(chosen, values), ratio[values], labels, len(chosen), settings.penalty)
+    return Model(chosen, weights * ratio[chosen], bias, settings)
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
