@@ -43,7 +43,7 @@ class Forest:
     #: Minima that sets must share to be in one region of a tree.
     depth: int = 6
 
-    #: Sketch bits for members of regions with several groups.
+    #: Bits of each long sketch for members of regions with several groups; a multiple of 64.
     fine_bits: int = 2048
 
     def most_different(self, bits: int) -> int:
@@ -59,18 +59,28 @@ def sketches(minima: np.ndarray) -> np.ndarray:
     return np.pad(bits, ((0, 0), (0, -bits.shape[1] % 8))).view(np.int64)
 
 
+def parities(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """A bit per hash value that tells whether an odd number of shingles has it.
+    Two sets differ in at least as many shingles as these bits differ."""
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def fine_sketches(docs: DataFrame, forest: Forest) -> DataFrame:
-    """A long sketch of each text: id and `fine`."""
+    """Long sketches of each text: id, `fine` of its minima and `odd` of the
+    parities of its shingles. The latter are exact for all but long texts."""
     hasher = MinHasher(forest.fine_bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in text_slices(batch.column(1)):
-                fine = sketches(np.stack([hasher.signature(x) for x in shingle_sets(data, offsets, forest.words)]))
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(end - row + 1, dtype=np.int32) * fine.shape[1]), pa.array(fine.ravel()))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[row:end], lists], ["id", "fine"])
+                sets = shingle_sets(data, offsets, forest.words)
+                both = np.stack([hasher.signature(x) for x in sets]), np.stack([parities(x, forest.fine_bits) for x in sets])
+                lists = [pa.ListArray.from_arrays(pa.array(np.arange(end - row + 1, dtype=np.int32) * x.shape[1]), pa.array(x.ravel()))
+                         for x in (sketches(both[0]), both[1])]
+                yield pa.RecordBatch.from_arrays([batch.column(0)[row:end], *lists], ["id", "fine", "odd"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "id long, fine array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "id long, fine array<long>, odd array<long>")
 
 
 def signatures(docs: DataFrame, forest: Forest) -> DataFrame:
@@ -170,6 +180,15 @@ def comparable(x: Column, y: Column, forest: Forest) -> Column:
     return in_size & (different_bits(x["sketch"], y["sketch"], bits) <= forest.most_different(bits))
 
 
+def finely_comparable(x: str, y: str, forest: Forest) -> Column:
+    """The same by the long sketches of the rows `x` and `y`. Sets of m and n
+    shingles are similar enough only if they differ in at most
+    (m + n) * (100 - percent) / (100 + percent) of them."""
+    sizes = F.col(f"{x}.facts.n_shingles") + F.col(f"{y}.facts.n_shingles")
+    odd, fine = (different_bits(F.col(f"{x}.{name}"), F.col(f"{y}.{name}"), forest.fine_bits) for name in ("odd", "fine"))
+    return (odd * (100 + forest.percent) <= sizes * (100 - forest.percent)) & (fine <= forest.most_different(forest.fine_bits))
+
+
 def with_texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """doc_id and text of the documents in `ids` (doc_id, distinct)."""
     return docs.select("doc_id", "text").join(broadcast_if_small(ids), "doc_id", "left_semi")
@@ -229,7 +248,7 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     p, q = grouped.alias("p"), grouped.alias("q")
     left = (p.join(q, (F.col("p.tree") == F.col("q.tree")) & (F.col("p.region") == F.col("q.region")) & (F.col("p.id") < F.col("q.id"))
                    & (F.col("p.group") != F.col("q.group")) & comparable(F.col("p.facts"), F.col("q.facts"), forest)
-                   & (different_bits(F.col("p.fine"), F.col("q.fine"), forest.fine_bits) <= forest.most_different(forest.fine_bits)))
+                   & finely_comparable("p", "q", forest))
             .select(F.col("p.id").alias("a"), F.col("q.id").alias("b")).distinct().join(closest.unionByName(to_hubs), ["a", "b"], "left_anti"))
     links = links.unionByName(confirmed(materialize(left), docs, forest))
     groups = connected_components(links).withColumnRenamed("node", "id")

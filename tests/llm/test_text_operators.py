@@ -100,6 +100,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_dedup.near_duplicates(documents(spark, texts[:2])).where("kept").count() == 2
 
 
+def test_parities_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 60, 5_000):
+        x = rng.integers(0, 2**63, size).astype(np.uint64)
+        for changed in (0, size // 10, size):
+            y = np.append(x[changed:], rng.integers(0, 2**63, changed).astype(np.uint64))
+            bits = np.bitwise_xor(near_dedup.parities(x, 2048), near_dedup.parities(y, 2048))
+            assert sum(int(b).bit_count() for b in bits.view(np.uint64)) <= len(np.setxor1d(x, y))
+
+
 def test_toxicity_finds_insults_in_unseen_texts(spark):
     texts = [prose(k) + (" you blorgface " if k % 4 == 0 else " ") + prose(k + 900) for k in range(400)]
     docs = documents(spark, texts + [None, ""])
