@@ -222,6 +222,12 @@ def _az_pages(spark, data_dir):
     return tables.az_search_pages(spark, data_dir)
 
 
+def _counted(entries: DataFrame, *columns: str) -> DataFrame:
+    """Entries without landed copies, reduced to the columns that a count
+    needs before the shuffle that finds the copies."""
+    return entries.select("page_id", "entry_pos", *columns).distinct()
+
+
 def ft_search_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed FT search classified as complete, empty, capped or failed."""
     return reports.ft_search_outcome(_ft_pages(spark, data_dir))
@@ -264,7 +270,7 @@ def az_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes used by FT offers but missing from the fetched code lists."""
-    return reports.unknown_code_report(ft_flatten(_ft_pages(spark, data_dir)),
+    return reports.unknown_code_report(_counted(ft_entries(_ft_pages(spark, data_dir)), "run_date", "romeCode", "codeNaf", "typeContrat"),
                                        *(tables.read_table(spark, data_dir, n) for n in
                                          ("ft_rome_list", "ft_naf_list", "ft_contract_list")))
 
@@ -331,7 +337,7 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_communes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communes carrying at least one percent of all FT entries."""
-    return approx.heavy_communes(ft_flatten(_ft_pages(spark, data_dir)))
+    return approx.heavy_communes(_counted(ft_entries(_ft_pages(spark, data_dir)), "lieuTravail"))
 
 
 # ------------------------------------------------------------ end-to-end jobs with outputs
@@ -470,4 +476,5 @@ def cross_source_offer_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employer names of both sources resolved into employers."""
-    return employers.resolve_employers(ft_flatten(_ft_pages(spark, data_dir)), az_flatten(_az_pages(spark, data_dir)))
+    return employers.resolve_employers(_counted(ft_entries(_ft_pages(spark, data_dir)), "entreprise"),
+                                       _counted(az_entries(_az_pages(spark, data_dir)), "company"))

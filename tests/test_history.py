@@ -61,8 +61,8 @@ def test_version_merges_by_day_equal_one_pass(spark, sf001):
     fields = jobs.FT_HISTORY_FIELDS
     state = None
     for d in days + days[-2:]:  # the last two days merged again
-        state = history.merge_versions_day(state, flat.where(F.col("run_date") == d), fields).checkpoint()
-    assert _sorted(history.versions_table(state, fields)) == _sorted(history.offer_versions(flat, fields))
+        state = history.merge_versions_day(state, flat.where(F.col("run_date") <= d), d, fields).checkpoint()
+    assert _sorted(state) == _sorted(history.offer_versions(flat, fields))
 
 
 def test_version_merge_closes_the_open_version(spark):
@@ -73,7 +73,35 @@ def test_version_merge_closes_the_open_version(spark):
                    "page_id", "entry_pos", "intitule")
     state = None
     for d in ["2026-03-01", "2026-03-02", "2026-03-03"]:
-        state = history.merge_versions_day(state, df.where(F.col("run_date") == F.lit(d).cast("date")), ["intitule"])
+        state = history.merge_versions_day(state, df.where(F.col("run_date") <= F.lit(d).cast("date")), d, ["intitule"])
     out = [(r["version"], str(r["valid_from"]), str(r["valid_to"]), r["intitule"])
-           for r in history.versions_table(state, ["intitule"]).orderBy("version").collect()]
+           for r in state.orderBy("version").collect()]
     assert out == [(1, "2026-03-01", "2026-03-03", "x"), (2, "2026-03-03", "2026-03-03", "y"), (3, "2026-03-03", "None", "x")]
+
+
+def test_late_pages_enter_the_version_table(spark):
+    rows = [("A", "2026-03-01", 1, 0, "x"), ("A", "2026-03-03", 3, 0, "x"), ("A", "2026-03-02", 4, 0, "y")]
+    df = spark.createDataFrame(rows, "offer_id string, d string, page_id long, entry_pos int, intitule string")
+    df = df.select("offer_id", F.col("d").cast("date").alias("run_date"), F.col("d").cast("timestamp").alias("fetched_at"),
+                   "page_id", "entry_pos", "intitule")
+    state = None
+    for landed, (_, day, *_) in enumerate(rows):
+        state = history.merge_versions_day(state, df.where(F.col("page_id").isin([r[2] for r in rows[:landed + 1]])), day, ["intitule"])
+    assert [r["intitule"] for r in state.orderBy("version").collect()] == ["x", "y", "x"]
+
+
+def test_a_stopped_merge_keeps_the_stored_history(spark, scratch):
+    import os
+    path = os.path.join(scratch, "stopped")
+    df = spark.createDataFrame([("A", 1, 0, "x"), ("B", 2, 0, "y")], "offer_id string, page_id long, entry_pos int, intitule string")
+    df = df.withColumns({"run_date": F.lit("2026-03-01").cast("date"), "fetched_at": F.lit("2026-03-01").cast("timestamp")})
+    history.merge_day_into(spark, path, df.where("offer_id = 'A'"), ["intitule"])
+    os.makedirs(f"{path}/version=9{'0' * 18}/_temporary")  # what a write that stopped midway leaves
+    out = history.merge_day_into(spark, path, df.where("offer_id = 'B'"), ["intitule"])
+    assert sorted(r["offer_id"] for r in out.collect()) == ["A", "B"]
+
+
+def test_counts_shuffle_no_descriptions(spark, sf001):
+    for job in (jobs.unknown_code_report, jobs.approx_top_communes, jobs.company_name_resolution):
+        plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert "description_clean" not in plan and "AS description" not in plan
