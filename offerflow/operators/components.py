@@ -16,34 +16,38 @@ from pyspark.sql import functions as F
 from offerflow.config import shared_dir
 
 
+def _ends(links: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """A row `node`, `other` for each of the pairs of columns of every link."""
+    ends = F.explode(F.array(*(F.struct(F.col(x).alias("node"), F.col(y).alias("other")) for x, y in pairs)))
+    return links.select(ends.alias("end")).select("end.*").where("node <> other")
+
+
 def _star(links: DataFrame) -> DataFrame:
     """Link every `node` and its `other`s to the smallest of them all."""
     centre = links.groupBy("node").agg(F.least("node", F.min("other")).alias("centre"))
-    joined = links.join(centre, "node")
-    return joined.select("node", "other", "centre")
+    return links.join(centre, "node").select("node", "other", "centre")
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has just that one link."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("node").alias("id"), F.lit(1).alias("up")),
+                                          F.struct(F.col("other").alias("id"), F.lit(0).alias("up")))).alias("end"))
+    return ends.groupBy("end.id").agg(F.sum("end.up").alias("up"), F.count(F.lit(1)).alias("n")).where("up > 0 and n > 1").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """`links` has columns `a` and `b` of one comparable type. Returns one row
     for each node from which a smaller one can be reached: `node` and `label`,
     the smallest of them. Nulls link nothing; repeated links and links of a
-    node with itself change nothing."""
-    spark = links.sparkSession
-    shared_dir(spark)
+    node with itself change nothing. Links that are stars already, such as an
+    earlier result, need no round."""
+    shared_dir(links.sparkSession)
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct().checkpoint()
-    before = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
-        large = _star(both).where("other > node").select(F.col("other").alias("node"), F.col("centre").alias("other")).where("node <> other")
-        small = _star(large)
-        edges = (small.select("node", F.col("centre").alias("other"))
-                 .unionByName(small.select(F.col("other").alias("node"), F.col("centre").alias("other")))
-                 .where("node <> other").distinct().checkpoint())
-        # The same set of links as before means that all are stars.
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select("node", F.col("other").alias("label"))
-        before = now
+    while not _all_stars(edges):
+        large = _star(_ends(edges, ("node", "other"), ("other", "node"))).where("other > node")
+        small = _star(_ends(large, ("other", "centre")))
+        edges = _ends(small, ("node", "centre"), ("other", "centre")).distinct().checkpoint()
+    return edges.select("node", F.col("other").alias("label"))
 
 
 def shared_key_links(members: DataFrame) -> DataFrame:
