@@ -199,6 +199,11 @@ def in_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
     return members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("group", F.coalesce("label", "id")).drop("label")
 
 
+def joined_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups that result when further links join some of `groups`."""
+    return connected_components(groups.toDF("a", "b").unionByName(links))
+
+
 def near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """One row per row of `docs`: doc_id, n_shingles, component_id (smallest
     doc_id that links lead to) and kept (whether that is the row's own).
@@ -228,19 +233,20 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     # each region's best linked member is next compared with all outside its group.
     members = materialize(regions.select("tree", "region", F.explode(F.array("id", "first")).alias("id")).distinct().join(facts, "id"))
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("degree"))
-    grouped = in_groups(members, connected_components(links))
+    groups = connected_components(links)
+    grouped = in_groups(members, groups)
     hubs = (grouped.join(degree, "id").groupBy("tree", "region")
             .agg(F.max_by(F.struct("id", "group", "facts"), F.struct("degree", -F.col("id"))).alias("hub")))
     p, q = grouped.alias("p"), hubs.alias("q")
     to_hubs = (p.join(q, ["tree", "region"]).where((F.col("group") != F.col("hub.group")) & comparable(F.col("facts"), F.col("hub.facts"), forest))
                .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct().join(closest, ["a", "b"], "left_anti"))
     to_hubs = materialize(to_hubs)
-    links = materialize(links.unionByName(confirmed(to_hubs, docs, forest)))
+    groups = joined_groups(groups, confirmed(to_hubs, docs, forest))
 
     # Members of one region in different groups are the candidates that are left.
     # Crowded regions would hold many that are nearly similar enough; long
     # sketches tell these apart before texts are compared.
-    grouped = in_groups(members, connected_components(links))
+    grouped = in_groups(members, groups)
     mixed = grouped.groupBy("tree", "region").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     grouped = materialize(grouped.join(mixed.select("tree", "region"), ["tree", "region"], "left_semi"))
     fine = materialize(fine_sketches(with_texts(docs, materialize(grouped.select(F.col("id").alias("doc_id")).distinct())), forest))
@@ -250,8 +256,7 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
                    & (F.col("p.group") != F.col("q.group")) & comparable(F.col("p.facts"), F.col("q.facts"), forest)
                    & finely_comparable("p", "q", forest))
             .select(F.col("p.id").alias("a"), F.col("q.id").alias("b")).distinct().join(closest.unionByName(to_hubs), ["a", "b"], "left_anti"))
-    links = links.unionByName(confirmed(materialize(left), docs, forest))
-    groups = connected_components(links).withColumnRenamed("node", "id")
+    groups = joined_groups(groups, confirmed(materialize(left), docs, forest)).withColumnRenamed("node", "id")
 
     component = sets.join(groups, "id", "left").select("set_key", F.coalesce("label", "id").alias("component_id"))
     found = signed.select("doc_id", "n_shingles", "set_key").join(component, "set_key", "left")
