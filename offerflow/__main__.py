@@ -3,12 +3,14 @@
     python -m offerflow JOB DATA_DIR [--run-date YYYY-MM-DD] [--out PATH] [--format parquet|csv|json|show]
 
 Without ``--out`` the first rows are printed. Daily jobs default to the
-latest collection day with landed offers.
+latest collection day with landed offers. Collecting jobs also need
+``--transport MODULE:FUNCTION``, the function that calls the provider.
 """
 
 from __future__ import annotations
 
 import argparse
+import importlib
 import inspect
 
 from offerflow import jobs
@@ -30,10 +32,16 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--out")
     ap.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "show"])
     ap.add_argument("--master")
+    ap.add_argument("--transport", metavar="MODULE:FUNCTION")
     args = ap.parse_args(argv)
-    spark = build_session(args.master)
     fn = getattr(jobs, args.job)
     kwargs = {}
+    if "transport" in inspect.signature(fn).parameters:
+        if not args.transport or ":" not in args.transport:
+            ap.error(f"{args.job} needs --transport MODULE:FUNCTION")
+        module, function = args.transport.split(":")
+        kwargs["transport"] = getattr(importlib.import_module(module), function)
+    spark = build_session(args.master)
     if args.run_date and "run_date" in inspect.signature(fn).parameters:
         kwargs["run_date"] = args.run_date
     df = fn(spark, args.data_dir, **kwargs)

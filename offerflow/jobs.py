@@ -17,10 +17,10 @@ from offerflow import schemas
 from offerflow.config import run_folder, shared_dir
 from offerflow.operators import (approx, az_offers, dimensions, employers, history, indicators, linking, places,
                                  reports)
-from offerflow.plans import daily, snapshot
+from offerflow.plans import collect, daily, snapshot
 from offerflow.plans.context import AZDay, FTDay
 from offerflow.sources import files, tables
-from offerflow.sources.fetch import request_grid
+from offerflow.sources.fetch import Transport, request_grid
 from offerflow.sources.pages import az_entries, az_flatten, ft_entries, ft_flatten
 from offerflow.streaming import ingest
 
@@ -30,6 +30,20 @@ Day = dt.date | str | None
 DEFAULT_ROME_CODE = "K2204"
 
 
+# ------------------------------------------------------------ collection
+
+def collect_ft(spark: SparkSession, data_dir: str, transport: Transport, run_date: Day = None) -> DataFrame:
+    """Fetch a day's FT search pages and missing code lists into the landed
+    tables; returns the pages of this run."""
+    return collect.collect_ft(spark, data_dir, transport, run_date)
+
+
+def collect_az(spark: SparkSession, data_dir: str, transport: Transport, run_date: Day = None) -> DataFrame:
+    """Fetch a day's AZ search pages and a missing category list into the
+    landed tables; returns the pages of this run."""
+    return collect.collect_az(spark, data_dir, transport, run_date)
+
+
 # ------------------------------------------------------------ FT stages
 
 def ft_page_flatten(spark: SparkSession, data_dir: str, run_date: Day = None) -> DataFrame:

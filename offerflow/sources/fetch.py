@@ -35,6 +35,10 @@ AZ_PAGE_COLUMNS = ("page_id long, run_date date, category_tag string, page int,
                    "status int, fetched_at timestamp, body string")
 
 
+#: Page ids set aside for one run.
+PAGES_PER_RUN = 2**36
+
+
 def request_grid(rome_list: DataFrame, contract_list: DataFrame) -> DataFrame:
     """Every distinct occupation code paired with every distinct contract
     code (nulls left out). Splitting searches by contract type keeps each
@@ -50,7 +54,7 @@ def new_page_ids(run_number: int | None) -> F.Column:
     that start within the same minute need numbers of their own."""
     run = int(time.time() // 60) if run_number is None else run_number
     place = F.monotonically_increasing_id()
-    return (F.lit(run).cast("long") * 2**36 + F.shiftright(place, 33) * 2**24 + place.bitwiseAND(F.lit(2**33 - 1))).alias("page_id")
+    return (F.lit(run).cast("long") * PAGES_PER_RUN + F.shiftright(place, 33) * 2**24 + place.bitwiseAND(F.lit(2**33 - 1))).alias("page_id")
 
 
 def _retrying(transport: Transport, request: dict, max_tries: int, pause_s: float,
