@@ -21,7 +21,7 @@ from offerflow.plans import collect, daily, snapshot
 from offerflow.plans.context import AZDay, FTDay
 from offerflow.sources import files, tables
 from offerflow.sources.fetch import Transport, request_grid
-from offerflow.sources.pages import az_entries, az_flatten, ft_entries, ft_flatten
+from offerflow.sources.pages import az_entries, ft_entries
 from offerflow.streaming import ingest
 
 Day = dt.date | str | None
@@ -273,13 +273,13 @@ def az_refetch_plan(spark: SparkSession, data_dir: str, run_date: Day = None) ->
 def ft_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily data-quality counts of the FT load, every day at once."""
     pages = _ft_pages(spark, data_dir)
-    return reports.ft_quality_report(pages, ft_flatten(pages), commune_dimension(spark, data_dir))
+    return reports.ft_quality_report(pages, ft_entries(pages), commune_dimension(spark, data_dir))
 
 
 def az_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts along the AZ load, every day at once."""
     pages = _az_pages(spark, data_dir)
-    return reports.az_quality_report(pages, az_flatten(pages), gazetteer_prepare(spark, data_dir))
+    return reports.az_quality_report(pages, az_entries(pages), gazetteer_prepare(spark, data_dir))
 
 
 def unknown_code_report(spark: SparkSession, data_dir: str) -> DataFrame:

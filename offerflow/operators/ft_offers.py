@@ -32,17 +32,6 @@ def silver(bronze: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return cleaned.dropDuplicates().fillna(schemas.FT_DEFAULTS)
 
 
-def silver_with_counts(bronze: DataFrame) -> DataFrame:
-    """Distinct bronze rows per day before defaults, with ``n`` the number
-    of bronze rows each stands for and flags for the fields a default will
-    fill (company, commune, industry)."""
-    cols = schemas.FT_OFFER_COLUMNS
-    cleaned = bronze.select("run_date", *[empty_to_null(F.col(c)).alias(c) for c in cols])
-    g = cleaned.groupBy("run_date", *cols).agg(F.count(F.lit(1)).alias("n"))
-    return g.select("*", F.col("entreprise").isNull().alias("no_company"),
-                    F.col("lieuTravail").isNull().alias("no_commune"), F.col("codeNaf").isNull().alias("no_naf"))
-
-
 def as_offre_columns(silver_rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Silver columns renamed, by position, to the offer table's names."""
     return silver_rows.select(*by, *[F.col(a).alias(b) for a, b in

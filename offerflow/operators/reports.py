@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offerflow import schemas
-from offerflow.functions import utc_date
+from offerflow.functions import empty_to_null, utc_date
 from offerflow.operators import az_offers, ft_offers, places
 from offerflow.sources.pages import AZ_OK_STATUSES, FT_OK_STATUSES, body_parses, parse_body
 
@@ -174,27 +174,44 @@ def az_refetch_plan(categories: DataFrame, pages_of_day: DataFrame) -> DataFrame
 
 # ------------------------------------------------------------ quality
 
-def ft_quality_report(pages: DataFrame, flat_all: DataFrame, communes: DataFrame) -> DataFrame:
+def _row_key(columns: list[str]) -> F.Column:
+    """Stands for a row's texts where rows are only counted, so that counting
+    shuffles none of them. Nulls and empty texts differ."""
+    return F.sha2(F.to_json(F.array(*columns)), 256).alias("row_key")
+
+
+def _counted_rows(entries: DataFrame, facts: list[str]) -> DataFrame:
+    """Distinct rows per day with their facts and `n`, the number of entries
+    that each stands for. Landed copies of an entry count once."""
+    once = entries.select("run_date", "page_id", "entry_pos", "fetched_at", "offer_id", "row_key", *facts).distinct()
+    return once.groupBy("run_date", "row_key", *facts).agg(F.count(F.lit(1)).alias("n"))
+
+
+def ft_quality_report(pages: DataFrame, entries: DataFrame, communes: DataFrame) -> DataFrame:
     """Daily counts along the FT load. published + unknown_commune +
     rejected = silver for every day.
 
-    One aggregation by (day, nine columns) gives the silver rows and how
-    many bronze rows each stands for; every count is then a sum over those
-    rows, so the pages are read and parsed once."""
+    Every entry is reduced to a digest and the facts that are counted before
+    it is shuffled; one aggregation by day and digest gives the silver rows
+    and how many bronze rows each stands for."""
     cols = schemas.FT_OFFER_COLUMNS
-    bronze = flat_all.select("run_date", *cols)
-    g = ft_offers.silver_with_counts(bronze)
-    staged = ft_offers.with_violations(ft_offers.as_offre_columns(
-        g.fillna(schemas.FT_DEFAULTS), ("run_date", "n", "no_company", "no_commune", "no_naf")))
+    place = ["run_date", "page_id", "entry_pos", "fetched_at", "offer_id"]
+    cleaned = entries.select(*place, *[empty_to_null(F.col(c)).alias(c) for c in cols])
+    flagged = cleaned.select("*", _row_key(cols), F.col("entreprise").isNull().alias("no_company"),
+                             F.col("lieuTravail").isNull().alias("no_commune"), F.col("codeNaf").isNull().alias("no_naf"))
+    flags = ["no_company", "no_commune", "no_naf"]
+    staged = ft_offers.with_violations(ft_offers.as_offre_columns(flagged.fillna(schemas.FT_DEFAULTS), (*place, "row_key", *flags)))
+    staged = staged.withColumn("ok", F.size("violations") == 0).withColumn("no_salary", F.col("salaire") == "None None None None")
+    staged = _counted_rows(staged, [*flags, "code_commune", "ok", "no_salary"])
+    ok = F.col("ok")
     known = communes.select("code_commune", F.lit(True).alias("_known"))
-    ok = F.size("violations") == 0
     s = staged.join(known, "code_commune", "left").groupBy("run_date").agg(
         F.sum("n").alias("entries"),
         F.count(F.lit(1)).alias("silver"),
         F.sum(F.when(F.col("no_company"), F.col("n"))).alias("no_company"),
         F.sum(F.when(F.col("no_commune"), F.col("n"))).alias("no_commune"),
         F.sum(F.when(F.col("no_naf"), F.col("n"))).alias("no_naf"),
-        F.sum(F.when(F.col("salaire") == "None None None None", F.col("n"))).alias("no_salary_object"),
+        F.sum(F.when(F.col("no_salary"), F.col("n"))).alias("no_salary_object"),
         _n(~ok).alias("rejected"),
         _n(ok & F.col("_known").isNull()).alias("unknown_commune"),
         _n(ok & F.col("_known")).alias("published"),
@@ -206,17 +223,15 @@ def ft_quality_report(pages: DataFrame, flat_all: DataFrame, communes: DataFrame
     return out.select("run_date", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols_out])
 
 
-def az_quality_report(pages: DataFrame, flat_all: DataFrame, pairs: DataFrame) -> DataFrame:
+def az_quality_report(pages: DataFrame, entries: DataFrame, pairs: DataFrame) -> DataFrame:
     """Daily counts along the AZ load: entries >= distinct_rows >=
     category_ok >= cleaned >= matched, and published >= matched.
 
-    One aggregation by (day, eleven fields) gives the distinct rows and
-    their multiplicity; the other counts are sums over them."""
-    bronze = flat_all.select("run_date", *schemas.AZ_OFFER_COLUMNS)
-    d = bronze.groupBy("run_date", *schemas.AZ_OFFER_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    As in the FT report, digests and facts are shuffled instead of texts."""
     cat_ok = az_offers.category_ok()
-    keyed = d.withColumn("_cat", cat_ok).withColumn("_clean", cat_ok & az_offers.contract_ok())
-    keyed = places.with_place_key(keyed.withColumn("lieu", F.col("location")))
+    keyed = entries.select("*", _row_key(schemas.AZ_OFFER_COLUMNS), cat_ok.alias("_cat"), (cat_ok & az_offers.contract_ok()).alias("_clean"),
+                           F.col("salary_max").try_cast("float").isNull().alias("_no_salary"), F.col("location").alias("lieu"))
+    keyed = _counted_rows(places.with_place_key(keyed), ["_cat", "_clean", "_no_salary", "commune"])
     counts_per_key = pairs.groupBy("commune").agg(F.count(F.lit(1)).alias("_pairs"))
     m = keyed.join(counts_per_key, "commune", "left")
     s = m.groupBy("run_date").agg(
@@ -226,7 +241,7 @@ def az_quality_report(pages: DataFrame, flat_all: DataFrame, pairs: DataFrame) -
         _n(F.col("_clean")).alias("cleaned"),
         _n(F.col("_clean") & F.col("_pairs").isNotNull()).alias("matched"),
         F.sum(F.when(F.col("_clean"), F.coalesce(F.col("_pairs"), F.lit(0))).otherwise(F.lit(0))).alias("published"),
-        _n(F.col("_clean") & F.col("salary_max").try_cast("float").isNull()).alias("no_salary"),
+        _n(F.col("_clean") & F.col("_no_salary")).alias("no_salary"),
     )
     days = pages.select("run_date").distinct()
     out = days.join(s, "run_date", "left")

@@ -23,6 +23,15 @@ def test_no_python_evaluation_in_plans(spark, sf001, name):
         assert op not in plan, (name, op)
 
 
+@pytest.mark.parametrize("name", ["ft_quality_report", "az_quality_report", "unknown_code_report", "approx_top_communes",
+                                  "company_name_resolution"])
+def test_counts_shuffle_no_descriptions(spark, sf001, name):
+    query = getattr(jobs, name)(spark, sf001)._jdf.queryExecution()
+    plan = query.explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    shuffles = [part for part in plan.split("\n\n") if "Exchange" in part.lstrip().split("\n")[0] and "Input [" in part]
+    assert shuffles and not [part for part in shuffles if "description" in part]
+
+
 def test_dimension_joins_broadcast(spark, sf001):
     plan = _executed_plan(jobs.top_sectors(spark, sf001))
     assert "BroadcastHashJoin" in plan
