@@ -419,10 +419,13 @@ def indicator_snapshot(spark: SparkSession, data_dir: str, run_date: Day = None,
 
 def indicator_records(spark: SparkSession, data_dir: str, run_date: Day = None,
                       code_rome: str = DEFAULT_ROME_CODE) -> DataFrame:
-    """Indicator rows shaped as the JSON records of the public endpoints."""
+    """Indicator rows shaped as the JSON records of the public endpoints. The
+    day's FT offers are written once and every indicator reads that table."""
     if run_date is None:
         run_date = snapshot.common_day(spark, data_dir)
-    return snapshot.indicator_records(FTDay(spark, data_dir, run_date), AZDay(spark, data_dir, run_date), code_rome)
+    ft = FTDay(spark, data_dir, run_date)
+    ft.publish(run_folder(spark, "indicator_records"))
+    return snapshot.indicator_records(ft, AZDay(spark, data_dir, run_date), code_rome)
 
 
 # ------------------------------------------------------------ streaming

@@ -1,7 +1,7 @@
 """Lazy daily plans: the chain of DataFrames from landed pages to the
 published tables of one collection day, for each source.
 
-Nothing here executes; every attribute is a DataFrame built on demand, so
+No attribute executes anything; each is a DataFrame built on demand, so
 the queries that use it pay only for what they read. The day defaults to
 the latest collection day with landed offers.
 """
@@ -85,6 +85,13 @@ class FTDay:
     def offre(self) -> DataFrame:
         return ft_offers.publish_rows(self.staged, self.commune_codes)
 
+    def publish(self, folder: str) -> None:
+        """Write the offer table to a new folder; later plans of this day read
+        it from there instead of parsing the pages again."""
+        path = f"{folder}/offre"
+        self.offre.write.parquet(path)
+        self.offre = self.spark.read.parquet(path)
+
 
 class AZDay:
     """AZ plans of one collection day."""

@@ -32,6 +32,11 @@ def test_counts_shuffle_no_descriptions(spark, sf001, name):
     assert shuffles and not [part for part in shuffles if "description" in part]
 
 
+def test_indicator_records_parse_no_ft_page_again(spark, sf001):
+    plan = jobs.indicator_records(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "resultats" not in plan
+
+
 def test_dimension_joins_broadcast(spark, sf001):
     plan = _executed_plan(jobs.top_sectors(spark, sf001))
     assert "BroadcastHashJoin" in plan
