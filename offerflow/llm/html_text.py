@@ -1,16 +1,17 @@
 """Main text of web pages, with site templates removed.
 
 Element subtrees are hashed by their source and counted per host. Subtrees that
-recur on many different pages of a host are its template and are deleted, as are
-menus, forms, adverts, notices and comments known by tag or class. Headings and
-paragraphs of an article element are its text however often they recur.
+recur on several different pages of a host are its template and are deleted,
+wherever they stand. A tag or class that is usual for menus, adverts or notices
+deletes nothing by itself: such a subtree only needs to recur on fewer pages.
+Of a page with an article or main element, the text is what that holds.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -24,16 +25,20 @@ from offerflow.llm.tables import BROADCAST_ROWS, materialize, read
 _TOKEN = re.compile(rb"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""", re.S)
 _WORD = re.compile(rb"[a-z]+")
 _NAMED = re.compile(rb"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-_HIDDEN = re.compile(rb"""(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_QUOTED = re.compile(rb""""[^"]*"|'[^']*'""")
+_HIDDEN = re.compile(rb"(?:^|\s)hidden(?:[\s=/]|$)", re.I)
+_UNSEEN = re.compile(rb"""\bstyle\s*=\s*(?:"[^"]*|'[^']*|)\bdisplay\s*:\s*none""", re.I)
 
 RAW = {b"script", b"style", b"textarea", b"title", b"noscript", b"template", b"iframe", b"xmp"}
 VOID = {b"area", b"base", b"br", b"col", b"embed", b"hr", b"img", b"input", b"link", b"meta", b"source", b"track", b"wbr"}
 INLINE = {b"a", b"abbr", b"b", b"bdi", b"bdo", b"big", b"cite", b"code", b"data", b"del", b"dfn", b"em", b"font", b"i", b"img", b"ins", b"kbd", b"label", b"mark", b"q", b"s", b"samp", b"small", b"span", b"strike", b"strong", b"sub", b"sup", b"time", b"tt", b"u", b"var", b"wbr", b"br"}
-#: Elements that are never main text.
-DROPPED = RAW | {b"nav", b"footer", b"aside", b"form", b"head", b"button", b"select", b"dialog", b"svg", b"menu", b"object", b"canvas"}
-#: Words in class, id or role that mark an element as no main text.
+#: Elements that hold no text of the page.
+DROPPED = RAW | {b"head", b"button", b"select", b"svg", b"object", b"canvas"}
+#: Elements that often belong to a template, and words in class, id or role that do.
+ASIDE = {b"nav", b"footer", b"aside", b"form", b"dialog", b"menu", b"header"}
 MARKS = {b"ad", b"ads", b"advert", b"adverts", b"advertisement", b"sponsor", b"sponsored", b"promo", b"banner", b"cookie", b"cookies", b"consent", b"notice", b"popup", b"modal", b"sidebar", b"complementary", b"comment", b"comments", b"disqus", b"nav", b"navbar", b"navigation", b"menu", b"breadcrumb", b"breadcrumbs", b"footer", b"contentinfo", b"related", b"share", b"sharing", b"social", b"newsletter", b"subscribe", b"pagination"}
 MAIN = {b"article", b"main"}
+TEXT = MAIN | {b"p", b"h1", b"h2", b"h3", b"h4", b"h5", b"h6"}
 PROSE = {b"p", b"h1", b"h2", b"h3", b"h4", b"h5", b"h6", b"blockquote", b"pre", b"figcaption", b"li", b"dt", b"dd", b"td", b"th"}
 #: What a start tag ends if it is still open: an item ends at the next one.
 ENDS = {b"li": {b"li"}, b"dt": {b"dt", b"dd"}, b"dd": {b"dt", b"dd"}, b"tr": {b"tr", b"td", b"th"}, b"td": {b"td", b"th"}, b"th": {b"td", b"th"}, b"option": {b"option"}}
@@ -45,12 +50,18 @@ class Settings:
     #: A template stands on at least so many different pages of its host, and on this part of them.
     pages: int = 5
     share: float = 0.2
+    #: Pages that are enough for a subtree whose tag or class is usual for templates.
+    marked_pages: int = 2
+
+
+#: Bytes of text from which on a paragraph, item or cell does not recur by chance, as "Yes" or "Summary" do.
+LEAST_PROSE = 20
 
 
 @dataclass
 class Page:
-    """Elements (tag, start, end, parent, dropped) and text runs (start, end,
-    element, block) of a page; blocks are numbered in page order."""
+    """Elements (tag, start, end, parent, dropped, named like a template) and text
+    runs (start, end, element, block) of a page; blocks are numbered in page order."""
 
     source: bytes
     tags: list[bytes] = field(default_factory=lambda: [b""])
@@ -58,6 +69,7 @@ class Page:
     ends: list[int] = field(default_factory=lambda: [0])
     parents: list[int] = field(default_factory=lambda: [0])
     dropped: list[bool] = field(default_factory=lambda: [False])
+    named: list[bool] = field(default_factory=lambda: [False])
     in_main: list[bool] = field(default_factory=lambda: [False])
     runs: list[tuple[int, int, int, int]] = field(default_factory=list)
 
@@ -102,12 +114,13 @@ def parse(source: bytes) -> Page:
                     above = open_[-1]
                     words = {w for named in _NAMED.findall(match[3]) for w in _WORD.findall(named.lower())} if b"=" in match[3] else set()
                     inside = page.in_main[above] or tag in MAIN
-                    gone = page.dropped[above] or tag in DROPPED or (tag == b"header" and not inside) or (tag not in (b"html", b"body") and bool(words & MARKS)) or bool(match[3] and _HIDDEN.search(match[3]))
+                    hidden = bool(match[3]) and bool(_HIDDEN.search(_QUOTED.sub(b"", match[3])) or _UNSEEN.search(match[3]))
                     page.tags.append(tag)
                     page.starts.append(match.start())
                     page.ends.append(len(source))
                     page.parents.append(above)
-                    page.dropped.append(gone)
+                    page.dropped.append(page.dropped[above] or tag in DROPPED or hidden)
+                    page.named.append(tag in ASIDE or bool(words & MARKS))
                     page.in_main.append(inside)
                     if tag in RAW:
                         end = re.compile(rb"</" + re.escape(tag) + rb"\s*>", re.I).search(source, at)
@@ -121,20 +134,40 @@ def parse(source: bytes) -> Page:
     return page
 
 
-def subtrees(page: Page) -> tuple[list[int], np.ndarray]:
-    """The elements that can be a template, and their hashes."""
-    found = [k for k in range(1, len(page.tags)) if page.tags[k] not in INLINE | RAW | MAIN | {b"html", b"body", b"head"} and not (page.in_main[k] and page.tags[k] in PROSE)]
-    at = np.array(found, np.int64)
-    return found, span_hashes(np.frombuffer(page.source, np.uint8), np.array(page.starts)[at], np.array(page.ends)[at]).view(np.int64)
-
-
-def main_text(page: Page, templates: set[int]) -> str:
+def marked(page: Page) -> list[bool]:
+    """Whether an element's name, or that of one around it, is usual for templates.
+    Names say nothing of elements that hold an article, a heading or a paragraph."""
+    holds = [tag in TEXT for tag in page.tags]
+    for k in range(len(holds) - 1, 0, -1):
+        holds[page.parents[k]] |= holds[k]
+    found = [False]
+    for k in range(1, len(holds)):
+        found.append(found[page.parents[k]] or (page.named[k] and not holds[k]))
+    return found
+
+
+def subtrees(page: Page) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The elements that can be a template, their hashes and whether they are
+    marked. Equal subtrees have different hashes where only one is marked."""
+    marks, size = marked(page), [0] * len(page.tags)
+    for start, end, element, _ in page.runs:
+        size[element] += end - start
+    for k in range(len(size) - 1, 0, -1):
+        size[page.parents[k]] += size[k]
+    found = np.array([k for k in range(1, len(page.tags)) if not page.dropped[k] and page.tags[k] not in INLINE | {b"html", b"body"}
+                      and (marks[k] or page.tags[k] not in PROSE or size[k] >= LEAST_PROSE)], np.int64)
+    marks = np.array(marks)[found]
+    hashes = span_hashes(np.frombuffer(page.source, np.uint8), np.array(page.starts)[found], np.array(page.ends)[found]).view(np.int64)
+    return found, np.where(marks, ~hashes, hashes), marks
+
+
+def main_text(page: Page, removed: Iterable[int] = ()) -> str:
+    """The text of a page without the elements `removed`."""
     dropped = page.dropped.copy()
-    if templates:
-        for k, value in zip(*(lambda found, hashes: (found, hashes.tolist()))(*subtrees(page)), strict=True):
-            dropped[k] = dropped[k] or value in templates
-        for k in range(1, len(dropped)):
-            dropped[k] = dropped[k] or dropped[page.parents[k]]
+    for k in removed:
+        dropped[k] = True
+    for k in range(1, len(dropped)):
+        dropped[k] = dropped[k] or dropped[page.parents[k]]
     only_main = any(tag in MAIN and not gone for tag, gone in zip(page.tags, dropped, strict=True))
     blocks: dict[int, list[bytes]] = {}
     for start, end, element, block in page.runs:
@@ -144,6 +177,12 @@ def main_text(page: Page, templates: set[int]) -> str:
     return "\n\n".join(text for text in texts if text)
 
 
+def text_key(page: Page) -> int:
+    """Equal for pages of the same text, whatever stands in their marked elements."""
+    text = np.frombuffer((main_text(page, np.flatnonzero(marked(page)).tolist()) or main_text(page)).encode(), np.uint8)
+    return int(span_hashes(text, np.array([0]), np.array([len(text)])).view(np.int64)[0])
+
+
 def _with_host(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^/]*//([^/?#]*)", 1))
     return pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
@@ -157,17 +196,17 @@ def site_templates(pages: DataFrame, settings: Settings = Settings()) -> DataFra
         for batch in batches:
             for host, source in zip(batch.column(0), batch.column(1), strict=True):
                 page = parse(source.as_py().encode())
-                text = np.frombuffer(main_text(page, set()).encode(), np.uint8)
-                key = span_hashes(text, np.array([0]), np.array([len(text)])).view(np.int64)[0]
-                values = np.unique(subtrees(page)[1])
+                _, values, marks = subtrees(page)
+                values, first = np.unique(values, return_index=True)
                 # A row without a subtree counts the page itself.
-                yield pa.RecordBatch.from_arrays([pa.array([host.as_py()] * (len(values) + 1)), pa.array([None, *values.tolist()], pa.int64()), pa.array([key] * (len(values) + 1))], ["host", "subtree", "page"])
+                yield pa.RecordBatch.from_arrays([pa.array([host.as_py()] * (len(values) + 1)), pa.array([None, *values.tolist()], pa.int64()),
+                                                  pa.array([False, *marks[first].tolist()]), pa.array([text_key(page)] * (len(values) + 1))], ["host", "subtree", "marked", "page"])
 
-    counts = (_with_host(pages).select("host", "html").mapInArrow(run, "host string, subtree long, page long")
-              .distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")))
-    counts = materialize(counts.where((F.col("n") >= settings.pages) | F.col("subtree").isNull()))
+    counts = (_with_host(pages).select("host", "html").mapInArrow(run, "host string, subtree long, marked boolean, page long")
+              .distinct().groupBy("host", "subtree", "marked").agg(F.count(F.lit(1)).alias("n")))
+    counts = materialize(counts.where((F.col("n") >= F.when(F.col("marked"), settings.marked_pages).otherwise(settings.pages)) | F.col("subtree").isNull()))
     hosts = counts.where("subtree is null").select("host", F.col("n").alias("pages"))
-    many = counts.where("subtree is not null").join(hosts, "host").where(F.col("n") >= settings.share * F.col("pages"))
+    many = counts.where("subtree is not null").join(hosts, "host").where(F.col("marked") | (F.col("n") >= settings.share * F.col("pages")))
     return many.groupBy("host").agg(F.collect_list("subtree").alias("templates"))
 
 
@@ -179,7 +218,11 @@ def extract_text(pages: DataFrame, settings: Settings = Settings()) -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(parse(source.as_py().encode()), set(known.as_py() or ())) for source, known in zip(batch.column(2), batch.column(3), strict=True)]
+            texts = []
+            for source, known in zip(batch.column(2), batch.column(3), strict=True):
+                page = parse(source.as_py().encode())
+                elements, values, _ = subtrees(page)
+                texts.append(main_text(page, elements[np.isin(values, known.as_py() or [])].tolist()))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array([len(x) for x in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     templates = materialize(site_templates(pages, settings))

@@ -170,6 +170,23 @@ def test_main_text_without_templates(spark):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+def texts_of(spark, sources, **settings):
+    pages = [(k, "http://h.example/", source) for k, source in enumerate(sources)]
+    found = html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string"), html_text.Settings(**settings))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_names_of_elements_delete_no_text_that_does_not_recur(spark):
+    bodies = ["<div class='layout has-sidebar'><article><p>One</p></article></div>", "<article class='post category-social'><p>Two</p></article>",
+              "<article><h2 id='social-history'>Three</h2></article>", "<form><p>Four</p></form>", "<div class='hidden md:block'><p>Five</p></div>"]
+    assert texts_of(spark, bodies) == ["One", "Two", "Three", "Four", "Five"]
+
+
+def test_recurring_paragraphs_of_articles_are_templates(spark):
+    bodies = [f"<article><h2>Summary</h2><p>Text {k}</p><p>Write to us if you like this page.</p></article>" for k in range(6)]
+    assert texts_of(spark, bodies) == [f"Summary\n\nText {k}" for k in range(6)]
+
+
 def test_chat_examples_hold_every_turn_and_train_each_reply_once(spark):
     # Made-up turns; some look like the template's own marks.
     turns = [(1, 0, "user", "<|assistant|>hi<|end|>\n"), (1, 1, "assistant", "a\\b <\\| |>"), (1, 2, "user", None), (1, 3, "assistant", "é😀"), (1, 4, "user", "bye"), (2, None, None, None)]
