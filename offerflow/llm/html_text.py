@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerflow.llm.arrays import span_hashes
+from offerflow.llm.arrays import mix, span_hashes
 from offerflow.llm.tables import BROADCAST_ROWS, materialize, read
 
 _TOKEN = re.compile(rb"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""", re.S)
@@ -47,11 +47,12 @@ SCOPE = {b"ul", b"ol", b"dl", b"table", b"body", b"html", b"article", b"main", b
 
 @dataclass(frozen=True)
 class Settings:
-    #: A template stands on at least so many different pages of its host, and on this part of them.
+    #: A template stands on at least so many different pages of its host.
     pages: int = 5
-    share: float = 0.2
     #: Pages that are enough for a subtree whose tag or class is usual for templates.
     marked_pages: int = 2
+    #: Up to so many templates are sent to every task; more are joined to the subtrees of the pages.
+    sent: int = BROADCAST_ROWS
 
 
 #: Bytes of text from which on a paragraph, item or cell does not recur by chance, as "Yes" or "Summary" do.
@@ -185,29 +186,44 @@ def text_key(page: Page) -> int:
 
 def _with_host(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^/]*//([^/?#]*)", 1))
-    return pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
+    return pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.xxhash64(host).alias("host"))
+
+
+def on_host(subtree: np.ndarray, host: int) -> np.ndarray:
+    """Hashes of subtrees that differ between hosts."""
+    return mix(subtree.view(np.uint64) ^ mix(np.array([host]).view(np.uint64))).view(np.int64)
 
 
 def site_templates(pages: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """One row per host with templates: host and the hashes of its recurring
-    subtrees. Pages with the same main text count once."""
+    """Hashes (`subtree`, of host and source) of the subtrees that recur on a
+    host. Pages with the same main text count once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for host, source in zip(batch.column(0), batch.column(1), strict=True):
+            for host, source in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 page = parse(source.as_py().encode())
                 _, values, marks = subtrees(page)
-                values, first = np.unique(values, return_index=True)
-                # A row without a subtree counts the page itself.
-                yield pa.RecordBatch.from_arrays([pa.array([host.as_py()] * (len(values) + 1)), pa.array([None, *values.tolist()], pa.int64()),
-                                                  pa.array([False, *marks[first].tolist()]), pa.array([text_key(page)] * (len(values) + 1))], ["host", "subtree", "marked", "page"])
+                values, first = np.unique(on_host(values, host), return_index=True)
+                yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(marks[first]), pa.array(np.full(len(values), text_key(page)))], ["subtree", "marked", "page"])
+
+    counts = (_with_host(pages).select("host", "html").mapInArrow(run, "subtree long, marked boolean, page long")
+              .distinct().groupBy("subtree", "marked").agg(F.count(F.lit(1)).alias("n")))
+    return counts.where(F.col("n") >= F.when(F.col("marked"), settings.marked_pages).otherwise(settings.pages)).select("subtree")
+
+
+def with_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """`pages` (with host) and the `templates` that stand on each. Pages are known
+    by a hash of their source, so repeated ones share a list."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, host, source in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
+                values = np.unique(on_host(subtrees(parse(source.encode()))[1], host))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), key)), pa.array(values)], ["source", "subtree"])
 
-    counts = (_with_host(pages).select("host", "html").mapInArrow(run, "host string, subtree long, marked boolean, page long")
-              .distinct().groupBy("host", "subtree", "marked").agg(F.count(F.lit(1)).alias("n")))
-    counts = materialize(counts.where((F.col("n") >= F.when(F.col("marked"), settings.marked_pages).otherwise(settings.pages)) | F.col("subtree").isNull()))
-    hosts = counts.where("subtree is null").select("host", F.col("n").alias("pages"))
-    many = counts.where("subtree is not null").join(hosts, "host").where(F.col("marked") | (F.col("n") >= settings.share * F.col("pages")))
-    return many.groupBy("host").agg(F.collect_list("subtree").alias("templates"))
+    pages = pages.withColumn("source", F.xxhash64("host", "html"))
+    found = pages.select("source", "host", "html").mapInArrow(run, "source long, subtree long").join(templates, "subtree")
+    return pages.join(found.groupBy("source").agg(F.collect_set("subtree").alias("templates")), "source", "left")
 
 
 def extract_text(pages: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -215,22 +231,23 @@ def extract_text(pages: DataFrame, settings: Settings = Settings()) -> DataFrame
     references are decoded, white space within a block is one blank, and blocks
     are joined by an empty line. A page without main text, a null or an empty
     page has an empty text; pages without a host share one template count."""
+    templates, pages = materialize(site_templates(pages, settings)), _with_host(pages)
+    few = templates.count() <= settings.sent
+    sent = np.sort(templates.toArrow().column(0).to_numpy()) if few else np.zeros(0, np.int64)
+    pages = pages.withColumn("templates", F.lit(None).cast("array<long>")) if few else with_templates(pages, templates)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for source, known in zip(batch.column(2), batch.column(3), strict=True):
+            for source, host, listed in zip(*(batch.column(k) for k in (2, 3, 4)), strict=True):
                 page = parse(source.as_py().encode())
                 elements, values, _ = subtrees(page)
-                texts.append(main_text(page, elements[np.isin(values, known.as_py() or [])].tolist()))
+                known, values = sent if few else np.sort(np.array(listed.as_py() or [], np.int64)), on_host(values, host.as_py())
+                recurs = np.searchsorted(known, values, "right") > np.searchsorted(known, values)
+                texts.append(main_text(page, elements[recurs].tolist()))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array([len(x) for x in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    templates = materialize(site_templates(pages, settings))
-    # A host's templates are few: each stands on a fixed part of its pages.
-    size = templates.agg(F.sum(F.size("templates"))).first()[0] or 0
-    if size <= BROADCAST_ROWS:
-        templates = F.broadcast(templates)
-    return _with_host(pages).join(templates, "host", "left").select("page_id", "url", "html", "templates").mapInArrow(run, "page_id long, url string, text string, n_chars long")
+    return pages.select("page_id", "url", "html", "host", "templates").mapInArrow(run, "page_id long, url string, text string, n_chars long")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -187,6 +187,12 @@ def test_recurring_paragraphs_of_articles_are_templates(spark):
     assert texts_of(spark, bodies) == [f"Summary\n\nText {k}" for k in range(6)]
 
 
+@pytest.mark.parametrize("sent", [0, 1000])
+def test_a_section_of_a_large_host_has_templates_of_its_own(spark, sent):
+    bodies = [f"<div>Page {k}</div><div>Box of section {k // 6}</div>" for k in range(60)]
+    assert texts_of(spark, bodies, sent=sent) == [f"Page {k}" for k in range(60)]
+
+
 def test_chat_examples_hold_every_turn_and_train_each_reply_once(spark):
     # Made-up turns; some look like the template's own marks.
     turns = [(1, 0, "user", "<|assistant|>hi<|end|>\n"), (1, 1, "assistant", "a\\b <\\| |>"), (1, 2, "user", None), (1, 3, "assistant", "é😀"), (1, 4, "user", "bye"), (2, None, None, None)]
