@@ -142,6 +142,23 @@ def test_likelihood_ranks_natural_order_above_shuffled_words(spark):
     assert [(r.n_words, r.log_likelihood, r.score) for r in found[61:]] == [(0, 0.0, None)] * 2
 
 
+@pytest.mark.parametrize("common", [pseudo_likelihood.Settings.common, 2.0])
+def test_likelihood_tells_rare_words_apart_by_their_neighbours(spark, common):
+    rng = random.Random(3)
+    words = [f"word{k}" for k in range(400)]
+    shuffled = rng.sample(words, len(words))
+    docs = documents(spark, [" ".join(words)] * 600 + [" ".join(shuffled)])
+    found = pseudo_likelihood.pseudo_likelihood(docs, pseudo_likelihood.Settings(stride=1, common=common)).orderBy("doc_id").collect()
+    assert found[0].score > -np.log(400) + 3 > found[600].score + 3
+
+
+def test_likelihood_without_context_is_the_share_of_a_word(spark):
+    texts = ["a"] * 5 + ["b"] * 3 + ["c"] * 2
+    docs = documents(spark, texts)
+    found = pseudo_likelihood.pseudo_likelihood(docs, pseudo_likelihood.Settings(rate=0.0)).collect()
+    assert all(abs(r.score - np.log(texts.count(texts[r.doc_id]) / 10)) < 1e-3 for r in found)
+
+
 def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = [x.tolist() for x in rng.normal(size=(600, 16)).astype(np.float32)]
