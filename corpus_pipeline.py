@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offerflow.config import run_folder
 from offerflow.llm.encoding import tokenizer_path
 from offerflow.llm.exact_dedup import exact_groups
-from offerflow.llm.language import UNDETERMINED, learned_from, predicted_languages
+from offerflow.llm.language import in_known_language, learned_from
 from offerflow.llm.near_dedup import near_duplicates
 from offerflow.llm.packing import pack_documents
 from offerflow.llm.tables import broadcast_if_small, materialize, read
@@ -25,9 +25,8 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with text in a language; those without a letter go."""
-    found = predicted_languages(docs, learned_from(docs))
-    return _without(docs, found.where(found["lang_pred"] == UNDETERMINED))
+    """Documents with text in one of the languages that occur in `lang`."""
+    return in_known_language(docs, learned_from(docs))
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -45,6 +45,11 @@ class Settings:
     hashes: int = 3
 
 
+#: Part of a text's n-grams that the filter of its language holds at least, and n-grams from which on this can be told.
+LEAST_HELD, LEAST_NGRAMS = 0.2, 10
+_BLANKS = np.uint32(0x202020)
+
+
 def ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Codes of the n-grams of all texts and the offset of each text's first one."""
     data = _FOLD[data].astype(np.uint32)
@@ -152,6 +157,25 @@ def predicted_languages(docs: DataFrame, filters: Filters) -> DataFrame:
     return docs.select("doc_id", "text", letters.alias("letters")).mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
+def in_known_language(docs: DataFrame, filters: Filters) -> DataFrame:
+    """The rows of `docs` whose text has a letter and, unless it is very short, enough
+    n-grams of one language. If no language was learned, a letter is enough."""
+    place = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, data, offsets in text_slices(batch.column(place)):
+                code, starts = ngrams(data, offsets)
+                telling = code != _BLANKS
+                starts = np.append(0, np.cumsum(telling))[starts]
+                n = np.diff(starts)
+                held = filters.counts(code[telling], starts).max(axis=1)
+                yield batch.slice(row, end - row).filter(pa.array((n < LEAST_NGRAMS) | (held >= LEAST_HELD * n)))
+
+    docs = docs.where(docs["text"].rlike(r"\p{L}"))
+    return docs.mapInArrow(run, docs.schema) if filters.languages else docs
+
+
 def held_out_language() -> Column:
     return held_out(folds=3, fold=1)
 
