@@ -5,7 +5,7 @@ A word's hash gives it a code of a few digits. The network predicts the digits o
 after another, starting from how common each is after those before it, so that
 every word has outputs of its own whatever the size of the vocabulary. Words of the
 same code are told apart by their counts in the whole corpus. Each task trains a
-copy of the network on its own texts, and the copies are averaged by the
+copy of the network on all words of its texts, and the copies are averaged by the
 number of words they have seen.
 """
 
@@ -41,8 +41,6 @@ class Settings:
     #: Hash values of words in the network's input.
     inputs: int = 2_048
     hidden: int = 32
-    #: Every so many-th word of each text is a training target.
-    stride: int = 8
     rate: float = 0.3
     batch: int = 256
     #: Words that make up at least this part of the corpus have their counts sent to every task; all others are joined.
@@ -174,7 +172,7 @@ class Network:
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary, settings: Settings) -> Network:
-    """One pass over all texts in all tasks, then the average of the copies."""
+    """One pass over all words of all texts in all tasks, then the average of the copies."""
     prior = vocabulary.prior
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +181,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, settings: Settings) -> Networ
             for _, _, data, offsets in text_slices(batch.column(0)):
                 words, rows = word_hashes(data, offsets)
                 windows, codes = Windows(words, rows, settings), code_of(words)
-                targets = np.random.default_rng(len(words)).permutation(np.arange(seen % settings.stride, len(words), settings.stride))
+                targets = np.random.default_rng(len(words)).permutation(len(words))
                 for at in range(0, len(targets), settings.batch):
                     some = targets[at : at + settings.batch]
                     network.step(windows[some], codes[some])

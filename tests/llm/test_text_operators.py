@@ -137,7 +137,7 @@ def test_likelihood_ranks_natural_order_above_shuffled_words(spark):
     shuffled = texts[0].split()
     rng.shuffle(shuffled)
     docs = documents(spark, [*texts, " ".join(shuffled), None, ""])
-    found = pseudo_likelihood.pseudo_likelihood(docs, pseudo_likelihood.Settings(stride=1)).orderBy("doc_id").collect()
+    found = pseudo_likelihood.pseudo_likelihood(docs).orderBy("doc_id").collect()
     assert found[0].score > found[60].score + 0.5
     assert [(r.n_words, r.log_likelihood, r.score) for r in found[61:]] == [(0, 0.0, None)] * 2
 
@@ -148,7 +148,7 @@ def test_likelihood_tells_rare_words_apart_by_their_neighbours(spark, common):
     words = [f"word{k}" for k in range(400)]
     shuffled = rng.sample(words, len(words))
     docs = documents(spark, [" ".join(words)] * 600 + [" ".join(shuffled)])
-    found = pseudo_likelihood.pseudo_likelihood(docs, pseudo_likelihood.Settings(stride=1, common=common)).orderBy("doc_id").collect()
+    found = pseudo_likelihood.pseudo_likelihood(docs, pseudo_likelihood.Settings(common=common)).orderBy("doc_id").collect()
     assert found[0].score > -np.log(400) + 3 > found[600].score + 3
 
 
