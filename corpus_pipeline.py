@@ -2,11 +2,14 @@
 copies, and packing into sequences.
 
 Each stage is a function of (spark, docs, sf_dir). All but the last return the
-columns of `docs` for the documents that they keep."""
+columns of `docs` for the documents that they keep, and `row_key`, which tells
+rows apart whatever their doc_id. It is fixed once a stage's output is written,
+so each stage reads what the one before wrote."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerflow.config import run_folder
 from offerflow.llm.encoding import tokenizer_path
@@ -18,31 +21,48 @@ from offerflow.llm.tables import broadcast_if_small, materialize, read
 from offerflow.llm.toxicity import toxicity_scores, trained_on
 
 
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """`docs` with a row_key, written first if there is none yet."""
+    if "row_key" in docs.columns:
+        return docs
+    folder = run_folder(spark, "keyed")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(f"{folder}/docs")
+    return spark.read.parquet(f"{folder}/docs")
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """The texts of `docs` under their row_key as doc_id."""
+    return docs.select(F.col("row_key").alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of `docs` whose doc_id is not among the rejected ones."""
+    """The rows of `docs` whose row_key is not among the rejected ids."""
     ids = broadcast_if_small(materialize(rejected.select(rejected["doc_id"].alias("_rejected_id"))))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_rejected_id"]), "left_anti")
+    return docs.join(ids, docs["row_key"] == ids["_rejected_id"], "left_anti")
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with text in one of the languages that occur in `lang`."""
-    return in_known_language(docs, learned_from(docs))
+    return in_known_language(docs, learned_from(docs)).withColumn("row_key", F.monotonically_increasing_id())
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not predicted to be toxic."""
-    scores = toxicity_scores(docs, trained_on(docs, read(spark, sf_dir, "labels")))
+    docs = _keyed(spark, docs)
+    scores = toxicity_scores(_by_key(docs), trained_on(docs, read(spark, sf_dir, "labels")))
     return _without(docs, scores.where("predicted = 1"))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text."""
-    return _without(docs, exact_groups(docs).where("not kept"))
+    docs = _keyed(spark, docs)
+    return _without(docs, exact_groups(_by_key(docs)).where("not kept"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    docs = _keyed(spark, docs)
+    return _without(docs, near_duplicates(_by_key(docs)).where("not kept"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,3 +27,11 @@ def test_text_in_no_language_goes(spark, scratch):
     noise = [(50, "".join(rng.choices("bcdfghjkqvxz", k=300)), "en"), (51, "x " + "".join(rng.choices("#%&@\u2603\u2606", k=300)), None)]
     texts = [text for _, text in kept(spark, corpus_pipeline.language, clean + [(k, text, None) for k, text, _ in noise], scratch)]
     assert sorted(texts) == sorted(text for _, text, _ in clean)
+
+
+def test_one_row_of_each_text_stays_whatever_its_id(spark, scratch):
+    a, b, c, d = (prose(k) for k in range(4))
+    rows = [(None, a, None), (None, a, None), (None, b, None), (7, c, None), (7, c, None), (7, d, None)]
+    expected = sorted([(None, a), (None, b), (7, c), (7, d)], key=str)
+    assert kept(spark, corpus_pipeline.exact_dedup, rows, scratch) == expected
+    assert kept(spark, corpus_pipeline.near_dedup, rows, scratch) == expected
