@@ -160,20 +160,21 @@ def predicted_languages(docs: DataFrame, filters: Filters) -> DataFrame:
 def in_known_language(docs: DataFrame, filters: Filters) -> DataFrame:
     """The rows of `docs` whose text has a letter and, unless it is very short, enough
     n-grams of one language. If no language was learned, a letter is enough."""
-    place = docs.columns.index("text")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, end, data, offsets in text_slices(batch.column(place)):
-                code, starts = ngrams(data, offsets)
-                telling = code != _BLANKS
-                starts = np.append(0, np.cumsum(telling))[starts]
-                n = np.diff(starts)
-                held = filters.counts(code[telling], starts).max(axis=1)
-                yield batch.slice(row, end - row).filter(pa.array((n < LEAST_NGRAMS) | (held >= LEAST_HELD * n)))
+    @F.arrow_udf("boolean")
+    def known(texts: pa.Array) -> pa.Array:
+        found = [np.zeros(0, bool)]
+        for _, _, data, offsets in text_slices(texts):
+            code, starts = ngrams(data, offsets)
+            telling = code != _BLANKS
+            starts = np.append(0, np.cumsum(telling))[starts]
+            n = np.diff(starts)
+            held = filters.counts(code[telling], starts).max(axis=1)
+            found.append((n < LEAST_NGRAMS) | (held >= LEAST_HELD * n))
+        return pa.array(np.concatenate(found))
 
     docs = docs.where(docs["text"].rlike(r"\p{L}"))
-    return docs.mapInArrow(run, docs.schema) if filters.languages else docs
+    return docs.where(known(docs["text"])) if filters.languages else docs
 
 
 def held_out_language() -> Column:

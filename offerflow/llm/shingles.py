@@ -10,6 +10,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
+#: Its powers weight the words of a shingle, so that no other order of them has the same sum.
+_FACTOR = 0xD6E8FEB86659FD93
 #: Shingles whose hash values are taken at once, so that they stay in the cache.
 _BLOCK = 512
 
@@ -35,7 +37,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.n
     padded = np.concatenate([hashes, np.zeros(words, np.uint64)])
     total = np.zeros(len(hashes), np.uint64)
     for k in range(words):
-        total += padded[k : k + len(hashes)] * np.uint64(0xD6E8FEB86659FD93 + 2 * k * 0x5851F42D4C957F2D & (1 << 64) - 1)
+        total += padded[k : k + len(hashes)] * np.uint64(pow(_FACTOR, k + 1, 1 << 64))
     runs = mix(total)
     sets = []
     for a, b in zip(rows[:-1].tolist(), rows[1:].tolist(), strict=True):

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import json
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import tiktoken
@@ -15,8 +15,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 from offerflow.llm.arrays import gather, row_ends, span_hashes
 
 LETTER, NUMBER, OTHER, SPACE, UNKNOWN = range(5)
-#: Words whose ids a Python worker remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+#: Bytes in which a Python worker remembers words and their ids; beyond that it starts afresh.
+REMEMBERED_BYTES = 32_000_000
 
 
 class WordEncoder:
@@ -54,9 +54,22 @@ class WordEncoder:
         return [special.get(word) or self.merger.encode_ordinary(word) for word in words]
 
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
-        self.ids = np.zeros(1 << 16, np.uint32)
-        self.starts = np.zeros(1, np.int64)
+        #: Hashes of the words in ascending order, and where in `ids` each one's ids start and how many they are.
+        self.keys = np.zeros(0, np.uint64)
+        self.starts = np.zeros(0, np.int64)
+        self.lengths = np.zeros(0, np.int32)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _remember(self, keys: np.ndarray, words: list[str]) -> None:
+        """Encode words that are not known yet; `keys` are their hashes, ascending."""
+        encoded = self._encode_words(words)
+        lengths = np.fromiter(map(len, encoded), np.int32, len(encoded))
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32, lengths.sum())
+        place = np.searchsorted(self.keys, keys)
+        self.starts = np.insert(self.starts, place, len(self.ids) + np.cumsum(lengths, dtype=np.int64) - lengths)
+        self.lengths = np.insert(self.lengths, place, lengths)
+        self.keys = np.insert(self.keys, place, keys)
+        self.ids = np.concatenate([self.ids, ids])
 
     def _kinds(self, characters: np.ndarray) -> np.ndarray:
         """Letter, number, white space or other, as the tokenizer itself splits."""
@@ -96,24 +109,13 @@ class WordEncoder:
         """All ids of the texts, and the offset of each text's first id."""
         starts, words = self.split(data, offsets)
         keys, first, inverse = np.unique(span_hashes(data, starts[:-1], starts[1:]), return_index=True, return_inverse=True)
-        if len(self.slots) > REMEMBERED_WORDS:
+        if sum(x.nbytes for x in (self.keys, self.starts, self.lengths, self.ids)) > REMEMBERED_BYTES:
             self._forget()
-        slots = np.fromiter(map(self.slots.get, keys.tolist(), repeat(-1)), np.int64, len(keys))
-        if (new := np.flatnonzero(slots < 0)).size:
+        if (new := np.flatnonzero(~np.isin(keys, self.keys, assume_unique=True))).size:
             raw = data.tobytes()
-            texts = [raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(), starts[first[new] + 1].tolist(), strict=True)]
-            encoded = self._encode_words(texts)
-            lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            slots[new] = np.arange(len(self.slots), len(self.slots) + len(new))
-            self.slots.update(zip(keys[new].tolist(), slots[new].tolist(), strict=True))
-            used = self.starts[-1]
-            ends = used + np.cumsum(lengths)
-            if ends[-1] > len(self.ids):
-                self.ids = np.concatenate([self.ids[:used], np.zeros(ends[-1], np.uint32)])
-            self.ids[used : ends[-1]] = np.fromiter(chain.from_iterable(encoded), np.uint32, ends[-1] - used)
-            self.starts = np.append(self.starts, ends)
-        slots = slots[inverse]
-        lengths = self.starts[slots + 1] - self.starts[slots]
+            self._remember(keys[new], [raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(), starts[first[new] + 1].tolist(), strict=True)])
+        slots = np.searchsorted(self.keys, keys)[inverse]
+        lengths = self.lengths[slots].astype(np.int64)
         return gather(self.ids, self.starts[slots], lengths), np.append(0, np.cumsum(lengths))[words]
 
     def pieces(self) -> list[bytes]:

@@ -35,3 +35,36 @@ def test_one_row_of_each_text_stays_whatever_its_id(spark, scratch):
     expected = sorted([(None, a), (None, b), (7, c), (7, d)], key=str)
     assert kept(spark, corpus_pipeline.exact_dedup, rows, scratch) == expected
     assert kept(spark, corpus_pipeline.near_dedup, rows, scratch) == expected
+
+
+def test_a_column_of_the_table_is_not_taken_for_the_key(spark, scratch):
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet", mode="overwrite")
+    docs = spark.createDataFrame([(1, "same text", None, 5), (2, "same text", None, 6), (3, "other text", None, 5)], SCHEMA + ", row_key int")
+    for stage in (corpus_pipeline.exact_dedup, lambda *x: corpus_pipeline.exact_dedup(x[0], written(corpus_pipeline.language(*x), scratch), x[2])):
+        assert sorted((r.text, r.row_key) for r in stage(spark, docs, scratch).collect()) in ([("other text", 5), ("same text", n)] for n in (5, 6))
+
+
+def written(docs, scratch):
+    docs.write.parquet(f"{scratch}/written", mode="overwrite")
+    return docs.sparkSession.read.parquet(f"{scratch}/written")
+
+
+def test_toxic_documents_go(spark, scratch):
+    # Texts and labels made up for this test.
+    texts = [(k, prose(k, 30) + (" you vile dreadful fool" if k % 4 == 0 else ""), "en") for k in range(200)]
+    spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(200)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet", mode="overwrite")
+    found = [row.doc_id for row in corpus_pipeline.toxicity(spark, spark.createDataFrame(texts, SCHEMA), scratch).collect()]
+    assert sorted(found) == [k for k in range(200) if k % 4]
+
+
+def test_the_whole_pipeline_packs_what_its_stages_keep(spark, scratch):
+    clean = [(k, prose(k), "en") for k in range(60)]
+    near = clean[0][1] + " one word more"
+    copies = [(100, clean[3][1], "en"), (101, near, "en"), (102, "12 !", None), (103, None, "en")]
+    spark.createDataFrame(clean + copies, SCHEMA).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    packed = corpus_pipeline.run(spark, scratch)
+    kept = {row.doc_id for row in packed.collect()}
+    assert len(kept) == 60 and kept >= set(range(1, 60)) - {3} and len(kept & {0, 101}) == 1 and len(kept & {3, 100}) == 1
+    spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/documents.parquet", mode="overwrite")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
