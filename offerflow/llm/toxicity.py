@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerflow.llm.arrays import text_slices
-from offerflow.llm.tables import read
+from offerflow.llm.tables import materialize, read
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -106,24 +106,54 @@ def logistic(lines: np.ndarray, columns: np.ndarray, values: np.ndarray, labels:
     return weights, float(bias)
 
 
+def telling_ngrams(labelled: DataFrame, totals: np.ndarray, settings: Settings) -> DataFrame:
+    """The hash values (`value`) with enough evidence and their log-count `ratio`.
+    Tasks count n-grams in tables of fixed size, which Spark adds up."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, 1 << settings.bits), np.int64)
+        for batch in batches:
+            labels = batch.column(1).to_numpy()
+            for row, _, data, offsets in text_slices(batch.column(0)):
+                line, value = present(data, offsets, settings)
+                for kind in (0, 1):
+                    np.add.at(counts[kind], value[labels[row + line] == kind], 1)
+        used = np.flatnonzero(counts.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, *counts[:, used])], ["value", "other", "toxic"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ratio = count_ratios(np.stack([batch.column(k).to_numpy() for k in (1, 2)]), totals, settings)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ratio)], ["value", "ratio"]).filter(pa.array(ratio != 0))
+
+    counts = labelled.select("text", "toxic").mapInArrow(count, "value long, other long, toxic long")
+    return counts.groupBy("value").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).mapInArrow(choose, "value long, ratio double")
+
+
 def train(labelled: DataFrame, settings: Settings = Settings()) -> Model:
     """Fit on `labelled` (doc_id, text, toxic 0 or 1), which `training_rows`
-    bounds. Without texts of both kinds every text gets their common share."""
-    table = labelled.select("text", "toxic").toArrow()
-    texts, labels = table.column(0).combine_chunks(), table.column(1).to_numpy().astype(np.int64)
-    size = 1 << settings.bits
-    counts = np.zeros((2, size))
-    for row, _, data, offsets in text_slices(texts):
-        line, value = present(data, offsets, settings)
-        for kind in (0, 1):
-            counts[kind] += np.bincount(value[labels[row + line] == kind], minlength=size)
-    ratio = count_ratios(counts, np.bincount(labels, minlength=2)[:2], settings)
-    chosen = np.flatnonzero(ratio)
-    # A second pass keeps only the chosen n-grams, so memory does not grow with the texts.
-    found = [(row + line, value) for row, _, data, offsets in text_slices(texts) for line, value in [present(data, offsets, settings, ratio != 0)]]
-    lines, values = (np.concatenate([np.zeros(0, np.int64), *parts]) for parts in (zip(*found, strict=True) if found else ((), ())))
-    weights, bias = logistic(lines, np.searchsorted(chosen, values), ratio[values], labels, len(chosen), settings.penalty)
-    return Model(chosen, weights * ratio[chosen], bias, settings)
+    bounds. Only the chosen n-grams of each text reach the driver, not the texts.
+    Without texts of both kinds every text gets their common share."""
+    labelled = materialize(labelled)
+    totals = np.array(labelled.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first(), np.int64)
+    found = telling_ngrams(labelled, totals, settings).toArrow().sort_by("value")
+    chosen, ratio = (found.column(name).to_numpy() for name in ("value", "ratio"))
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.zeros(1 << settings.bits, bool)
+        wanted[chosen] = True
+        for batch in batches:
+            for row, end, data, offsets in text_slices(batch.column(0)):
+                line, value = present(data, offsets, settings, wanted)
+                ends = np.searchsorted(line, np.arange(end - row + 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([batch.column(1)[row:end], pa.ListArray.from_arrays(pa.array(ends), pa.array(np.searchsorted(chosen, value).astype(np.int32)))], ["toxic", "columns"])
+
+    rows = labelled.select("text", "toxic").mapInArrow(features, "toxic int, columns array<int>").toArrow()
+    lists = rows.column("columns").combine_chunks()
+    columns = lists.flatten().to_numpy()
+    lines = np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy())
+    weights, bias = logistic(lines, columns, ratio[columns], rows.column("toxic").to_numpy().astype(np.int64), len(chosen), settings.penalty)
+    return Model(chosen, weights * ratio, bias, settings)
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:

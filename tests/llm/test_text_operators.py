@@ -76,8 +76,10 @@ def test_exact_groups_compare_whole_texts(spark, digest):
             assert (found[k].keep_id, found[k].group_size, found[k].kept) == (max(ids), len(ids), k == max(ids))
 
 
-def test_near_duplicates_equal_brute_force(spark):
-    texts = [None, "", "one", "One", "two words"]
+@pytest.mark.parametrize("size", [4, 5])
+def test_near_duplicates_equal_brute_force(spark, size):
+    # The last texts hold the same words in mirrored order.
+    texts = [None, "", "one", "One", "two words", "a b b a", "b a a b", "a b c b a", "b a c a b"]
     for k in range(12):
         words = prose(k, 80).split()
         texts.append(" ".join(words))
@@ -87,14 +89,14 @@ def test_near_duplicates_equal_brute_force(spark):
     sets = []
     for text in texts:
         w = (text or "").lower().split()
-        sets.append({tuple(w[i : i + 5]) for i in range(len(w) - 4)} or ({tuple(w)} if w else set()))
+        sets.append({tuple(w[i : i + size]) for i in range(len(w) - size + 1)} or ({tuple(w)} if w else set()))
     label = list(range(len(texts)))
     for a in range(len(texts)):
         for b in range(a):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 low, high = sorted((label[a], label[b]))
                 label = [low if x == high else x for x in label]
-    found = near_dedup.near_duplicates(documents(spark, texts)).orderBy("doc_id").collect()
+    found = near_dedup.near_duplicates(documents(spark, texts), near_dedup.Forest(words=size)).orderBy("doc_id").collect()
     assert [r.component_id for r in found] == label
     assert [r.n_shingles for r in found] == [len(x) for x in sets]
     assert near_dedup.near_duplicates(documents(spark, texts[:2])).where("kept").count() == 2
