@@ -2,8 +2,8 @@
 code-list exports and Parquet tables.
 
 Daily outputs are directories partitioned by ``run_date`` and written with
-dynamic partition overwrite, so a rerun of a day replaces exactly that
-day's partition and leaves the others alone; Spark's commit protocol only
+partition overwrite, so a rerun of a day replaces exactly that day's
+partition, even by nothing, and leaves the others alone; Spark's commit protocol only
 publishes a partition's files when the job succeeds. All reads use a
 declared schema.
 
@@ -16,8 +16,9 @@ characters. An empty string reads back as null.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,7 +35,7 @@ def _day_literal(run_date) -> F.Column:
 
 
 def _with_day(df: DataFrame, run_date) -> DataFrame:
-    if run_date is None and "run_date" in df.columns:
+    if "run_date" in df.columns and (run_date is None or isinstance(run_date, (list, tuple, set))):
         return df
     return df.withColumn("run_date", _day_literal(run_date))
 
@@ -50,12 +51,29 @@ def _days_filter(df: DataFrame, run_date) -> DataFrame:
 
 def _overwrite_days(df: DataFrame, root: str, run_date) -> tuple[DataFrameWriter, str]:
     """Writer and path that replace the days of ``df``. A single day's folder is
-    replaced even if the day has no rows now, so a rerun leaves no old ones."""
+    replaced even if the day has no rows now, so a rerun leaves no old ones.
+    Several days are left to `_replace_days`."""
     if run_date is None:
         return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date"), root
     return df.drop("run_date").write.mode("overwrite").option("partitionOverwriteMode", "static"), f"{root}/run_date={run_date}"
 
 
+def _replace_days(df: DataFrame, root: str, run_date, save: Callable[[DataFrameWriter, str], None]) -> None:
+    """Replace one day, or each of a list of days, by the rows of ``df``. Days of
+    the list that have no rows now are emptied; all others are left alone."""
+    if not isinstance(run_date, (list, tuple, set)):
+        return save(*_overwrite_days(df, root, run_date))
+    if len(run_date) == 1:
+        return save(*_overwrite_days(df, root, *run_date))
+    written = Observation()
+    save(*_overwrite_days(df.observe(written, F.collect_set("run_date").alias("days")), root, None))
+    filled = {str(day) for day in written.get["days"]}
+    for day in sorted({str(day) for day in run_date} - filled):
+        folder = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/run_date={day}")
+        if folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+            save(*_overwrite_days(df.where(F.lit(False)), root, day))
+
+
 def _nulls_for_empty(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(*[empty_to_null(F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns])
 
@@ -69,10 +87,9 @@ FT_BRONZE_OPTIONS = {"sep": ",", "quote": PIPE, "escape": PIPE, "lineSep": "\n",
 def write_ft_bronze(rows: DataFrame, root: str, run_date) -> None:
     """Nine offer columns of one day as header-less, pipe-quoted CSV under
     ``root/run_date=D``, replacing that day's partition."""
-    keep = ["run_date"] if run_date is None else []
+    keep = ["run_date"] if "run_date" in rows.columns else []
     out = _with_day(rows.select(*keep, *schemas.FT_OFFER_COLUMNS), run_date)
-    writer, path = _overwrite_days(out, root, run_date)
-    writer.options(header="false", **FT_BRONZE_OPTIONS).csv(path)
+    _replace_days(out, root, run_date, lambda writer, path: writer.options(header="false", **FT_BRONZE_OPTIONS).csv(path))
 
 
 def read_ft_bronze(spark: SparkSession, root: str, run_date=None) -> DataFrame:
@@ -87,10 +104,9 @@ def read_ft_bronze(spark: SparkSession, root: str, run_date=None) -> DataFrame:
 def write_ft_silver(rows: DataFrame, root: str, run_date) -> None:
     """Silver snapshot of one day: CSV with a header, pipe as quote and
     escape character, replacing that day's partition."""
-    keep = ["run_date"] if run_date is None else []
+    keep = ["run_date"] if "run_date" in rows.columns else []
     out = _with_day(rows.select(*keep, *schemas.FT_OFFER_COLUMNS), run_date)
-    writer, path = _overwrite_days(out, root, run_date)
-    writer.options(header="true", **FT_BRONZE_OPTIONS).csv(path)
+    _replace_days(out, root, run_date, lambda writer, path: writer.options(header="true", **FT_BRONZE_OPTIONS).csv(path))
 
 
 def read_ft_silver(spark: SparkSession, root: str, run_date=None) -> DataFrame:
@@ -109,10 +125,9 @@ AZ_BRONZE_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "lineSep": "\n", "
 def write_az_bronze(rows: DataFrame, root: str, run_date) -> None:
     """Eleven AZ text fields of one day as standard CSV with one header
     (double quotes doubled inside values), replacing that day's partition."""
-    keep = ["run_date"] if run_date is None else []
+    keep = ["run_date"] if "run_date" in rows.columns else []
     out = _with_day(rows.select(*keep, *schemas.AZ_OFFER_COLUMNS), run_date)
-    writer, path = _overwrite_days(out, root, run_date)
-    writer.options(header="true", **AZ_BRONZE_OPTIONS).csv(path)
+    _replace_days(out, root, run_date, lambda writer, path: writer.options(header="true", **AZ_BRONZE_OPTIONS).csv(path))
 
 
 def read_az_bronze(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
@@ -179,9 +194,9 @@ def replace_table(df: DataFrame, path: str) -> None:
 
 
 def write_day_table(df: DataFrame, root: str, run_date) -> None:
-    """Replace one day's partition of a Parquet table partitioned by day."""
-    writer, path = _overwrite_days(_with_day(df, run_date), root, run_date)
-    writer.parquet(path)
+    """Replace a day's partition, or those of a list of days, of a Parquet table
+    partitioned by day."""
+    _replace_days(_with_day(df, run_date), root, run_date, lambda writer, path: writer.parquet(path))
 
 
 def days_in(df: DataFrame, first: dt.date, last: dt.date) -> list[dt.date]:
