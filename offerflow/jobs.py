@@ -19,7 +19,7 @@ from offerflow.operators import (approx, az_offers, dimensions, employers, histo
                                  reports)
 from offerflow.plans import collect, daily, snapshot
 from offerflow.plans.context import AZDay, FTDay
-from offerflow.sources import files, tables
+from offerflow.sources import files, jdbc, tables
 from offerflow.sources.fetch import Transport, request_grid
 from offerflow.sources.pages import az_entries, ft_entries
 from offerflow.streaming import ingest
@@ -428,6 +428,27 @@ def indicator_records(spark: SparkSession, data_dir: str, run_date: Day = None,
     return snapshot.indicator_records(ft, AZDay(spark, data_dir, run_date), code_rome)
 
 
+# ------------------------------------------------------------ databases
+
+def _dimensions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return dimensions.all_dimensions(*(tables.read_table(spark, data_dir, name) for name in
+                                       ("ft_rome_list", "ft_naf_list", "ft_commune_list", "ft_contract_list")), spark=spark)
+
+
+def dimension_jdbc_sync(spark: SparkSession, data_dir: str, url: str, user: str | None = None,
+                        password: str | None = None, driver: str | None = None) -> DataFrame:
+    """The four FT dimensions loaded into their database tables, all or none;
+    returns the tables read back as one (dimension, code, ...) result."""
+    return dimensions.dimensions_long(jdbc.load_dimensions(spark, _dimensions(spark, data_dir), url, None, user, password, driver))
+
+
+def az_offer_jdbc_sync(spark: SparkSession, data_dir: str, url: str, run_date: Day = None, user: str | None = None,
+                       password: str | None = None, driver: str | None = None) -> DataFrame:
+    """A day's AZ offers in place of all rows of the database table
+    ``az_offres``; returns the table read back."""
+    return jdbc.publish_az_offers(spark, AZDay(spark, data_dir, run_date).offres, url, user=user, password=password, driver=driver)
+
+
 # ------------------------------------------------------------ streaming
 
 def _stream_root(spark: SparkSession, name: str, out_root: str | None) -> str:
