@@ -4,7 +4,9 @@
 
 Without ``--out`` the first rows are printed. Daily jobs default to the
 latest collection day with landed offers. Collecting jobs also need
-``--transport MODULE:FUNCTION``, the function that calls the provider.
+``--transport MODULE:FUNCTION``, the function that calls the provider. Jobs that
+load a database need its JDBC ``--url``; the password is read from the variable
+OFFERFLOW_DB_PASSWORD.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import os
 
 from offerflow import jobs
 from offerflow.config import build_session
@@ -33,6 +36,9 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "show"])
     ap.add_argument("--master")
     ap.add_argument("--transport", metavar="MODULE:FUNCTION")
+    ap.add_argument("--url")
+    ap.add_argument("--user")
+    ap.add_argument("--driver")
     args = ap.parse_args(argv)
     fn = getattr(jobs, args.job)
     kwargs = {}
@@ -41,6 +47,10 @@ def main(argv: list[str] | None = None) -> None:
             ap.error(f"{args.job} needs --transport MODULE:FUNCTION")
         module, function = args.transport.split(":")
         kwargs["transport"] = getattr(importlib.import_module(module), function)
+    if "url" in inspect.signature(fn).parameters:
+        if not args.url:
+            ap.error(f"{args.job} needs --url")
+        kwargs.update(url=args.url, user=args.user, driver=args.driver, password=os.environ.get("OFFERFLOW_DB_PASSWORD"))
     spark = build_session(args.master)
     if args.run_date and "run_date" in inspect.signature(fn).parameters:
         kwargs["run_date"] = args.run_date

@@ -44,6 +44,18 @@ def collect_az(spark: SparkSession, data_dir: str, transport: Transport, run_dat
     return collect.collect_az(spark, data_dir, transport, run_date)
 
 
+def ft_collect_day(spark: SparkSession, data_dir: str, transport: Transport, run_date: Day = None, **limits) -> DataFrame:
+    """A day's FT pages collected; returns where each of its offers was found."""
+    pages = collect.collect_ft(spark, data_dir, transport, run_date, **limits)
+    return collect.ft_collected_offers(_ft_pages(spark, data_dir), run_date or pages.agg(F.max("run_date")).first()[0])
+
+
+def az_collect_day(spark: SparkSession, data_dir: str, transport: Transport, run_date: Day = None, **limits) -> DataFrame:
+    """A day's AZ pages collected; returns where each of its offers was found."""
+    pages = collect.collect_az(spark, data_dir, transport, run_date, **limits)
+    return collect.az_collected_offers(_az_pages(spark, data_dir), run_date or pages.agg(F.max("run_date")).first()[0])
+
+
 # ------------------------------------------------------------ FT stages
 
 def ft_page_flatten(spark: SparkSession, data_dir: str, run_date: Day = None) -> DataFrame:

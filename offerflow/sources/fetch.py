@@ -50,11 +50,9 @@ def request_grid(rome_list: DataFrame, contract_list: DataFrame) -> DataFrame:
 
 def new_page_ids(run_number: int | None) -> F.Column:
     """Page ids that no other run gives: the run's number, then the row's
-    place in the run. Without a number the current minute is the run's; runs
-    that start within the same minute need numbers of their own."""
-    run = int(time.time() // 60) if run_number is None else run_number
+    place in the run. Without a number (0) they differ within one run only."""
     place = F.monotonically_increasing_id()
-    return (F.lit(run).cast("long") * PAGES_PER_RUN + F.shiftright(place, 33) * 2**24 + place.bitwiseAND(F.lit(2**33 - 1))).alias("page_id")
+    return (F.lit(run_number or 0).cast("long") * PAGES_PER_RUN + F.shiftright(place, 33) * 2**24 + place.bitwiseAND(F.lit(2**33 - 1))).alias("page_id")
 
 
 def _retrying(transport: Transport, request: dict, max_tries: int, pause_s: float,
