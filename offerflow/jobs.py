@@ -327,19 +327,29 @@ FT_HISTORY_FIELDS = list(schemas.FT_OFFER_COLUMNS)
 AZ_HISTORY_FIELDS = ["title", "company", "location", "category", "description", "created", "contract_type"]
 
 
-def ft_offer_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """FT offer history keyed by offer id over all days."""
-    return history.offer_history(ft_entries(_ft_pages(spark, data_dir)), FT_HISTORY_FIELDS)
+def _of_days(pages: DataFrame, days: list | None) -> DataFrame:
+    return pages if days is None else pages.where(F.col("run_date").isin([F.lit(str(day)).cast("date") for day in days]))
 
 
-def az_offer_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """AZ offer history keyed by offer id over all days."""
-    return history.offer_history(az_entries(_az_pages(spark, data_dir)), AZ_HISTORY_FIELDS)
+def ft_offer_history_merge(spark: SparkSession, data_dir: str, out_root: str | None = None, days: list | None = None) -> DataFrame:
+    """The given days (default: all landed ones) merged into the FT offer
+    history stored under ``out_root``; returns the history."""
+    root = out_root or run_folder(spark, "ft_offer_history_merge")
+    return history.merge_day_into(spark, f"{root}/ft_offer_history", ft_entries(_of_days(_ft_pages(spark, data_dir), days)), FT_HISTORY_FIELDS)
 
 
-def ft_offer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every FT offer with its validity period."""
-    return history.offer_versions(ft_entries(_ft_pages(spark, data_dir)), FT_HISTORY_FIELDS)
+def az_offer_history_merge(spark: SparkSession, data_dir: str, out_root: str | None = None, days: list | None = None) -> DataFrame:
+    """The given days (default: all landed ones) merged into the AZ offer
+    history stored under ``out_root``; returns the history."""
+    root = out_root or run_folder(spark, "az_offer_history_merge")
+    return history.merge_day_into(spark, f"{root}/az_offer_history", az_entries(_of_days(_az_pages(spark, data_dir), days)), AZ_HISTORY_FIELDS)
+
+
+def ft_offer_versions(spark: SparkSession, data_dir: str, out_root: str | None = None, days: list | None = None) -> DataFrame:
+    """Every version of every FT offer with its validity period, kept under
+    ``out_root`` and renewed for the offers of the given days (default: all)."""
+    root = out_root or run_folder(spark, "ft_offer_versions")
+    return history.merge_versions_into(spark, f"{root}/ft_offer_versions", ft_entries(_ft_pages(spark, data_dir)), days, FT_HISTORY_FIELDS)
 
 
 # ------------------------------------------------------------ approximate
