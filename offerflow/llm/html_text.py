@@ -4,7 +4,9 @@ Element subtrees are hashed by their source and counted per host. Subtrees that
 recur on several different pages of a host are its template and are deleted,
 wherever they stand. A tag or class that is usual for menus, adverts or notices
 deletes nothing by itself: such a subtree only needs to recur on fewer pages.
-Of a page with an article or main element, the text is what that holds.
+Headings and paragraphs of an article may be quoted elsewhere; they are template
+only if they stand on most pages of the host. Of a page whose article or main
+elements hold a quarter of its text or more, the text is what they hold.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from offerflow.llm.arrays import mix, span_hashes
 from offerflow.llm.tables import BROADCAST_ROWS, materialize, read
 
-_TOKEN = re.compile(rb"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""", re.S)
+_TOKEN = re.compile(rb"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>""", re.S)
 _WORD = re.compile(rb"[a-z]+")
 _NAMED = re.compile(rb"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _QUOTED = re.compile(rb""""[^"]*"|'[^']*'""")
@@ -92,7 +94,9 @@ def parse(source: bytes) -> Page:
                 return 0
         return 0
 
-    match = _TOKEN.search(source)
+    # After the last bracket no tag ends, so none is looked for there.
+    last = source.rfind(b">") + 1
+    match = _TOKEN.search(source, 0, last)
     while match:
         if match.start() > at:
             page.runs.append((at, match.start(), open_[-1], block))
@@ -129,7 +133,9 @@ def parse(source: bytes) -> Page:
                         page.ends[-1] = at
                     else:
                         open_.append(len(page.tags) - 1)
-        match = _TOKEN.search(source, at)
+        elif match[0].startswith(b"<!--") and not match[0].endswith(b"-->"):
+            at = len(source)
+        match = _TOKEN.search(source, at, last)
     if at < len(source):
         page.runs.append((at, len(source), open_[-1], block))
     return page
@@ -147,9 +153,13 @@ def marked(page: Page) -> list[bool]:
     return found
 
 
+#: Kinds of subtrees: usual, with a name that is usual for templates, prose of an article, and the host itself.
+USUAL, MARKED, OWN, HOST = range(4)
+
+
 def subtrees(page: Page) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The elements that can be a template, their hashes and whether they are
-    marked. Equal subtrees have different hashes where only one is marked."""
+    """The elements that can be a template, their hashes and their kinds. Equal
+    subtrees of different kinds have different hashes."""
     marks, size = marked(page), [0] * len(page.tags)
     for start, end, element, _ in page.runs:
         size[element] += end - start
@@ -157,9 +167,10 @@ def subtrees(page: Page) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         size[page.parents[k]] += size[k]
     found = np.array([k for k in range(1, len(page.tags)) if not page.dropped[k] and page.tags[k] not in INLINE | {b"html", b"body"}
                       and (marks[k] or page.tags[k] not in PROSE or size[k] >= LEAST_PROSE)], np.int64)
-    marks = np.array(marks)[found]
-    hashes = span_hashes(np.frombuffer(page.source, np.uint8), np.array(page.starts)[found], np.array(page.ends)[found]).view(np.int64)
-    return found, np.where(marks, ~hashes, hashes), marks
+    own = np.array([page.in_main[k] and page.tags[k] in PROSE for k in found.tolist()], bool)
+    kinds = np.where(np.array(marks)[found], MARKED, np.where(own, OWN, USUAL))
+    hashes = span_hashes(np.frombuffer(page.source, np.uint8), np.array(page.starts)[found], np.array(page.ends)[found])
+    return found, mix(hashes + kinds.astype(np.uint64)).view(np.int64), kinds
 
 
 def main_text(page: Page, removed: Iterable[int] = ()) -> str:
@@ -169,7 +180,13 @@ def main_text(page: Page, removed: Iterable[int] = ()) -> str:
         dropped[k] = True
     for k in range(1, len(dropped)):
         dropped[k] = dropped[k] or dropped[page.parents[k]]
-    only_main = any(tag in MAIN and not gone for tag, gone in zip(page.tags, dropped, strict=True))
+    # An article beside a longer text is a teaser. Elements whose names are usual for templates do not count.
+    marks, inside, outside = marked(page), 0, 0
+    for start, end, element, _ in page.runs:
+        if not dropped[element]:
+            inside += (end - start) * page.in_main[element]
+            outside += (end - start) * (not page.in_main[element] and not marks[element])
+    only_main = 3 * inside >= outside and inside > 0
     blocks: dict[int, list[bytes]] = {}
     for start, end, element, block in page.runs:
         if not dropped[element] and (page.in_main[element] or not only_main):
@@ -196,19 +213,23 @@ def on_host(subtree: np.ndarray, host: int) -> np.ndarray:
 
 def site_templates(pages: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Hashes (`subtree`, of host and source) of the subtrees that recur on a
-    host. Pages with the same main text count once."""
+    host: on a number of pages, or for an article's prose on more than half of
+    them. Pages with the same main text count once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for host, source in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 page = parse(source.as_py().encode())
-                _, values, marks = subtrees(page)
-                values, first = np.unique(on_host(values, host), return_index=True)
-                yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(marks[first]), pa.array(np.full(len(values), text_key(page)))], ["subtree", "marked", "page"])
-
-    counts = (_with_host(pages).select("host", "html").mapInArrow(run, "subtree long, marked boolean, page long")
-              .distinct().groupBy("subtree", "marked").agg(F.count(F.lit(1)).alias("n")))
-    return counts.where(F.col("n") >= F.when(F.col("marked"), settings.marked_pages).otherwise(settings.pages)).select("subtree")
+                _, values, kinds = subtrees(page)
+                values, first = np.unique(np.append(on_host(values, host), host), return_index=True)
+                kinds = np.append(kinds, HOST)[first]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), host)), pa.array(values), pa.array(kinds, pa.int32()), pa.array(np.full(len(values), text_key(page)))], ["host", "subtree", "kind", "page"])
+
+    counts = materialize(_with_host(pages).select("host", "html").mapInArrow(run, "host long, subtree long, kind int, page long")
+                         .distinct().groupBy("host", "subtree", "kind").agg(F.count(F.lit(1)).alias("n"))
+                         .where(F.col("n") >= F.when(F.col("kind") == HOST, 1).when(F.col("kind") == MARKED, settings.marked_pages).otherwise(settings.pages)))
+    own = counts.where(F.col("kind") == OWN).join(counts.where(F.col("kind") == HOST).select("host", F.col("n").alias("pages")), "host").where("2 * n > pages")
+    return counts.where(F.col("kind").isin(USUAL, MARKED)).select("subtree").unionByName(own.select("subtree"))
 
 
 def with_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:

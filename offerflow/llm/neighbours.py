@@ -155,8 +155,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, settings: Settings
     def block(column: str, count: int) -> Column:
         return F.pmod(F.xxhash64(column), F.lit(count)).cast("int")
 
-    schema = "query_id long, embedding array<float>, first int, part int, cells array<int>"
-    routed = queries.select("vec_id", F.col("embedding").cast("array<float>")).mapInArrow(route, schema).withColumn("block", block("query_id", blocks))
+    # The queries keep the precision that they came with.
+    schema = queries.select(F.col("vec_id").alias("query_id"), "embedding", F.lit(0).alias("first"), F.lit(0).alias("part"), F.array().cast("array<int>").alias("cells")).schema
+    routed = queries.mapInArrow(route, schema).withColumn("block", block("query_id", blocks))
     part_count = F.get(F.array(*[F.lit(int(n)) for n in parts]), F.col("first"))
     dealt = entries.withColumn("part", F.pmod(F.xxhash64("vec_id"), part_count).cast("int")).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     keys = ["first", "part", "block"]

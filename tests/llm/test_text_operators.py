@@ -4,6 +4,7 @@ on small rows that include nulls, empty and long texts, repeats and extra column
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -206,6 +207,25 @@ def test_recurring_paragraphs_of_articles_are_templates(spark):
     assert texts_of(spark, bodies) == [f"Summary\n\nText {k}" for k in range(6)]
 
 
+def test_articles_keep_what_others_quote(spark):
+    quote = "<h2>What the council decided in May</h2><p>The same sentence stands in several articles.</p>"
+    bodies = [f"<article><p>Text {k}</p>{quote if k < 6 else ''}</article>" for k in range(20)]
+    quoted = "\n\nWhat the council decided in May\n\nThe same sentence stands in several articles."
+    assert texts_of(spark, bodies) == [f"Text {k}{quoted if k < 6 else ''}" for k in range(20)]
+
+
+def test_a_teaser_is_not_the_main_text(spark):
+    story = "<div><p>A long story that is told outside of any article.</p><p>It goes on.</p></div><div><article><p>Read this</p></article></div>"
+    assert texts_of(spark, [story]) == ["A long story that is told outside of any article.\n\nIt goes on.\n\nRead this"]
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<a 'x\" ", "<!-- <a ", "< "])
+def test_broken_pages_take_no_longer_than_others(broken):
+    started = time.process_time()
+    html_text.main_text(html_text.parse((broken * (1_000_000 // len(broken))).encode()))
+    assert time.process_time() - started < 5
+
+
 @pytest.mark.parametrize("sent", [0, 1000])
 def test_a_section_of_a_large_host_has_templates_of_its_own(spark, sent):
     bodies = [f"<div>Page {k}</div><div>Box of section {k // 6}</div>" for k in range(60)]
