@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from offerflow import schemas
 from offerflow.config import run_folder, shared_dir
-from offerflow.operators import (approx, az_offers, dimensions, employers, history, indicators, linking, places,
-                                 reports)
+from offerflow.operators import (approx, az_offers, classify, dimensions, employers, history, indicators, linking,
+                                 market, places, reports)
 from offerflow.plans import collect, daily, snapshot
 from offerflow.plans.context import AZDay, FTDay
 from offerflow.sources import files, jdbc, tables
@@ -352,6 +352,34 @@ def ft_offer_versions(spark: SparkSession, data_dir: str, out_root: str | None =
     return history.merge_versions_into(spark, f"{root}/ft_offer_versions", ft_entries(_ft_pages(spark, data_dir)), days, FT_HISTORY_FIELDS)
 
 
+# ------------------------------------------------------------ labour market
+
+def ft_open_offers(spark: SparkSession, data_dir: str, run_date: Day = None) -> DataFrame:
+    """FT offers open on a day (default: the latest landed), by each search's
+    latest answer."""
+    pages = _ft_pages(spark, data_dir)
+    return market.open_offers(pages, run_date or pages.agg(F.max("run_date")).first()[0] or dt.date.min)
+
+
+def ft_vacancy_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed and open FT offers and median days online per occupation."""
+    return market.vacancy_durations(_ft_pages(spark, data_dir))
+
+
+def job_key_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that most set each occupation's FT offers apart."""
+    return market.key_terms(_ft_pages(spark, data_dir))
+
+
+def rome_code_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupation codes suggested from the titles of FT offers, beside the real
+    ones, for offers that the model has not learned from."""
+    offers = history.offer_history(ft_entries(_ft_pages(spark, data_dir)), ["romeCode", "intitule"])
+    offers = offers.where("romeCode is not null and intitule is not null").select("offer_id", F.col("intitule").alias("text"), F.col("romeCode").alias("label"))
+    held_out = F.col("offer_id").rlike("[0-6]$")
+    return classify.suggest_labels(offers.where(~held_out), offers.where(held_out).withColumnRenamed("label", "actual"))
+
+
 # ------------------------------------------------------------ approximate
 
 def approx_daily_distinct_offers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -737,3 +737,53 @@ where group_id in (select group_id from g group by group_id having count(distinc
 APPROX_DAILY_DISTINCT_OFFERS_SQL = f"""with {FT_FLAT_ALL_CTE}
 select run_date, count(distinct offer_id)::double as offers from ft_flat_all
 where offer_id is not null group by run_date"""
+
+_SEARCHES = f"""searches as (
+  select o.*, (select list(distinct p.status) from ft_search_pages p
+               where p.run_date = o.run_date and p.rome_code = o.rome_code and p.contract_code = o.contract_code) as statuses
+  from ({FT_SEARCH_OUTCOME_SQL}) o
+)"""
+
+FT_OPEN_OFFERS_SQL = f"""with {FT_FLAT_ALL_CTE}, {_SEARCHES},
+taken as (
+  select rome_code, contract_code, max(run_date) as run_date from searches
+  where outcome <> 'failed' and list_has_any(statuses, [200, 204, 206]) group by all
+),
+h as (
+  select f.offer_id, max(f.run_date) as collected_on, arg_max({{{_FT_FIELDS}}}, {_KEY.replace(": ", ": f.")}) as v
+  from ft_flat_all f join (select distinct page_id, rome_code, contract_code from ft_search_pages) p using (page_id)
+  join taken t on t.rome_code = p.rome_code and t.contract_code = p.contract_code and t.run_date = f.run_date
+  where f.offer_id is not null group by f.offer_id
+)
+select offer_id, collected_on, {", ".join(f"v.{c} as {c}" for c in schemas.FT_OFFER_COLUMNS)} from h"""
+
+FT_VACANCY_DURATION_SQL = f"""with {FT_FLAT_ALL_CTE}, {_SEARCHES},
+h as (
+  select f.offer_id, min(f.run_date) as first_seen, max(f.run_date) as last_seen,
+    arg_max({{'romeCode': romeCode, 'rome_code': rome_code, 'contract_code': contract_code}}, {_KEY.replace(": ", ": f.")}) as v
+  from ft_flat_all f join (select distinct page_id, rome_code, contract_code from ft_search_pages) p using (page_id)
+  where f.offer_id is not null group by f.offer_id
+),
+closings as (
+  select v.romeCode as romeCode, first_seen, min(s.run_date) as closed
+  from h left join searches s on s.rome_code = v.rome_code and s.contract_code = v.contract_code and s.run_date > last_seen
+    and (outcome = 'complete' or (outcome = 'empty' and list_contains(statuses, 204)))
+  group by offer_id, v.romeCode, first_seen
+)
+select romeCode, count(closed) as closed_offers, count(*) - count(closed) as open_offers,
+  median(closed - first_seen)::double as median_days
+from closings group by romeCode"""
+
+JOB_KEY_TERMS_SQL = f"""with offers as (
+  select offer_id, romeCode, list_distinct(list_transform(
+    regexp_extract_all(concat_ws(' ', intitule, description), '\\p{{L}}+'), lambda x: lower(x))) as words
+  from ({FT_OFFER_HISTORY_MERGE_SQL}) where romeCode is not null
+),
+held as (select romeCode, term, count(*) as offers from (select romeCode, unnest(words) as term from offers) group by all),
+scored as (
+  select romeCode, term, offers, round(offers / (select count(*) from offers o where o.romeCode = held.romeCode)
+    - sum(offers) over (partition by term) / (select count(*) from offers), 9) as score
+  from held
+)
+select romeCode, (row_number() over (partition by romeCode order by score desc, term))::integer as rank, term, offers, score
+from scored qualify rank <= 10"""

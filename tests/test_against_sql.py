@@ -41,6 +41,7 @@ MORE = {
     "approx_daily_distinct_offers": (), "az_daily_load": (), "ft_backfill": (), "az_backfill": (),
     "ft_bronze_scan": (), "az_json_dump": (), "indicator_snapshot": (), "indicator_records": (),
     "ft_page_stream_ingest": (), "az_page_stream_ingest": (), "stream_offers_per_category": (),
+    "ft_open_offers": (), "ft_vacancy_duration": (), "job_key_terms": (),
     "stream_first_sightings": (), "az_repost_clusters": (), "cross_source_offer_match": (),
 }
 
