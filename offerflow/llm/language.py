@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from offerflow.llm.arrays import text_slices
-from offerflow.llm.tables import read
+from offerflow.llm.tables import materialize, read
 from offerflow.llm.toxicity import held_out
 
 UNDETERMINED = "und"
@@ -36,12 +36,14 @@ _FOLD[65:91] = np.arange(97, 123)
 
 @dataclass(frozen=True)
 class Settings:
-    #: Most frequent typical n-grams of a language that enter its filter.
-    profile: int = 8_000
+    #: Least part of a language's n-grams that one must make up to enter its filter. Rarer ones are mostly noise.
+    share: float = 1e-6
     #: An n-gram is typical of a language if its share there is at least this part of its largest share anywhere.
     typical: float = 0.5
-    #: Positions of each filter, as a power of two, and hash functions.
+    #: Positions of each filter, as a power of two, unless its n-grams need more.
     bits: int = 17
+    #: Positions for each n-gram of the fullest filter, and hash functions.
+    room: int = 16
     hashes: int = 3
 
 
@@ -93,7 +95,9 @@ class Filters:
     def __init__(self, profiles: dict[str, np.ndarray], settings: Settings):
         self.languages = sorted(profiles)
         self.settings = settings
-        self.slices = np.zeros((-(-len(profiles) // SLICE), 1 << settings.bits), np.uint8)
+        largest = max(map(len, profiles.values()), default=0)
+        self.bits = max(settings.bits, (settings.room * largest).bit_length())
+        self.slices = np.zeros((-(-len(profiles) // SLICE), 1 << self.bits), np.uint8)
         for k, name in enumerate(self.languages):
             for at in self._positions(profiles[name].astype(np.uint32)):
                 self.slices[k // SLICE, at] |= np.uint8(1 << k % SLICE)
@@ -104,7 +108,7 @@ class Filters:
     def _positions(self, code: np.ndarray) -> Iterator[np.ndarray]:
         for factor in (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1)[: self.settings.hashes]:
             mixed = (code ^ code >> np.uint32(11)) * np.uint32(factor)
-            yield (mixed ^ mixed >> np.uint32(15)) * np.uint32(0x2C1B3C6D) >> np.uint32(32 - self.settings.bits)
+            yield (mixed ^ mixed >> np.uint32(15)) * np.uint32(0x2C1B3C6D) >> np.uint32(32 - self.bits)
 
     def counts(self, code: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Corrected number of n-grams of each text that each language's filter holds."""
@@ -122,17 +126,17 @@ class Filters:
 
 
 def learn(docs: DataFrame, settings: Settings = Settings()) -> Filters:
-    """Filters from all texts whose `lang` is known. The profiles that reach the
-    driver are bounded by `settings.profile` n-grams a language."""
-    counts = ngram_counts(docs)
-    share = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
-    typical = (counts.withColumn("share", share).withColumn("most", F.max("share").over(Window.partitionBy("gram")))
-               .where(F.col("share") >= settings.typical * F.col("most")))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    profiles = defaultdict(list)
-    for lang, gram in typical.withColumn("rank", rank).where(F.col("rank") <= settings.profile).select("lang", "gram").collect():
-        profiles[lang].append(gram)
-    return Filters({lang: np.array(grams) for lang, grams in profiles.items()}, settings)
+    """Filters from all texts whose `lang` is known. What reaches the driver grows
+    with the languages, not with the texts: at most 1 / `settings.share` numbers each."""
+    counts = materialize(ngram_counts(docs))
+    totals = F.broadcast(counts.groupBy("lang").agg(F.sum("n").alias("total")))
+    shares = counts.join(totals, "lang").withColumn("share", F.col("n") / F.col("total"))
+    shares = shares.withColumn("most", F.max("share").over(Window.partitionBy("gram")))
+    typical = shares.where((F.col("share") >= settings.typical * F.col("most")) & (F.col("share") >= settings.share))
+    found = typical.select("lang", F.col("gram").cast("int")).toArrow()
+    lang = found.column("lang").combine_chunks().dictionary_encode()
+    of_lang, gram = lang.indices.to_numpy(), found.column("gram").to_numpy()
+    return Filters({name: gram[of_lang == k] for k, name in enumerate(lang.dictionary.to_pylist())}, settings)
 
 
 def predicted_languages(docs: DataFrame, filters: Filters) -> DataFrame:
