@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from offerflow import schemas
 from offerflow.config import run_folder, shared_dir
-from offerflow.operators import (approx, az_offers, classify, dimensions, employers, history, indicators, linking,
-                                 market, places, reports)
+from offerflow.operators import (approx, az_offers, classify, dimensions, distances, employers, history, indicators,
+                                 linking, market, places, reports, salaries)
+from offerflow.plans import archive as archives
 from offerflow.plans import collect, daily, snapshot
 from offerflow.plans.context import AZDay, FTDay
 from offerflow.sources import files, jdbc, tables
@@ -112,63 +113,92 @@ def ft_request_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ FT indicators
+#
+# Each reads the day's offers from ``archive`` (the folder of
+# ``ft_offer_archive``) if given, else from the landed pages.
 
-def top_sectors(spark: SparkSession, data_dir: str, run_date: Day = None) -> DataFrame:
+def top_sectors(spark: SparkSession, data_dir: str, run_date: Day = None, archive: str | None = None) -> DataFrame:
     """The five industries with the most published offers of a day."""
-    d = FTDay(spark, data_dir, run_date)
+    d = FTDay(spark, data_dir, run_date, archive)
     return indicators.top_sectors(d.offre, d.secteur)
 
 
-def top_jobs(spark: SparkSession, data_dir: str, run_date: Day = None) -> DataFrame:
+def top_jobs(spark: SparkSession, data_dir: str, run_date: Day = None, archive: str | None = None) -> DataFrame:
     """The ten occupations with the most published offers of a day."""
-    d = FTDay(spark, data_dir, run_date)
+    d = FTDay(spark, data_dir, run_date, archive)
     return indicators.top_jobs(d.offre, d.metier)
 
 
-def top_cities(spark: SparkSession, data_dir: str, run_date: Day = None) -> DataFrame:
+def top_cities(spark: SparkSession, data_dir: str, run_date: Day = None, archive: str | None = None) -> DataFrame:
     """The ten communes with the most published offers of a day."""
-    d = FTDay(spark, data_dir, run_date)
+    d = FTDay(spark, data_dir, run_date, archive)
     return indicators.top_cities(d.offre, d.communes)
 
 
-def top_cities_for_keywords(spark: SparkSession, data_dir: str, run_date: Day = None) -> DataFrame:
+def top_cities_for_keywords(spark: SparkSession, data_dir: str, run_date: Day = None, archive: str | None = None) -> DataFrame:
     """The ten communes with the most data-engineering offers of a day."""
-    d = FTDay(spark, data_dir, run_date)
+    d = FTDay(spark, data_dir, run_date, archive)
     return indicators.top_cities_for_keywords(d.offre, d.communes)
 
 
 def top_cities_for_job(spark: SparkSession, data_dir: str, run_date: Day = None,
-                       code_rome: str = DEFAULT_ROME_CODE) -> DataFrame:
+                       code_rome: str = DEFAULT_ROME_CODE, archive: str | None = None) -> DataFrame:
     """The ten communes with the most offers of a day for one occupation."""
-    d = FTDay(spark, data_dir, run_date)
+    d = FTDay(spark, data_dir, run_date, archive)
     return indicators.top_cities_for_job(d.offre, d.communes, code_rome)
 
 
-def top_cities_per_job(spark: SparkSession, data_dir: str, run_date: Day = None) -> DataFrame:
+def top_cities_per_job(spark: SparkSession, data_dir: str, run_date: Day = None, archive: str | None = None) -> DataFrame:
     """For every occupation, its ten communes with the most offers of a day."""
-    d = FTDay(spark, data_dir, run_date)
+    d = FTDay(spark, data_dir, run_date, archive)
     return indicators.top_cities_per_job(d.offre, d.communes)
 
 
-def keyword_offers(spark: SparkSession, data_dir: str, run_date: Day = None) -> DataFrame:
+def keyword_offers(spark: SparkSession, data_dir: str, run_date: Day = None, archive: str | None = None) -> DataFrame:
     """Published offers of a day in the data-engineering selection."""
-    return indicators.keyword_offers(FTDay(spark, data_dir, run_date).offre)
+    return indicators.keyword_offers(FTDay(spark, data_dir, run_date, archive).offre)
 
 
-def offers_per_department(spark: SparkSession, data_dir: str, run_date: Day = None) -> DataFrame:
+def offers_per_department(spark: SparkSession, data_dir: str, run_date: Day = None, archive: str | None = None) -> DataFrame:
     """Published offers of a day per department."""
-    d = FTDay(spark, data_dir, run_date)
+    d = FTDay(spark, data_dir, run_date, archive)
     return indicators.offers_per_department(d.offre, d.communes)
 
 
-def contract_mix_per_sector(spark: SparkSession, data_dir: str, run_date: Day = None) -> DataFrame:
+def contract_mix_per_sector(spark: SparkSession, data_dir: str, run_date: Day = None, archive: str | None = None) -> DataFrame:
     """Share of each contract type within each industry for a day."""
-    return indicators.contract_mix_per_sector(FTDay(spark, data_dir, run_date).offre)
+    return indicators.contract_mix_per_sector(FTDay(spark, data_dir, run_date, archive).offre)
 
 
-def top_companies(spark: SparkSession, data_dir: str, run_date: Day = None) -> DataFrame:
+def top_companies(spark: SparkSession, data_dir: str, run_date: Day = None, archive: str | None = None) -> DataFrame:
     """The ten employers with the most published offers of a day."""
-    return indicators.top_companies(FTDay(spark, data_dir, run_date).offre)
+    return indicators.top_companies(FTDay(spark, data_dir, run_date, archive).offre)
+
+
+# ------------------------------------------------------------ archives and trends
+
+def _date(day: Day) -> dt.date | None:
+    return dt.date.fromisoformat(day) if isinstance(day, str) else day
+
+
+def ft_offer_archive(spark: SparkSession, data_dir: str, out_root: str | None = None, first: Day = None, last: Day = None) -> DataFrame:
+    """The FT offers published on every day of a range (default: all landed days)
+    put into the dated table at ``out_root``; returns that table."""
+    return archives.add_ft_days(spark, data_dir, out_root or run_folder(spark, "ft_offer_archive"), _date(first), _date(last))
+
+
+def az_offer_archive(spark: SparkSession, data_dir: str, out_root: str | None = None, first: Day = None, last: Day = None) -> DataFrame:
+    """The AZ offers published on every day of a range (default: all landed days)
+    put into the dated table at ``out_root``; returns that table."""
+    return archives.add_az_days(spark, data_dir, out_root or run_folder(spark, "az_offer_archive"), _date(first), _date(last))
+
+
+def commune_offer_trend(spark: SparkSession, data_dir: str, first: Day = None, last: Day = None) -> DataFrame:
+    """Published FT offers per day and commune over a range of days (default: all)."""
+    offers = archives.ft_published(spark, data_dir)
+    for day, within in ((first, lambda x: F.col("run_date") >= x), (last, lambda x: F.col("run_date") <= x)):
+        offers = offers if day is None else offers.where(within(F.lit(str(day)).cast("date")))
+    return reports.commune_trend(offers, commune_dimension(spark, data_dir))
 
 
 # ------------------------------------------------------------ AZ stages
@@ -206,36 +236,39 @@ def az_unmatched_places(spark: SparkSession, data_dir: str, run_date: Day = None
 
 
 # ------------------------------------------------------------ AZ indicators
+#
+# Each reads the day's offers from ``archive`` (the folder of
+# ``az_offer_archive``) if given, else from the landed pages.
 
-def offer_count(spark: SparkSession, data_dir: str, run_date: Day = None) -> DataFrame:
+def offer_count(spark: SparkSession, data_dir: str, run_date: Day = None, archive: str | None = None) -> DataFrame:
     """Rows of the published AZ offer table of a day."""
-    return indicators.offer_count(AZDay(spark, data_dir, run_date).offres)
+    return indicators.offer_count(AZDay(spark, data_dir, run_date, archive).offres)
 
 
-def sector_list(spark: SparkSession, data_dir: str, run_date: Day = None) -> DataFrame:
+def sector_list(spark: SparkSession, data_dir: str, run_date: Day = None, archive: str | None = None) -> DataFrame:
     """Distinct sectors of a day in French order, with their ids."""
-    return indicators.sector_list(AZDay(spark, data_dir, run_date).offres)
+    return indicators.sector_list(AZDay(spark, data_dir, run_date, archive).offres)
 
 
 def offers_by_sector_id(spark: SparkSession, data_dir: str, run_date: Day = None,
-                        secteur_id: int = 0) -> DataFrame:
+                        secteur_id: int = 0, archive: str | None = None) -> DataFrame:
     """Published AZ offers of a day for the sector with a given id."""
-    return indicators.offers_by_sector_id(AZDay(spark, data_dir, run_date).offres, secteur_id)
+    return indicators.offers_by_sector_id(AZDay(spark, data_dir, run_date, archive).offres, secteur_id)
 
 
-def offers_per_sector(spark: SparkSession, data_dir: str, run_date: Day = None) -> DataFrame:
+def offers_per_sector(spark: SparkSession, data_dir: str, run_date: Day = None, archive: str | None = None) -> DataFrame:
     """Published AZ offers per sector of a day, largest first."""
-    return indicators.offers_per_sector(AZDay(spark, data_dir, run_date).offres)
+    return indicators.offers_per_sector(AZDay(spark, data_dir, run_date, archive).offres)
 
 
-def max_salary_per_sector(spark: SparkSession, data_dir: str, run_date: Day = None) -> DataFrame:
+def max_salary_per_sector(spark: SparkSession, data_dir: str, run_date: Day = None, archive: str | None = None) -> DataFrame:
     """Highest maximum salary per sector of a day, sectors without salary first."""
-    return indicators.max_salary_per_sector(AZDay(spark, data_dir, run_date).offres)
+    return indicators.max_salary_per_sector(AZDay(spark, data_dir, run_date, archive).offres)
 
 
-def salary_range_per_sector(spark: SparkSession, data_dir: str, run_date: Day = None) -> DataFrame:
+def salary_range_per_sector(spark: SparkSession, data_dir: str, run_date: Day = None, archive: str | None = None) -> DataFrame:
     """Salary range and mean midpoint per sector of a day."""
-    return indicators.salary_range_per_sector(AZDay(spark, data_dir, run_date).offres)
+    return indicators.salary_range_per_sector(AZDay(spark, data_dir, run_date, archive).offres)
 
 
 # ------------------------------------------------------------ reports
@@ -380,6 +413,40 @@ def rome_code_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.suggest_labels(offers.where(~held_out), offers.where(held_out).withColumnRenamed("label", "actual"))
 
 
+def ft_salary_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly and yearly amounts that the salary texts of all FT entries state."""
+    entries = _counted(ft_entries(_ft_pages(spark, data_dir)), "run_date", "offer_id", "salaire")
+    return entries.select("page_id", "entry_pos", "run_date", "offer_id", salaries.salary_amounts(F.col("salaire")).alias("stated")).select(
+        "page_id", "entry_pos", "run_date", "offer_id", "stated.*")
+
+
+def ft_salary_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advertised yearly salaries per occupation over all FT offers."""
+    return salaries.salaries_per_job(ft_entries(_ft_pages(spark, data_dir)), tables.read_table(spark, data_dir, "ft_rome_list"))
+
+
+def department_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New FT offers of each department and month, with permanent contracts,
+    median salary and the most wanted occupation."""
+    return salaries.department_months(ft_entries(_ft_pages(spark, data_dir)), commune_dimension(spark, data_dir))
+
+
+def az_nearest_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commune nearest to each AZ offer whose place name has no postcode."""
+    gazetteer = tables.read_table(spark, data_dir, "postcode_gazetteer")
+    lost = places.lost_points(az_entries(_az_pages(spark, data_dir)), places.gazetteer_pairs(gazetteer, spark))
+    found = distances.nearest_places(lost, places.gazetteer_points(gazetteer), ["code_commune", "code_postal"])
+    return lost.join(found, "at").select("offer_id", "code_commune", "code_postal", F.col("km").alias("distance_km"))
+
+
+def reachable_open_offers(spark: SparkSession, data_dir: str, run_date: Day = None, radius_km: float = 30.0) -> DataFrame:
+    """FT offers open on a day (default: the latest landed) near each commune."""
+    pages = _ft_pages(spark, data_dir)
+    offers = market.open_offer_points(pages, run_date or pages.agg(F.max("run_date")).first()[0] or dt.date.min)
+    communes = places.gazetteer_points(tables.read_table(spark, data_dir, "postcode_gazetteer"))
+    return distances.places_in_reach(offers, communes, "code_commune", radius_km).withColumnRenamed("reached", "open_offers")
+
+
 # ------------------------------------------------------------ approximate
 
 def approx_daily_distinct_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -566,3 +633,19 @@ def company_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employer names of both sources resolved into employers."""
     return employers.resolve_employers(_counted(ft_entries(_ft_pages(spark, data_dir)), "entreprise"),
                                        _counted(az_entries(_az_pages(spark, data_dir)), "company"))
+
+
+def _histories(spark: SparkSession, data_dir: str, ft_fields: list[str], az_fields: list[str]) -> tuple[DataFrame, DataFrame]:
+    return (history.offer_history(ft_entries(_ft_pages(spark, data_dir)), ft_fields),
+            history.offer_history(az_entries(_az_pages(spark, data_dir)), az_fields))
+
+
+def az_offer_rome_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AZ offers with the occupation code of the FT offers that have their title."""
+    return linking.codes_by_title(*_histories(spark, data_dir, ["romeCode", "intitule"], ["title"]))
+
+
+def combined_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offers of both sources in one table, each job once."""
+    both = _histories(spark, data_dir, ["intitule", "entreprise", "typeContrat", "dateCreation"], ["title", "company", "contract_type", "created"])
+    return linking.combined_offers(*both, cross_source_offer_match(spark, data_dir))

@@ -276,14 +276,19 @@ _CITY_VALUES = ", ".join(f"('{a}', '{b}')" for a, b in schemas.CITY_POSTCODES)
 
 def _az_day_cte(day: str) -> str:
     """One AZ day from landed pages to the published AZ offer table."""
+    return _az_cte(f"run_date = {day}")
+
+
+def _az_cte(days: str, by: str = "") -> str:
+    """The same for all days that meet a condition, with the columns in ``by``."""
     return AZ_FLAT_ALL_CTE + f""",
-az_flat as (select * from az_flat_all where run_date = {day}),
+az_flat as (select * from az_flat_all where {days}),
 az_distinct as (
-  select distinct title, company, location, category, description, created, salary_max, salary_min,
+  select distinct {by} title, company, location, category, description, created, salary_max, salary_min,
     contract_type, longitude, latitude from az_flat
 ),
 az_clean as (
-  select title as titre, description,
+  select {by} title as titre, description,
     replace(replace(category, 'Emplois ', ''), 'Unknown', 'Autres') as secteur,
     company as entreprise, location as lieu,
     case when contract_type = 'permanent' then 'CDI' when contract_type = 'contract' then 'CDD'
@@ -303,7 +308,7 @@ gaz_pairs as (
 ),
 az_keyed as (select *, {place_key_sql('lieu')} as commune from az_clean),
 az_offres as (
-  select titre, description, secteur, entreprise, try_cast(code_postal as integer) as code_postal,
+  select {by} titre, description, secteur, entreprise, try_cast(code_postal as integer) as code_postal,
     type_contrat, salaire_min, salaire_max, date_creation
   from az_keyed k join gaz_pairs g using (commune)
 ),
@@ -787,3 +792,114 @@ scored as (
 )
 select romeCode, (row_number() over (partition by romeCode order by score desc, term))::integer as rank, term, offers, score
 from scored qualify rank <= 10"""
+
+
+# ------------------------------------------------------------------ archives, salaries, places
+
+FT_OFFER_ARCHIVE_SQL = f"""with {FT_FLAT_ALL_CTE}, {COMMUNE_CTE}, {_ft_chain("ft_flat_all")}
+select run_date, {_CUT}
+from ft_checked where len(violations) = 0 and code_commune in (select code_commune from commune)"""
+
+AZ_OFFER_ARCHIVE_SQL = f"with {_az_cte('true', 'run_date,')} select * from az_offres"
+
+COMMUNE_OFFER_TREND_SQL = f"""with {COMMUNE_CTE}
+select run_date, code_commune, libelle as ville, count(*) as nombre_offres
+from ({FT_OFFER_ARCHIVE_SQL}) join commune using (code_commune) group by all"""
+
+_AMOUNT = r"([0-9]+(?:\.[0-9]+)?)"
+
+
+def _with_amounts(source: str) -> str:
+    """The rows of ``source`` with the amounts that ``salaire`` states."""
+    return f"""
+stated as (
+  select *, regexp_extract(salaire, '^(Mensuel|Annuel|Horaire) de {_AMOUNT} Euros(?: à {_AMOUNT} Euros)?(?: sur {_AMOUNT} mois)?',
+    ['p', 'a', 'b', 'm']) as t
+  from {source}
+),
+numbers as (
+  select * exclude (t), nullif(t.p, '') as periode, try_cast(t.a as double) as a, coalesce(try_cast(t.b as double), try_cast(t.a as double)) as b,
+    case when try_cast(t.m as double) > 0 then try_cast(t.m as double) else 12 end as m
+  from stated
+),
+factors as (
+  select *, case periode when 'Mensuel' then 1 when 'Annuel' then 1 / m when 'Horaire' then 1820 / 12 end as in_month,
+    case periode when 'Mensuel' then m when 'Annuel' then 1 when 'Horaire' then 1820 end as in_year
+  from numbers
+),
+amounts as (
+  select * exclude (a, b, m, in_month, in_year), a * in_month as mensuel_min, b * in_month as mensuel_max,
+    a * in_year as annuel_min, b * in_year as annuel_max
+  from factors
+)"""
+
+
+FT_SALARY_AMOUNTS_SQL = f"""with {FT_FLAT_ALL_CTE}, {_with_amounts("ft_flat_all")}
+select page_id, entry_pos, run_date, offer_id, periode, mensuel_min, mensuel_max, annuel_min, annuel_max from amounts"""
+
+FT_SALARY_PER_JOB_SQL = f"""with {_with_amounts(f"({FT_OFFER_HISTORY_MERGE_SQL})")}
+select romeCode, (select arg_min(libelle, list_pos) from ft_rome_list where code = romeCode) as metier, count(*) as offers,
+  count(annuel_min) as with_salary, min((annuel_min + annuel_max) / 2) as lowest, median((annuel_min + annuel_max) / 2) as median,
+  max((annuel_min + annuel_max) / 2) as highest
+from amounts group by romeCode"""
+
+DEPARTMENT_MONTHLY_REPORT_SQL = f"""with {COMMUNE_CTE}, {_with_amounts(f"({FT_OFFER_HISTORY_MERGE_SQL})")},
+located as (
+  select date_trunc('month', first_seen)::date as month, code_departement, typeContrat, romeCode, (annuel_min + annuel_max) / 2 as salary,
+    count(romeCode) over (partition by month, code_departement, romeCode) as of_job
+  from amounts join commune on lieuTravail = code_commune
+)
+select month, code_departement, count(*) as new_offers, count(*) filter (typeContrat = 'CDI') / count(*) as cdi_share,
+  median(salary) as median_salary, arg_min(romeCode, {{'n': -of_job, 'code': romeCode}}) filter (romeCode is not null) as top_rome
+from located group by month, code_departement"""
+
+AZ_OFFER_ROME_CODES_SQL = f"""with codes as (
+  select {_norm_sql('intitule')} as title, romeCode, count(*) as n from ({FT_OFFER_HISTORY_MERGE_SQL}) where romeCode is not null group by all
+),
+titles as (select title, sum(n) as total, arg_min({{'code': romeCode, 'n': n}}, {{'n': -n, 'code': romeCode}}) as best from codes where title <> '' group by title)
+select offer_id, best.code as romeCode, coalesce(total, 0)::bigint as same_title, best.n / total as code_share
+from (select offer_id, {_norm_sql('title')} as title from ({AZ_OFFER_HISTORY_MERGE_SQL})) left join titles using (title)"""
+
+COMBINED_OFFERS_SQL = f"""with offers as (
+  select 'ft' as source, offer_id, first_seen, last_seen, intitule as titre, entreprise, typeContrat as type_contrat, dateCreation as created
+  from ({FT_OFFER_HISTORY_MERGE_SQL})
+  union all
+  select 'az', offer_id, first_seen, last_seen, title, company,
+    case contract_type when 'permanent' then 'CDI' when 'contract' then 'CDD' else contract_type end, created
+  from ({AZ_OFFER_HISTORY_MERGE_SQL})
+),
+jobs as (
+  select *, source || ':' || offer_id as own, coalesce(group_id, own) as job_id
+  from offers left join ({CROSS_SOURCE_OFFER_MATCH_SQL}) using (source, offer_id)
+),
+counts as (
+  select job_id, count(*) filter (source = 'ft') as ft_offers, count(*) filter (source = 'az') as az_offers,
+    min(first_seen) as first_seen, max(last_seen) as last_seen
+  from jobs group by job_id
+)
+select c.*, titre, entreprise, type_contrat, case when regexp_matches(substr(created, 1, 10), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+  then cast(try_strptime(substr(created, 1, 10), '%Y-%m-%d') as date) end as date_creation
+from counts c join jobs j on j.own = c.job_id"""
+
+AZ_NEAREST_PLACE_SQL = f"""with {AZ_FLAT_ALL_CTE},
+latest as (
+  select offer_id, arg_max({{'place': location, 'lat': try_cast(latitude as double), 'lon': try_cast(longitude as double)}}, {_KEY}) as v
+  from az_flat_all where offer_id is not null group by offer_id
+),
+lost as (
+  select offer_id, v.lat as lat, v.lon as lon from latest
+  where v.lat between -90 and 90 and v.lon between -180 and 180
+    and coalesce({place_key_sql('v.place')} not in (select commune from ({GAZETTEER_PREPARE_SQL}) where commune is not null), true)
+),
+places as (
+  select code_commune_insee as code_commune, code_postal, try_cast(split_part(coordonnees_gps, ',', 1) as double) as lat2,
+    try_cast(split_part(coordonnees_gps, ',', 2) as double) as lon2
+  from postcode_gazetteer where lat2 between -90 and 90 and lon2 between -180 and 180
+),
+pairs as (
+  select offer_id, code_commune, code_postal, 2 * 6371 * asin(sqrt(least(1, sin(radians(lat2 - lat) / 2) ** 2
+    + cos(radians(lat)) * cos(radians(lat2)) * sin(radians(lon2 - lon) / 2) ** 2))) as km
+  from lost, places
+)
+select offer_id, code_commune, code_postal, km as distance_km from pairs
+qualify row_number() over (partition by offer_id order by km, code_commune, code_postal) = 1"""

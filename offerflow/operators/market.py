@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerflow import schemas
+from offerflow.operators.distances import position
 from offerflow.operators.history import SIGHTING_ORDER, offer_history
 from offerflow.operators.reports import ft_search_outcome
 from offerflow.sources import pages as P
@@ -23,17 +24,29 @@ def _searched_days(pages: DataFrame, usable: Column) -> DataFrame:
     return ft_search_outcome(pages).join(statuses, ["run_date", *SEARCH]).where(usable).select("run_date", *SEARCH)
 
 
-def open_offers(pages: DataFrame, run_date: dt.date | str) -> DataFrame:
-    """The FT offers open on a day. Each search counts as it was last answered
-    by then, so one that failed since keeps its offers."""
+def _latest_answers(pages: DataFrame, run_date: dt.date | str) -> DataFrame:
+    """The pages with which each search was last answered by a day."""
     pages = pages.where(F.col("run_date") <= F.lit(str(run_date)).cast("date"))
     answered = (F.col("outcome") != "failed") & F.arrays_overlap("statuses", F.array(*map(F.lit, (200, 204, 206))))
     latest = _searched_days(pages, answered).groupBy(*SEARCH).agg(F.max("run_date").alias("run_date"))
-    entries = P.ft_entries(pages.join(latest, ["run_date", *SEARCH], "left_semi"))
-    found = offer_history(entries, list(schemas.FT_OFFER_COLUMNS))
+    return pages.join(latest, ["run_date", *SEARCH], "left_semi")
+
+
+def open_offers(pages: DataFrame, run_date: dt.date | str) -> DataFrame:
+    """The FT offers open on a day. Each search counts as it was last answered
+    by then, so one that failed since keeps its offers."""
+    found = offer_history(P.ft_entries(_latest_answers(pages, run_date)), list(schemas.FT_OFFER_COLUMNS))
     return found.select("offer_id", F.col("last_seen").alias("collected_on"), *schemas.FT_OFFER_COLUMNS)
 
 
+def open_offer_points(pages: DataFrame, run_date: dt.date | str) -> DataFrame:
+    """offer_id and coordinates (``at``) of the same offers, where they have any."""
+    place = F.col("o.lieuTravail")
+    entries = P.entries_of(P.ft_landed(_latest_answers(pages, run_date))).select(
+        F.col("o.id").alias("offer_id"), *SIGHTING_ORDER, position(place["latitude"], place["longitude"]).alias("at"))
+    return offer_history(entries, ["at"]).select("offer_id", "at").where("at is not null")
+
+
 def vacancy_durations(pages: DataFrame) -> DataFrame:
     """Per occupation the offers that closed, those still open, and the median
     number of days from an offer's first sighting to its closing.

@@ -316,3 +316,10 @@ def daily_offer_trend(ft_flat_all: DataFrame, az_flat_all: DataFrame) -> DataFra
         _n(F.col("run_date") == F.col("_first")).alias("new_offers"),
     )
 
+
+def commune_trend(published: DataFrame, communes: DataFrame) -> DataFrame:
+    """Published offers per day and commune, counted before the join with the
+    communes' names. ``published`` has run_date and code_commune."""
+    counts = published.groupBy("run_date", "code_commune").agg(F.count(F.lit(1)).alias("nombre_offres"))
+    names = communes.select("code_commune", F.col("libelle").alias("ville"))
+    return counts.join(names, "code_commune").select("run_date", "code_commune", "ville", "nombre_offres")

@@ -14,20 +14,27 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from offerflow.operators import az_offers, dimensions, ft_offers, places
+from offerflow.plans import archive
 from offerflow.sources import pages as P
 from offerflow.sources import tables
 
 
+def _date(day: dt.date | str) -> dt.date:
+    return day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
+
+
 class FTDay:
-    """FT plans of one collection day."""
+    """FT plans of one collection day. The offer table is read from ``archive``,
+    a table of archived days, if given."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, run_date: dt.date | str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, run_date: dt.date | str | None = None, archive: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.pages = tables.ft_search_pages(spark, data_dir)
         if run_date is None:
             run_date = tables.latest_collection_day(self.pages, P.FT_OK_STATUSES)
         self.run_date = run_date
+        self.archive = archive
 
     def table(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.data_dir, name)
@@ -83,6 +90,8 @@ class FTDay:
 
     @cached_property
     def offre(self) -> DataFrame:
+        if self.archive:
+            return archive.ft_day(self.spark, self.archive, _date(self.run_date))
         return ft_offers.publish_rows(self.staged, self.commune_codes)
 
     def publish(self, folder: str) -> None:
@@ -94,15 +103,17 @@ class FTDay:
 
 
 class AZDay:
-    """AZ plans of one collection day."""
+    """AZ plans of one collection day. The offer table is read from ``archive``,
+    a table of archived days, if given."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, run_date: dt.date | str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, run_date: dt.date | str | None = None, archive: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.pages = tables.az_search_pages(spark, data_dir)
         if run_date is None:
             run_date = tables.latest_collection_day(self.pages, P.AZ_OK_STATUSES)
         self.run_date = run_date
+        self.archive = archive
 
     def table(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.data_dir, name)
@@ -128,4 +139,6 @@ class AZDay:
 
     @cached_property
     def offres(self) -> DataFrame:
+        if self.archive:
+            return archive.az_day(self.spark, self.archive, _date(self.run_date))
         return places.publish_rows(self.cleaned, self.pairs)

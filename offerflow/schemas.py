@@ -46,7 +46,7 @@ FT_OFFER_JSON = T.StructType([
     T.StructField("romeCode", S),
     T.StructField("codeNAF", S),
     T.StructField("typeContrat", S),
-    T.StructField("lieuTravail", T.StructType([T.StructField("commune", S)])),
+    T.StructField("lieuTravail", T.StructType([T.StructField(n, S) for n in ("commune", "latitude", "longitude")])),
     T.StructField("intitule", S),
     T.StructField("entreprise", T.StructType([T.StructField("nom", S)])),
     T.StructField("dateCreation", S),

@@ -41,6 +41,8 @@ MORE = {
     "approx_daily_distinct_offers": (), "az_daily_load": (), "ft_backfill": (), "az_backfill": (),
     "ft_bronze_scan": (), "az_json_dump": (), "indicator_snapshot": (), "indicator_records": (),
     "ft_page_stream_ingest": (), "az_page_stream_ingest": (), "stream_offers_per_category": (),
+    "ft_offer_archive": (), "az_offer_archive": (), "commune_offer_trend": (), "ft_salary_amounts": (),
+    "ft_salary_per_job": (), "department_monthly_report": (), "az_offer_rome_codes": (), "combined_offers": (), "az_nearest_place": (),
     "ft_open_offers": (), "ft_vacancy_duration": (), "job_key_terms": (),
     "stream_first_sightings": (), "az_repost_clusters": (), "cross_source_offer_match": (),
 }
